@@ -13,11 +13,11 @@ by text length, which is an equi-join on length.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeline.functions.json_fields import as_string, field, parse_body
-from storeline.functions.patterns import contains_pattern, matches
+from storeline.functions.patterns import matches
 from storeline.sources.logs import distinct_requests
 from storeline.sources.tables import Store
 
@@ -61,13 +61,17 @@ def search_categories(store: Store, name: str = "", category: str = "") -> DataF
 
 # ------------------------------------------------------------------ many terms
 
+def _runs(text: F.Column, size: int) -> F.Column:
+    """Every ``size``-character run of ``text``."""
+    return F.transform(F.sequence(F.lit(0), F.length(text) - size),
+                       lambda i: F.substring(text, i + 1, F.lit(size)))
+
+
 def _text_grams(texts: DataFrame) -> DataFrame:
     """(key, gram) for every distinct 1-, 2- and 3-character run of the lower-cased text."""
     low = texts.select("key", F.lower("text").alias("_t"))
     grams = low.select("key", F.explode(F.flatten(F.array(*[
-        F.transform(F.sequence(F.lit(0), F.length("_t") - g),
-                    lambda i, g=g: F.substring(F.col("_t"), i + 1, g))
-        for g in range(1, GRAM + 1)]))).alias("gram"))
+        _runs(F.col("_t"), g) for g in range(1, GRAM + 1)]))).alias("gram"))
     return grams.filter(F.length("gram") > 0).distinct()
 
 
@@ -87,8 +91,7 @@ def pattern_matches(terms: DataFrame, texts: DataFrame) -> DataFrame:
     anchored = low.filter(F.col("_anchor").isNotNull())
     probes = anchored.select("term", F.explode(
         F.when(F.length("_anchor") < GRAM, F.array("_anchor"))
-        .otherwise(F.transform(F.sequence(F.lit(0), F.length("_anchor") - GRAM),
-                               lambda i: F.substring(F.col("_anchor"), i + 1, GRAM)))).alias("gram"))
+        .otherwise(_runs(F.col("_anchor"), GRAM))).alias("gram"))
     chosen = (probes.join(freq, "gram", "left")
               .groupBy("term").agg(F.min_by("gram", F.coalesce("_n", F.lit(0))).alias("gram")))
     candidates = chosen.join(grams, "gram").select("term", "key")
@@ -168,7 +171,6 @@ def top_search_terms(store: Store, k: int = 20) -> DataFrame:
              .filter(F.col("term").isNotNull() & (F.col("term") != "")))
     counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("requests"))
     order = [F.desc("requests"), F.asc("term")]
-    from pyspark.sql import Window
     top = counts.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "term", "requests")
