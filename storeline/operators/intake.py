@@ -107,9 +107,8 @@ def place_orders(store: Store) -> DataFrame:
                          F.col("ts").alias("created_at"), "lines")
 
 
-def placed_store(store: Store, placed: DataFrame | None = None) -> Store:
-    """The store with the placed orders, their lines and unpaid escrow rows appended."""
-    placed = placed if placed is not None else accepted_orders(store)
+def placement_rows(store: Store, placed: DataFrame) -> dict[str, DataFrame]:
+    """Rows to append for placed orders: headers, one line per item, unpaid escrow."""
     new_orders = placed.select("order_id", "price", F.lit("CREATED").alias("status"),
                                F.col("ts").alias("created_at"), "email")
     items = request_items(order_requests(store)).select("seq", "item_no", "product_id", "quantity")
@@ -118,6 +117,11 @@ def placed_store(store: Store, placed: DataFrame | None = None) -> Store:
     new_escrow = placed.select("order_id", F.col("wallet").alias("customer_address"),
                                F.lit(None).cast("string").alias("courier_address"),
                                F.lit(None).cast("bigint").alias("amount"), F.lit(False).alias("paid"))
-    return store.replace(shop_orders=store.shop_orders.unionByName(new_orders),
-                         order_lines=store.order_lines.unionByName(new_lines),
-                         escrow=store.escrow.unionByName(new_escrow))
+    return {"shop_orders": new_orders, "order_lines": new_lines, "escrow": new_escrow}
+
+
+def placed_store(store: Store, placed: DataFrame | None = None) -> Store:
+    """The store with the placed orders, their lines and unpaid escrow rows appended."""
+    placed = placed if placed is not None else accepted_orders(store)
+    rows = placement_rows(store, placed)
+    return store.replace(**{name: store.table(name).unionByName(df) for name, df in rows.items()})

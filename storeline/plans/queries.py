@@ -249,3 +249,12 @@ def heavy_hitter_senders(spark: SparkSession, root: str) -> DataFrame:
 
 def rejection_summary(spark: SparkSession, root: str) -> DataFrame:
     return traffic.rejection_summary(_store(spark, root))
+
+
+# ---- snapshot
+def live_store_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the live tables (here the Parquet export under ``root``) to a fresh snapshot folder."""
+    from storeline.session import fresh_folder
+    from storeline.sources.snapshot import parquet_reader, snapshot_tables
+
+    return snapshot_tables(spark, parquet_reader(root), fresh_folder(spark, "snapshot"))
