@@ -19,3 +19,14 @@ def contains_pattern(term: Column) -> Column:
 def matches(text: Column, term: Column) -> Column:
     """Case-insensitive (not accent-insensitive) substring match of ``term`` in ``text``."""
     return F.ilike(text, contains_pattern(term))
+
+
+def matches_column(text: Column, term: Column) -> Column:
+    """``matches`` for a per-row term.
+
+    A LIKE pattern that is not a constant is compiled to a regex for every
+    row, so terms without wildcards use a plain containment test on the
+    lower-cased strings, which is the same match.
+    """
+    plain = F.instr(F.lower(text), F.lower(term)) > 0
+    return F.when(term.rlike("[%_]"), matches(text, term)).otherwise(plain)

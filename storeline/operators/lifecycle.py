@@ -20,6 +20,7 @@ from storeline.functions.json_fields import as_string, field, parse_body, positi
 from storeline.functions.wallets import is_wallet, normal_wallet, wallet_state
 from storeline.operators.payouts import shares
 from storeline.sources.logs import distinct_requests
+from storeline.session import materialize
 from storeline.sources.tables import Store
 
 EVENT_ACTIONS = ["pay", "pick_up", "deliver"]
@@ -69,9 +70,10 @@ def _replay(events: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
     (null for stored orders; an order created in the log exists only for
     events after that seq).
     """
+    events = materialize(events)
     keyed = events.filter(F.col("id_state") == "ok")
     st = state.select("order_id", "status0", "paid0", "customer_wallet", "created_seq")
-    joined = keyed.join(st, "order_id", "left")
+    joined = materialize(keyed.join(st, "order_id", "left"), key="order_id")
     exists = F.col("status0").isNotNull() & (F.col("created_seq").isNull()
                                              | (F.col("seq") > F.col("created_seq")))
     live = (joined.filter(exists)

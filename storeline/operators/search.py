@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeline.functions.json_fields import as_string, field, parse_body
-from storeline.functions.patterns import matches
+from storeline.functions.patterns import matches, matches_column
+from storeline.session import materialize
 from storeline.sources.logs import distinct_requests
 from storeline.sources.tables import Store
 
@@ -86,7 +87,7 @@ def pattern_matches(terms: DataFrame, texts: DataFrame) -> DataFrame:
     low = low.withColumn("_anchor", F.array_max(F.transform(
         segments, lambda s: F.struct(F.length(s).alias("n"), s.alias("s"))))["s"])
 
-    grams = _text_grams(texts)
+    grams = materialize(_text_grams(texts), key="gram")
     freq = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("_n"))
     anchored = low.filter(F.col("_anchor").isNotNull())
     probes = anchored.select("term", F.explode(
@@ -96,7 +97,7 @@ def pattern_matches(terms: DataFrame, texts: DataFrame) -> DataFrame:
               .groupBy("term").agg(F.min_by("gram", F.coalesce("_n", F.lit(0))).alias("gram")))
     candidates = chosen.join(grams, "gram").select("term", "key")
     by_gram = (candidates.join(texts.select("key", "text"), "key")
-               .filter(matches(F.col("text"), F.col("term")))
+               .filter(matches_column(F.col("text"), F.col("term")))
                .select("term", "key"))
 
     # Only wildcards: '%' matches any text, each '_' needs one more character.
@@ -106,7 +107,7 @@ def pattern_matches(terms: DataFrame, texts: DataFrame) -> DataFrame:
     longest = lengths.agg(F.coalesce(F.max("_len"), F.lit(0))).scalar()
     spread = bare.select("term", F.explode(F.sequence(F.col("_k"), F.greatest(longest, F.col("_k")))).alias("_len"))
     by_length = spread.join(lengths, "_len").select("term", "key")
-    return by_gram.unionByName(by_length)
+    return materialize(by_gram.unionByName(by_length))
 
 
 def search_requests(store: Store) -> DataFrame:
@@ -121,7 +122,7 @@ def search_requests(store: Store) -> DataFrame:
 def batch_search(store: Store) -> DataFrame:
     """For every logged search: how many products and categories it returns."""
     reqs = search_requests(store)
-    params = reqs.select("name", "category").distinct()
+    params = materialize(reqs.select("name", "category").distinct())
     products = store.products.select(F.col("product_id").alias("key"), F.col("name").alias("text"))
     cats = store.categories.select(F.col("category_id").alias("key"), F.col("name").alias("text"))
     links = store.product_categories.select("product_id", "category_id").distinct()
@@ -130,16 +131,24 @@ def batch_search(store: Store) -> DataFrame:
     cat_terms = params.filter(F.col("category") != "").select(F.col("category").alias("term")).distinct()
     by_name = pattern_matches(name_terms, products).select(F.col("term").alias("name"), F.col("key").alias("product_id"))
     cat_hits = pattern_matches(cat_terms, cats).select(F.col("term").alias("category"), F.col("key").alias("category_id"))
-    by_cat = (cat_hits.join(links, "category_id").select("category", "product_id").distinct())
+    by_cat = materialize(cat_hits.join(links, "category_id").select("category", "product_id").distinct())
 
     all_products = store.products.select("product_id")
     # (name, category, product_id) for searches with at least one parameter set.
     only_name = params.filter((F.col("name") != "") & (F.col("category") == "")).join(by_name, "name")
     only_cat = params.filter((F.col("name") == "") & (F.col("category") != "")).join(by_cat, "category")
-    both = (params.filter((F.col("name") != "") & (F.col("category") != ""))
-            .join(by_name, "name").join(by_cat, ["category", "product_id"], "left_semi"))
-    hits = (only_name.unionByName(only_cat).unionByName(both)
-            .join(all_products, "product_id", "left_semi"))
+    # With both set, expand each search from whichever side matches fewer
+    # products and keep those the other side also matches.
+    name_sizes = by_name.groupBy("name").agg(F.count(F.lit(1)).alias("_n_name"))
+    cat_sizes = by_cat.groupBy("category").agg(F.count(F.lit(1)).alias("_n_cat"))
+    pairs = (params.filter((F.col("name") != "") & (F.col("category") != ""))
+             .join(name_sizes, "name").join(cat_sizes, "category"))
+    from_name = (pairs.filter(F.col("_n_name") <= F.col("_n_cat")).select("name", "category")
+                 .join(by_name, "name").join(by_cat, ["category", "product_id"], "left_semi"))
+    from_cat = (pairs.filter(F.col("_n_name") > F.col("_n_cat")).select("name", "category")
+                .join(by_cat, "category").join(by_name, ["name", "product_id"], "left_semi"))
+    hits = materialize(only_name.unionByName(only_cat).unionByName(from_name).unionByName(from_cat)
+                       .join(all_products, "product_id", "left_semi"))
 
     product_counts = hits.groupBy("name", "category").agg(F.count(F.lit(1)).alias("products"))
     hit_cats = hits.join(links, "product_id").select("name", "category", "category_id").distinct()

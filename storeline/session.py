@@ -79,3 +79,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root
+
+
+def materialize(df, key: str | None = None, partitions: int | None = None):
+    """Write ``df`` once to the shared checkpoint folder and continue from that copy.
+
+    Used where a plan reads the same derived rows in several branches (so
+    they are computed once, not once per branch) and to cut long lineages so
+    a lost executor re-reads the copy instead of recomputing from the logs.
+    With ``key`` the rows are hash-partitioned on it first, and the copy
+    keeps that partitioning, so later joins and groupings on ``key`` need no
+    further shuffle.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    if key is not None:
+        n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        df = df.repartition(n, key)
+    return df.checkpoint(eager=True)
