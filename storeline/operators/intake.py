@@ -92,9 +92,13 @@ def validate_orders(store: Store) -> DataFrame:
     return order_verdicts(store).select("seq", "email", "error")
 
 
-def accepted_orders(store: Store) -> DataFrame:
-    """Valid order requests whose sender holds the customer role, numbered as new orders."""
-    verdicts = order_verdicts(store).filter(F.col("error").isNull()).drop("error")
+def accepted_orders(store: Store, verdicts: DataFrame | None = None) -> DataFrame:
+    """Valid order requests whose sender holds the customer role, numbered as new orders.
+
+    ``verdicts`` may pass in ``order_verdicts(store)`` already computed.
+    """
+    verdicts = verdicts if verdicts is not None else order_verdicts(store)
+    verdicts = verdicts.filter(F.col("error").isNull()).drop("error")
     with_role = role_verdicts(verdicts.withColumn("action", F.lit("order")), store)
     ok = with_role.filter(F.col("error").isNull()).drop("error", "action")
     return with_consecutive_ids(ok, ["seq"], "order_id", next_id(store.shop_orders, "order_id"))

@@ -70,7 +70,7 @@ def _replay(events: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
     (null for stored orders; an order created in the log exists only for
     events after that seq).
     """
-    events = materialize(events)
+    events = materialize(events, key="order_id")
     keyed = events.filter(F.col("id_state") == "ok")
     st = state.select("order_id", "status0", "paid0", "customer_wallet", "created_seq")
     joined = materialize(keyed.join(st, "order_id", "left"), key="order_id")
@@ -225,9 +225,9 @@ def replay_store_log(store: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
     from storeline.operators.intake import accepted_orders, order_verdicts
     from storeline.operators.accounts import role_verdicts
 
-    intake = order_verdicts(store)
+    intake = materialize(order_verdicts(store))
     roles = role_verdicts(intake.select("seq", "email", F.lit("order").alias("action")), store)
-    placed = accepted_orders(store)
+    placed = accepted_orders(store, intake)
     order_rows = (intake.select("seq", F.col("error").alias("_intake_error"))
                   .join(roles.select("seq", F.col("error").alias("_role_error")), "seq")
                   .join(placed.select("seq", "order_id"), "seq", "left")

@@ -119,43 +119,59 @@ def search_requests(store: Store) -> DataFrame:
                        F.coalesce(as_string(field(F.col("_v"), "category")), F.lit("")).alias("category"))
 
 
+def _numbered(df: DataFrame, id_col: str) -> DataFrame:
+    """Materialize ``df`` with a stable surrogate id, so later joins use integer keys."""
+    return materialize(df.withColumn(id_col, F.monotonically_increasing_id()))
+
+
 def batch_search(store: Store) -> DataFrame:
-    """For every logged search: how many products and categories it returns."""
+    """For every logged search: how many products and categories it returns.
+
+    Distinct (name, category) parameter pairs are answered once, on integer
+    term and pair ids, and the counts are joined back to the requests.
+    """
     reqs = search_requests(store)
-    params = materialize(reqs.select("name", "category").distinct())
+    params = _numbered(reqs.select("name", "category").distinct(), "pair_id")
+    names = _numbered(params.filter(F.col("name") != "").select(F.col("name").alias("term")).distinct(), "name_id")
+    cat_terms = _numbered(params.filter(F.col("category") != "").select(F.col("category").alias("term")).distinct(),
+                          "cat_id")
     products = store.products.select(F.col("product_id").alias("key"), F.col("name").alias("text"))
     cats = store.categories.select(F.col("category_id").alias("key"), F.col("name").alias("text"))
     links = store.product_categories.select("product_id", "category_id").distinct()
 
-    name_terms = params.filter(F.col("name") != "").select(F.col("name").alias("term")).distinct()
-    cat_terms = params.filter(F.col("category") != "").select(F.col("category").alias("term")).distinct()
-    by_name = pattern_matches(name_terms, products).select(F.col("term").alias("name"), F.col("key").alias("product_id"))
-    cat_hits = pattern_matches(cat_terms, cats).select(F.col("term").alias("category"), F.col("key").alias("category_id"))
-    by_cat = materialize(cat_hits.join(links, "category_id").select("category", "product_id").distinct())
-
-    all_products = store.products.select("product_id")
-    # (name, category, product_id) for searches with at least one parameter set.
-    only_name = params.filter((F.col("name") != "") & (F.col("category") == "")).join(by_name, "name")
-    only_cat = params.filter((F.col("name") == "") & (F.col("category") != "")).join(by_cat, "category")
+    by_name = (pattern_matches(names.select("term"), products).join(names, "term")
+               .select("name_id", F.col("key").alias("product_id")))
+    cat_hits = (pattern_matches(cat_terms.select("term"), cats).join(cat_terms, "term")
+                .select("cat_id", F.col("key").alias("category_id")))
+    by_cat = materialize(cat_hits.join(links, "category_id").select("cat_id", "product_id").distinct())
+
+    pairs = (params.join(names.withColumnRenamed("term", "name"), "name", "left")
+             .join(cat_terms.withColumnRenamed("term", "category"), "category", "left")
+             .select("pair_id", "name_id", "cat_id"))
+    only_name = pairs.filter(F.col("name_id").isNotNull() & F.col("cat_id").isNull()).join(by_name, "name_id")
+    only_cat = pairs.filter(F.col("name_id").isNull() & F.col("cat_id").isNotNull()).join(by_cat, "cat_id")
     # With both set, expand each search from whichever side matches fewer
     # products and keep those the other side also matches.
-    name_sizes = by_name.groupBy("name").agg(F.count(F.lit(1)).alias("_n_name"))
-    cat_sizes = by_cat.groupBy("category").agg(F.count(F.lit(1)).alias("_n_cat"))
-    pairs = (params.filter((F.col("name") != "") & (F.col("category") != ""))
-             .join(name_sizes, "name").join(cat_sizes, "category"))
-    from_name = (pairs.filter(F.col("_n_name") <= F.col("_n_cat")).select("name", "category")
-                 .join(by_name, "name").join(by_cat, ["category", "product_id"], "left_semi"))
-    from_cat = (pairs.filter(F.col("_n_name") > F.col("_n_cat")).select("name", "category")
-                .join(by_cat, "category").join(by_name, ["name", "product_id"], "left_semi"))
-    hits = materialize(only_name.unionByName(only_cat).unionByName(from_name).unionByName(from_cat)
+    name_sizes = by_name.groupBy("name_id").agg(F.count(F.lit(1)).alias("_n_name"))
+    cat_sizes = by_cat.groupBy("cat_id").agg(F.count(F.lit(1)).alias("_n_cat"))
+    both = (pairs.filter(F.col("name_id").isNotNull() & F.col("cat_id").isNotNull())
+            .join(name_sizes, "name_id").join(cat_sizes, "cat_id"))
+    from_name = (both.filter(F.col("_n_name") <= F.col("_n_cat")).select("pair_id", "name_id", "cat_id")
+                 .join(by_name, "name_id").join(by_cat, ["cat_id", "product_id"], "left_semi"))
+    from_cat = (both.filter(F.col("_n_name") > F.col("_n_cat")).select("pair_id", "name_id", "cat_id")
+                .join(by_cat, "cat_id").join(by_name, ["name_id", "product_id"], "left_semi"))
+    all_products = store.products.select("product_id")
+    cols = ["pair_id", "cat_id", "product_id"]
+    hits = materialize(only_name.select(*cols).unionByName(only_cat.select(*cols))
+                       .unionByName(from_name.select(*cols)).unionByName(from_cat.select(*cols))
                        .join(all_products, "product_id", "left_semi"))
 
-    product_counts = hits.groupBy("name", "category").agg(F.count(F.lit(1)).alias("products"))
-    hit_cats = hits.join(links, "product_id").select("name", "category", "category_id").distinct()
-    unfiltered = hit_cats.filter(F.col("category") == "")
-    filtered = hit_cats.filter(F.col("category") != "").join(cat_hits, ["category", "category_id"], "left_semi")
+    product_counts = hits.groupBy("pair_id").agg(F.count(F.lit(1)).alias("products"))
+    hit_cats = hits.join(links, "product_id").select("pair_id", "cat_id", "category_id").distinct()
+    unfiltered = hit_cats.filter(F.col("cat_id").isNull())
+    filtered = hit_cats.filter(F.col("cat_id").isNotNull()).join(cat_hits, ["cat_id", "category_id"], "left_semi")
     cat_counts = (unfiltered.unionByName(filtered)
-                  .groupBy("name", "category").agg(F.count(F.lit(1)).alias("categories")))
+                  .groupBy("pair_id").agg(F.count(F.lit(1)).alias("categories")))
 
     # Neither parameter: the whole catalog, and every category with a product.
     total_products = all_products.agg(F.count(F.lit(1))).scalar()
@@ -163,8 +179,9 @@ def batch_search(store: Store) -> DataFrame:
                         .join(store.categories.select("category_id"), "category_id", "left_semi")
                         .select("category_id").distinct().agg(F.count(F.lit(1))).scalar())
 
-    out = (reqs.join(product_counts, ["name", "category"], "left")
-           .join(cat_counts, ["name", "category"], "left"))
+    answers = (params.join(product_counts, "pair_id", "left").join(cat_counts, "pair_id", "left")
+               .select("name", "category", "products", "categories"))
+    out = reqs.join(answers, ["name", "category"], "left")
     empty = (F.col("name") == "") & (F.col("category") == "")
     return out.select(
         "seq", "email", "name", "category",

@@ -17,6 +17,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Parsing JSON bodies and matching text cost CPU per row, not bytes: keep
+    # coalesced shuffle partitions small enough that such steps still spread
+    # over the cores when a table is small.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
@@ -89,10 +93,11 @@ def materialize(df, key: str | None = None, partitions: int | None = None):
     a lost executor re-reads the copy instead of recomputing from the logs.
     With ``key`` the rows are hash-partitioned on it first, and the copy
     keeps that partitioning, so later joins and groupings on ``key`` need no
-    further shuffle.
+    further shuffle.  Without a key they are spread round-robin: a copy keeps
+    the partition count it was written with, and steps that read it without
+    a shuffle (broadcast joins, filters) run one task per partition.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    if key is not None:
-        n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        df = df.repartition(n, key)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    df = df.repartition(n, key) if key is not None else df.repartition(n)
     return df.checkpoint(eager=True)

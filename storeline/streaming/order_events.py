@@ -78,9 +78,15 @@ def _int(v):
     return None if v is None else int(v)
 
 
+OUTPUT_COLUMNS = ["seq", "order_id", "action", "error", "changed", "status", "paid", "amount", "courier_address"]
+
+
 def advance_orders(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """State function: this micro-batch's events of one order, in seq order."""
-    events = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+    parts = list(batches)
+    events = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    if not events["seq"].is_monotonic_increasing:
+        events = events.sort_values("seq", kind="stable")
     if state.exists:
         (known, status, paid, customer, price_floor, amount, courier, last_seq) = state.get
         s = dict(known=known, status=status, paid=paid, customer=customer, price_floor=_int(price_floor),
@@ -92,18 +98,19 @@ def advance_orders(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.D
                  customer=_none(first["customer_wallet"]),
                  price_floor=_int(first["price_floor"]), amount=_int(first["amount0"]),
                  courier=_none(first["courier0"]), last_seq=-(1 << 63))
-    out = []
-    for row in events.itertuples(index=False):
+    order_id = int(key[0])
+    out = {c: [] for c in OUTPUT_COLUMNS}
+    for row in events[["seq", "action", "address_state", "wallet"]].itertuples(index=False):
         if row.seq <= s["last_seq"]:
             continue
         error = _judge(s, row)
         s["last_seq"] = int(row.seq)
-        out.append((int(row.seq), int(key[0]), row.action, error, error is None and s["known"],
-                    s["status"], s["paid"], s["amount"], s["courier"]))
+        for c, v in zip(OUTPUT_COLUMNS, (int(row.seq), order_id, row.action, error, error is None and s["known"],
+                                         s["status"], s["paid"], s["amount"], s["courier"])):
+            out[c].append(v)
     state.update((s["known"], s["status"], s["paid"], s["customer"],
                   s["price_floor"], s["amount"], s["courier"], s["last_seq"]))
-    yield pd.DataFrame(out, columns=["seq", "order_id", "action", "error", "changed",
-                                     "status", "paid", "amount", "courier_address"])
+    yield pd.DataFrame(out, columns=OUTPUT_COLUMNS)
 
 
 def verdict_stream(events: DataFrame, store: Store) -> DataFrame:
