@@ -245,3 +245,25 @@ def replay_store_log(store: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
     event_rows = verdicts.select("seq", "action", "order_id", "error")
     final = advance_state(state, milestones)
     return order_rows.unionByName(event_rows).orderBy("seq"), placed, final
+
+
+def courier_delivery_times(store: Store) -> DataFrame:
+    """Per courier wallet: deliveries completed and hours from accepted pick-up to accepted delivery.
+
+    Uses the client timestamps of the two accepted requests; orders
+    delivered in the log but picked up before it (stored as PENDING) have no
+    pick-up time and are left out of the timing.
+    """
+    verdicts, milestones = replay_events(store)
+    accepted = verdicts.filter(F.col("error").isNull()).select("seq", "ts")
+    done = milestones.filter(F.col("picked_seq").isNotNull() & F.col("delivered_seq").isNotNull())
+    timed = (done.join(accepted.withColumnRenamed("seq", "picked_seq").withColumnRenamed("ts", "_picked_ts"),
+                       "picked_seq")
+             .join(accepted.withColumnRenamed("seq", "delivered_seq").withColumnRenamed("ts", "_delivered_ts"),
+                   "delivered_seq"))
+    hours = (F.unix_micros("_delivered_ts") - F.unix_micros("_picked_ts")) / F.lit(3_600_000_000.0)
+    return (timed.withColumn("_hours", hours)
+            .groupBy(F.col("courier_wallet").alias("wallet"))
+            .agg(F.count(F.lit(1)).alias("deliveries"),
+                 F.avg("_hours").alias("mean_hours"),
+                 F.max("_hours").alias("max_hours")))

@@ -200,3 +200,11 @@ def top_search_terms(store: Store, k: int = 20) -> DataFrame:
     top = counts.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "term", "requests")
+
+
+def zero_result_searches(store: Store) -> DataFrame:
+    """Logged searches that find no product, per (name, category): requests and distinct senders."""
+    answered = batch_search(store).filter(F.col("products") == 0)
+    return (answered.groupBy("name", "category")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count_distinct(F.lower("email")).alias("senders")))

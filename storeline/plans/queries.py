@@ -258,3 +258,12 @@ def live_store_snapshot(spark: SparkSession, root: str) -> DataFrame:
     from storeline.sources.snapshot import parquet_reader, snapshot_tables
 
     return snapshot_tables(spark, parquet_reader(root), fresh_folder(spark, "snapshot"))
+
+
+# ---- added reports
+def courier_delivery_times(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.courier_delivery_times(_store(spark, root))
+
+
+def zero_result_searches(spark: SparkSession, root: str) -> DataFrame:
+    return search.zero_result_searches(_store(spark, root))

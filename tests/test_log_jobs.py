@@ -116,3 +116,25 @@ def test_batch_search(shop):
             found, found_cats = bf.search(products, links, cats, name, category)
             cache[(name, category)] = (len(found), len(found_cats))
         assert got[r["seq"]] == (name, category) + cache[(name, category)], r
+
+
+def test_courier_delivery_times(shop):
+    root, store = shop
+    requests = rows(root, "store_requests")
+    verdicts, _ = bf.apply_events(requests, rows(root, "shop_orders"), rows(root, "escrow"))
+    ts = {r["seq"]: r["ts"] for r in requests}
+    picked, per_courier = {}, {}
+    events = {e["seq"]: e for e in (bf.parse_event(r) for r in bf.distinct_by_seq(requests))}
+    for seq, order_id, action, error in sorted(verdicts):
+        if error is not None:
+            continue
+        if action == "pick_up":
+            picked[order_id] = (seq, events[seq]["wallet"])
+        elif action == "deliver" and order_id in picked:
+            p_seq, wallet = picked[order_id]
+            hours = (ts[seq] - ts[p_seq]).total_seconds() / 3600
+            per_courier.setdefault(wallet, []).append(hours)
+    got = {r.wallet: (r.deliveries, round(r.mean_hours, 6), round(r.max_hours, 6))
+           for r in lifecycle.courier_delivery_times(store).collect()}
+    expected = {w: (len(h), round(sum(h) / len(h), 6), round(max(h), 6)) for w, h in per_courier.items()}
+    assert got == expected
