@@ -7,12 +7,13 @@ user ids are numbered in seq order without a global single-task sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeline.functions.emails import is_valid_email
 from storeline.functions.json_fields import as_string, field, parse_body
 from storeline.functions.keys import next_id, with_consecutive_ids
+from storeline.functions.sequences import with_previous
 from storeline.sources.logs import distinct_requests
 from storeline.sources.tables import Store
 
@@ -194,6 +195,8 @@ def replay_account_requests(store: Store) -> DataFrame:
     created, or it already existed), and after any delete by a known sender
     it does not; so the state before a request is fixed by the previous such
     request on the same email, or by the stored accounts for the first one.
+    The previous request is found per (email, seq block), so one busy email
+    does not become one task.
     """
     log = distinct_requests(store.auth_requests).select("seq", "ts", "email", "action", "body")
     regs = parse_registrations(log.filter(F.col("action").isin(list(REGISTER_ACTIONS))))
@@ -211,9 +214,8 @@ def replay_account_requests(store: Store) -> DataFrame:
     stored = store.accounts.select("user_id", email_key(F.col("email")).alias("email_key"))
     keyed = ops.filter(F.col("email_key").isNotNull()).join(
         stored.withColumnRenamed("user_id", "_stored_id"), "email_key", "left")
-    w = Window.partitionBy("email_key").orderBy("seq")
-    prev_is_reg = F.lag("_is_reg").over(w)
-    exists_before = F.coalesce(prev_is_reg, F.col("_stored_id").isNotNull())
+    keyed = with_previous(keyed, "email_key", "seq", "_is_reg", "_prev_is_reg")
+    exists_before = F.coalesce(F.col("_prev_is_reg"), F.col("_stored_id").isNotNull())
     keyed = keyed.withColumn("_exists", exists_before)
     accepted = F.when(F.col("_is_reg"), ~F.col("_exists")).otherwise(F.col("_exists"))
     keyed = keyed.withColumn("_accepted", accepted)
@@ -222,8 +224,8 @@ def replay_account_requests(store: Store) -> DataFrame:
         keyed.filter(F.col("_is_reg") & F.col("_accepted")).select("seq"), ["seq"], "_new_id",
         next_id(store.accounts, "user_id"))
     keyed = keyed.join(new_ids, "seq", "left")
-    holder = F.last("_new_id", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    keyed = keyed.withColumn("_holder", F.coalesce(holder, F.col("_stored_id")))
+    keyed = with_previous(keyed, "email_key", "seq", "_new_id", "_prev_new_id", ignore_nulls=True)
+    keyed = keyed.withColumn("_holder", F.coalesce(F.col("_prev_new_id"), F.col("_stored_id")))
     error = (F.when(F.col("_accepted"), F.lit(None).cast("string"))
              .when(F.col("_is_reg"), F.lit(EMAIL_EXISTS))
              .otherwise(F.lit(UNKNOWN_USER)))

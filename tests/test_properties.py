@@ -64,3 +64,24 @@ def test_consecutive_ids_follow_key_order(spark, keys, ranges):
     df = spark.createDataFrame([(k,) for k in keys], "k bigint").repartition(5)
     got = with_consecutive_ids(df, ["k"], "id", 100, ranges=ranges).orderBy("k").collect()
     assert [r.id for r in got] == list(range(100, 100 + len(keys)))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.integers(0, 9))),
+                     min_size=1, max_size=60),
+       block=st.sampled_from([1, 3, 8, 1000]))
+def test_previous_in_key_matches_a_loop(spark, rows, block):
+    from storeline.functions.sequences import with_previous
+
+    data = [(seq * 2 + 1, key, value) for seq, (key, value) in enumerate(rows)]
+    df = spark.createDataFrame(data, "seq bigint, k string, v bigint").repartition(3)
+    plain = {r.seq: r.p for r in with_previous(df, "k", "seq", "v", "p", block=block).collect()}
+    skipping = {r.seq: r.p for r in with_previous(df, "k", "seq", "v", "p", ignore_nulls=True, block=block).collect()}
+    last, last_nonnull = {}, {}
+    for seq, key, value in data:
+        assert plain[seq] == (last.get(key) if key is not None else None)
+        assert skipping[seq] == (last_nonnull.get(key) if key is not None else None)
+        if key is not None:
+            last[key] = value
+            if value is not None:
+                last_nonnull[key] = value
