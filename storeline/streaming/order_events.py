@@ -2,13 +2,16 @@
 
 Each pay, pick_up and deliver request is joined to the stored order and
 escrow row (a stream-static join that seeds the state of an order the first
-time it is seen), then grouped by order_id into ``applyInPandasWithState``.
-The state function replays the order's events of the micro-batch in seq
-order against the state kept from earlier batches; the state also records
-the last seq applied, so a request delivered again later is skipped.
-Completed orders stay in state: dropping one would re-seed it from the stale
-snapshot.  Requests without a usable order id need no state and are judged
-directly.
+time it is seen).  Requests are grouped by a fixed bucket of order_id into
+``transformWithStateInPandas``; each bucket keeps one MapState entry per
+order, so a micro-batch calls Python once per touched bucket (not once per
+order) and reads and writes only the touched orders' state.  Each order's
+events of the batch are replayed in seq order against its state; the state
+also records the last seq applied, so a request delivered again later is
+skipped.  Completed orders stay in state: dropping one would re-seed it from
+the stale snapshot.  Requests without a usable order id need no state and are
+judged directly.  ``advance_orders`` is the same rule as a per-order
+``applyInPandasWithState`` function.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from storeline.operators import lifecycle as lc
 from storeline.sources.tables import Store
@@ -113,15 +116,69 @@ def advance_orders(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.D
     yield pd.DataFrame(out, columns=OUTPUT_COLUMNS)
 
 
-def verdict_stream(events: DataFrame, store: Store) -> DataFrame:
-    """Verdicts (plus the order's state after each event) for a stream of parsed events."""
+STATE_FIELDS = ["known", "status", "paid", "customer", "price_floor", "amount", "courier", "last_seq"]
+BUCKETS = 1024
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _seed(first) -> dict:
+    return dict(known=_none(first["status0"]) is not None, status=_none(first["status0"]),
+                paid=bool(_none(first["paid0"]) or False), customer=_none(first["customer_wallet"]),
+                price_floor=_int(first["price_floor"]), amount=_int(first["amount0"]),
+                courier=_none(first["courier0"]), last_seq=-(1 << 63))
+
+
+class OrderLifecycle(StatefulProcessor):
+    """Per-bucket processor: one MapState entry per order holds that order's lifecycle state."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.orders = handle.getMapState("orders", "order_id long", STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        parts = list(rows)
+        events = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        events = events.sort_values(["order_id", "seq"], kind="stable")
+        out = {c: [] for c in OUTPUT_COLUMNS}
+        for order_id, group in events.groupby("order_id", sort=False):
+            oid = int(order_id)
+            if self.orders.containsKey((oid,)):
+                stored = self.orders.getValue((oid,))
+                s = dict(zip(STATE_FIELDS, stored))
+                s["amount"], s["price_floor"], s["courier"] = _int(s["amount"]), _int(s["price_floor"]), _none(s["courier"])
+            else:
+                s = _seed(group.iloc[0])
+            for row in group[["seq", "action", "address_state", "wallet"]].itertuples(index=False):
+                if row.seq <= s["last_seq"]:
+                    continue
+                error = _judge(s, row)
+                s["last_seq"] = int(row.seq)
+                for c, v in zip(OUTPUT_COLUMNS, (int(row.seq), oid, row.action, error, error is None and s["known"],
+                                                 s["status"], s["paid"], s["amount"], s["courier"])):
+                    out[c].append(v)
+            self.orders.updateValue((oid,), tuple(s[f] for f in STATE_FIELDS))
+        if out["seq"]:
+            yield pd.DataFrame(out, columns=OUTPUT_COLUMNS)
+
+    def close(self) -> None:
+        pass
+
+
+def verdict_stream(events: DataFrame, store: Store, buckets: int = BUCKETS) -> DataFrame:
+    """Verdicts (plus the order's state after each event) for a stream of parsed events.
+
+    ``buckets`` must stay the same for the life of a checkpoint.
+    """
+    spark = events.sparkSession
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     seed = lc.stored_order_state(store).select(
         "order_id", "status0", "paid0", "customer_wallet",
         F.floor("price").cast("bigint").alias("price_floor"),
         F.col("amount").alias("amount0"), F.col("courier_address").alias("courier0"))
-    keyed = events.filter(F.col("id_state") == "ok").join(seed, "order_id", "left")
-    stateful = (keyed.groupBy("order_id").applyInPandasWithState(
-        advance_orders, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
+    keyed = (events.filter(F.col("id_state") == "ok").join(seed, "order_id", "left")
+             .withColumn("_bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets))))
+    stateful = keyed.groupBy("_bucket").transformWithStateInPandas(
+        statefulProcessor=OrderLifecycle(), outputStructType=OUTPUT_SCHEMA, outputMode="Append", timeMode="None")
     direct = events.filter(F.col("id_state") != "ok").select(
         "seq", F.lit(None).cast("bigint").alias("order_id"), "action",
         F.when(F.col("id_state") == "missing", F.lit(lc.MISSING_ID)).otherwise(F.lit(lc.INVALID_ID)).alias("error"),
