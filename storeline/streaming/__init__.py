@@ -2,7 +2,8 @@
 
 Logs are read with ``readStream`` from a folder of Parquet files.  Per-key
 state that must follow arrival order (an order's lifecycle, an email's
-account) lives in ``applyInPandasWithState``; everything else is applied per
+account) lives in ``transformWithStateInPandas``, one MapState entry per
+order or email inside a fixed number of key buckets; everything else is applied per
 micro-batch in ``foreachBatch`` with the batch jobs.  Sinks append only rows
 whose key is not yet stored, so a request delivered again in a later batch,
 or a batch replayed after a restart, adds nothing.

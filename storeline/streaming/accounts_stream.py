@@ -1,11 +1,12 @@
 """Account registrations and deletions applied as they arrive, with per-email state.
 
 The state of an email is whether an account exists and its id.  Requests
-that pass the syntax rules are grouped by lower-cased email into
-``applyInPandasWithState`` and applied in seq order; the first request of an
-email is seeded from the stored accounts (a stream-static join).  New ids
-are the largest stored id plus the request's seq: unique and above every
-stored id without any coordination between keys.
+that pass the syntax rules are grouped by a fixed bucket of the lower-cased
+email into ``transformWithStateInPandas``, with one MapState entry per
+email, and applied in seq order; the first request of an email is seeded
+from the stored accounts (a stream-static join).  New ids are the largest
+stored id plus the request's seq: unique and above every stored id without
+any coordination between keys.
 """
 
 from __future__ import annotations
@@ -15,51 +16,74 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from storeline.operators import accounts as acc
 from storeline.sources.tables import Store
 from storeline.streaming.io import append_new, log_stream, read_if_exists, run_to_end
+from storeline.streaming.order_events import BUCKETS, ROCKSDB
 
 STATE_SCHEMA = "exists boolean, user_id long, last_seq long"
 OUTPUT_SCHEMA = ("seq long, action string, email string, error string, user_id long, "
                  "forename string, surname string, role_id long")
+OUTPUT_COLUMNS = ["seq", "action", "email", "error", "user_id", "forename", "surname", "role_id"]
 VERDICT_SCHEMA = "seq bigint, action string, email string, error string, user_id bigint"
 CHANGE_SCHEMA = ("seq bigint, action string, email string, user_id bigint, forename string, "
                  "surname string, role_id bigint")
 
 
-def _make_state_fn(base_id: int):
-    def apply_email(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        ops = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-        if state.exists:
-            exists, user_id, last_seq = state.get
+def _apply_email(ops: pd.DataFrame, exists: bool, user_id, last_seq: int, base_id: int, out: dict):
+    """Apply one email's requests (sorted by seq); return the new (exists, user_id, last_seq)."""
+    for op in ops.itertuples(index=False):
+        if op.seq <= last_seq:
+            continue
+        last_seq = int(op.seq)
+        if op.is_reg:
+            if exists:
+                row = (op.seq, op.action, op.email, acc.EMAIL_EXISTS, None, None, None, None)
+            else:
+                exists, user_id = True, base_id + int(op.seq)
+                row = (op.seq, op.action, op.email, None, user_id, op.forename, op.surname,
+                       acc.REGISTER_ACTIONS[op.action])
+        elif exists:
+            row = (op.seq, op.action, op.email, None, user_id, None, None, None)
+            exists, user_id = False, None
         else:
-            stored = ops.iloc[0]["stored_id"]
-            exists = not pd.isna(stored)
-            user_id = None if pd.isna(stored) else int(stored)
-            last_seq = -(1 << 63)
-        out = []
-        for op in ops.itertuples(index=False):
-            if op.seq <= last_seq:
-                continue
-            last_seq = int(op.seq)
-            if op.is_reg:
-                if exists:
-                    out.append((op.seq, op.action, op.email, acc.EMAIL_EXISTS, None, None, None, None))
-                else:
-                    exists, user_id = True, base_id + int(op.seq)
-                    role = acc.REGISTER_ACTIONS[op.action]
-                    out.append((op.seq, op.action, op.email, None, user_id, op.forename, op.surname, role))
-            elif exists:
-                out.append((op.seq, op.action, op.email, None, user_id, None, None, None))
-                exists, user_id = False, None
+            row = (op.seq, op.action, op.email, acc.UNKNOWN_USER, None, None, None, None)
+        for c, v in zip(OUTPUT_COLUMNS, row):
+            out[c].append(v)
+    return exists, user_id, last_seq
+
+
+class EmailAccounts(StatefulProcessor):
+    """Per-bucket processor: one MapState entry per lower-cased email."""
+
+    def __init__(self, base_id: int):
+        self.base_id = base_id
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.emails = handle.getMapState("emails", "email_key string", STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        parts = list(rows)
+        ops = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        ops = ops.sort_values(["email_key", "seq"], kind="stable")
+        out = {c: [] for c in OUTPUT_COLUMNS}
+        for email_key, group in ops.groupby("email_key", sort=False):
+            if self.emails.containsKey((email_key,)):
+                exists, user_id, last_seq = self.emails.getValue((email_key,))
             else:
-                out.append((op.seq, op.action, op.email, acc.UNKNOWN_USER, None, None, None, None))
-        state.update((exists, user_id, last_seq))
-        yield pd.DataFrame(out, columns=["seq", "action", "email", "error", "user_id",
-                                         "forename", "surname", "role_id"])
-    return apply_email
+                stored = group.iloc[0]["stored_id"]
+                exists = not pd.isna(stored)
+                user_id = None if pd.isna(stored) else int(stored)
+                last_seq = -(1 << 63)
+            state = _apply_email(group, exists, user_id, last_seq, self.base_id, out)
+            self.emails.updateValue((email_key,), state)
+        if out["seq"]:
+            yield pd.DataFrame(out, columns=OUTPUT_COLUMNS)
+
+    def close(self) -> None:
+        pass
 
 
 def run_account_stream(spark: SparkSession, store: Store, folder: str, out: str,
@@ -76,8 +100,12 @@ def run_account_stream(spark: SparkSession, store: Store, folder: str, out: str,
     stored = store.accounts.select(acc.email_key(F.col("email")).alias("email_key"),
                                    F.col("user_id").alias("stored_id"))
     keyed = keyed_regs.unionByName(dels).join(stored, "email_key", "left")
-    stateful = keyed.groupBy("email_key").applyInPandasWithState(
-        _make_state_fn(int(base_id)), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    keyed = keyed.withColumn("_bucket", F.pmod(F.xxhash64("email_key"), F.lit(BUCKETS)))
+    stateful = keyed.groupBy("_bucket").transformWithStateInPandas(
+        statefulProcessor=EmailAccounts(int(base_id)), outputStructType=OUTPUT_SCHEMA,
+        outputMode="Append", timeMode="None")
     bad_regs = regs.filter(F.col("syntax_error").isNotNull()).select(
         "seq", "action", "email", F.col("syntax_error").alias("error"))
     bad_dels = log.filter((F.col("action") == "delete") & F.col("email").isNull()).select(

@@ -10,8 +10,7 @@ events of the batch are replayed in seq order against its state; the state
 also records the last seq applied, so a request delivered again later is
 skipped.  Completed orders stay in state: dropping one would re-seed it from
 the stale snapshot.  Requests without a usable order id need no state and are
-judged directly.  ``advance_orders`` is the same rule as a per-order
-``applyInPandasWithState`` function.
+judged directly.
 """
 
 from __future__ import annotations
@@ -84,38 +83,6 @@ def _int(v):
 OUTPUT_COLUMNS = ["seq", "order_id", "action", "error", "changed", "status", "paid", "amount", "courier_address"]
 
 
-def advance_orders(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """State function: this micro-batch's events of one order, in seq order."""
-    parts = list(batches)
-    events = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    if not events["seq"].is_monotonic_increasing:
-        events = events.sort_values("seq", kind="stable")
-    if state.exists:
-        (known, status, paid, customer, price_floor, amount, courier, last_seq) = state.get
-        s = dict(known=known, status=status, paid=paid, customer=customer, price_floor=_int(price_floor),
-                 amount=_int(amount), courier=_none(courier), last_seq=last_seq)
-    else:
-        first = events.iloc[0]
-        known = _none(first["status0"]) is not None
-        s = dict(known=known, status=_none(first["status0"]), paid=bool(_none(first["paid0"]) or False),
-                 customer=_none(first["customer_wallet"]),
-                 price_floor=_int(first["price_floor"]), amount=_int(first["amount0"]),
-                 courier=_none(first["courier0"]), last_seq=-(1 << 63))
-    order_id = int(key[0])
-    out = {c: [] for c in OUTPUT_COLUMNS}
-    for row in events[["seq", "action", "address_state", "wallet"]].itertuples(index=False):
-        if row.seq <= s["last_seq"]:
-            continue
-        error = _judge(s, row)
-        s["last_seq"] = int(row.seq)
-        for c, v in zip(OUTPUT_COLUMNS, (int(row.seq), order_id, row.action, error, error is None and s["known"],
-                                         s["status"], s["paid"], s["amount"], s["courier"])):
-            out[c].append(v)
-    state.update((s["known"], s["status"], s["paid"], s["customer"],
-                  s["price_floor"], s["amount"], s["courier"], s["last_seq"]))
-    yield pd.DataFrame(out, columns=OUTPUT_COLUMNS)
-
-
 STATE_FIELDS = ["known", "status", "paid", "customer", "price_floor", "amount", "courier", "last_seq"]
 BUCKETS = 1024
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
