@@ -366,3 +366,53 @@ def search(products, links, categories, name, category):
             if c in cat_name and (not category or like_contains(cat_name[c], category)):
                 cats.add(c)
     return found, cats
+
+
+# ------------------------------------------------------------------ roles and whole-log replay
+
+REQUIRED_ROLE = {
+    "update": "owner", "product_statistics": "owner", "category_statistics": "owner",
+    "search": "customer", "order": "customer", "status": "customer", "pay": "customer", "deliver": "customer",
+    "orders_to_deliver": "courier", "pick_up": "courier",
+}
+
+
+def sender_roles(accounts, user_roles, roles):
+    names = {r["role_id"]: r["name"] for r in roles}
+    by_user = {}
+    for link in user_roles:
+        if link["role_id"] in names:
+            by_user.setdefault(link["user_id"], set()).add(names[link["role_id"]])
+    return {a["email"].lower(): by_user.get(a["user_id"], set()) for a in accounts}
+
+
+def role_error(email, action, granted):
+    need = REQUIRED_ROLE.get(action)
+    if email is None or need is None or need not in granted.get(email.lower(), set()):
+        return "Missing Authorization Header"
+    return None
+
+
+def replay_store_log(requests, orders, escrow, products, accounts, user_roles, roles):
+    prices = {p["product_id"]: p["price"] for p in products}
+    granted = sender_roles(accounts, user_roles, roles)
+    state = initial_state(orders, escrow)
+    next_id = max([o["order_id"] for o in orders], default=0) + 1
+    out = []
+    for r in distinct_by_seq(requests):
+        if r["action"] == "order":
+            err, total = validate_order(r, prices)
+            if err is None:
+                err = role_error(r["email"], "order", granted)
+            oid = None
+            if err is None:
+                _, _, _, wallet = parse_order(r)
+                oid = next_id
+                next_id += 1
+                state[oid] = dict(status="CREATED", paid=False, cust=wallet, amount=None, courier=None,
+                                  price=total, customer_address=wallet)
+            out.append((r["seq"], "order", oid, err))
+        elif r["action"] in ("pay", "pick_up", "deliver"):
+            ev = parse_event(r)
+            out.append((r["seq"], r["action"], ev["order_id"], step(state, ev)))
+    return out

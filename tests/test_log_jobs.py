@@ -1,6 +1,7 @@
 """Log-driven jobs against one-request-at-a-time references on the shop tables."""
 
 import collections
+import datetime as dt
 
 import pytest
 
@@ -138,3 +139,59 @@ def test_courier_delivery_times(shop):
            for r in lifecycle.courier_delivery_times(store).collect()}
     expected = {w: (len(h), round(sum(h) / len(h), 6), round(max(h), 6)) for w, h in per_courier.items()}
     assert got == expected
+
+
+def test_replay_store_log(shop):
+    root, store = shop
+    expected = bf.replay_store_log(rows(root, "store_requests"), rows(root, "shop_orders"), rows(root, "escrow"),
+                                   rows(root, "products"), rows(root, "accounts"), rows(root, "user_roles"),
+                                   rows(root, "roles"))
+    verdicts, _, _ = lifecycle.replay_store_log(store)
+    assert multiset_diff(verdicts.collect(), expected) == ""
+
+
+def test_order_history_documents(shop):
+    root, store = shop
+    from storeline.operators import orders as order_views
+
+    products = {p["product_id"]: p for p in rows(root, "products")}
+    cat_names = {c["category_id"]: c["name"] for c in rows(root, "categories")}
+    linked = collections.defaultdict(list)
+    for link in rows(root, "product_categories"):
+        linked[link["product_id"]].append(cat_names[link["category_id"]])
+    lines = collections.defaultdict(list)
+    for line in rows(root, "order_lines"):
+        lines[line["order_id"]].append(line)
+    expected = []
+    for o in rows(root, "shop_orders"):
+        items = []
+        for line in sorted(lines[o["order_id"]], key=lambda x: x["line_no"]):
+            p = products.get(line["product_id"])
+            items.append((p["name"] if p else None, p["price"] if p else None, line["quantity"],
+                          sorted(linked.get(line["product_id"], []), key=lambda n: n.encode("utf-8"))))
+        ts = o["created_at"].astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+        expected.append((o["order_id"], o["email"], o["price"], o["status"], ts, items))
+    got = order_views.order_history(store).collect()
+    assert [r.order_id for r in got] == sorted(r.order_id for r in got)
+    assert multiset_diff(got, expected) == ""
+
+
+def test_wallet_audit_and_top_terms(shop):
+    root, store = shop
+    counts, terms = collections.Counter(), collections.Counter()
+    for r in bf.distinct_by_seq(rows(root, "store_requests")):
+        v = bf.load(r["body"])
+        if r["action"] in ("order", "pay", "pick_up", "deliver") and isinstance(bf.get(v, "address"), str):
+            counts[bf.get(v, "address")] += 1
+        if r["action"] == "search" and isinstance(bf.get(v, "name"), str):
+            term = bf.get(v, "name").strip(bf.WS).lower()
+            if term:
+                terms[term] += 1
+    expected = []
+    for address, n in counts.items():
+        m = bf.HEX_WALLET.fullmatch(address)
+        expected.append((address, m is not None, "0x" + m.group(1).lower() if m else None, n))
+    assert multiset_diff(lifecycle.wallet_audit(store).collect(), expected) == ""
+    top = sorted(terms.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:20]
+    got = [(r.rank, r.term, r.requests) for r in search.top_search_terms(store).collect()]
+    assert sorted(got) == [(i + 1, t, n) for i, (t, n) in enumerate(top)]
