@@ -14,6 +14,7 @@ from storeline.functions.emails import is_valid_email
 from storeline.functions.json_fields import as_string, field, parse_body
 from storeline.functions.keys import next_id, with_consecutive_ids
 from storeline.functions.sequences import with_previous
+from storeline.session import materialize
 from storeline.sources.logs import distinct_requests
 from storeline.sources.tables import Store
 
@@ -209,12 +210,12 @@ def replay_account_requests(store: Store) -> DataFrame:
     other = (log.filter(~F.col("action").isin(list(REGISTER_ACTIONS) + ["delete"]))
              .select("seq", "action", "email", F.lit(NO_AUTH).alias("syntax_error"),
                      F.lit(None).cast("string").alias("email_key"), F.lit(False).alias("_is_reg")))
-    ops = regs.unionByName(dels).unionByName(other)
+    ops = materialize(regs.unionByName(dels).unionByName(other))
 
     stored = store.accounts.select("user_id", email_key(F.col("email")).alias("email_key"))
     keyed = ops.filter(F.col("email_key").isNotNull()).join(
         stored.withColumnRenamed("user_id", "_stored_id"), "email_key", "left")
-    keyed = with_previous(keyed, "email_key", "seq", "_is_reg", "_prev_is_reg")
+    keyed = materialize(with_previous(keyed, "email_key", "seq", "_is_reg", "_prev_is_reg"))
     exists_before = F.coalesce(F.col("_prev_is_reg"), F.col("_stored_id").isNotNull())
     keyed = keyed.withColumn("_exists", exists_before)
     accepted = F.when(F.col("_is_reg"), ~F.col("_exists")).otherwise(F.col("_exists"))
