@@ -14,7 +14,7 @@ from storeline.operators.audit import validate_store
 from storeline.session import ensure_checkpoint_dir
 from storeline.sources.logs import land_requests
 from storeline.sources.sinks import land_log, write_json_lines, write_store, write_table
-from storeline.sources.tables import STORED_SCHEMAS, Store, read_table
+from storeline.sources.tables import Store, read_table
 
 
 def product_statistics_report(spark: SparkSession, root: str, out: str) -> None:
@@ -113,5 +113,3 @@ JOBS = {
     "replay_store_log": replay_store_log_job,
     "validate_store": validate_store_job,
 }
-
-__all__ = ["JOBS", "STORED_SCHEMAS", "ingest_log_job"]
