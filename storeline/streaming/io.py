@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from storeline.sources.tables import SCHEMAS
@@ -28,11 +30,25 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def append_new(batch: DataFrame, path: str, keys: list[str]) -> None:
-    """Append the rows of ``batch`` whose ``keys`` are not stored at ``path`` yet."""
+    """Append the rows of ``batch`` whose ``keys`` are not stored at ``path`` yet.
+
+    Only stored rows whose first key lies within the batch's range of that
+    key are read: new files are written sorted by the keys, so Parquet
+    min/max statistics let the scan skip files and row groups outside the
+    range, and the cost per batch follows the batch, not the whole sink.
+    """
     spark = batch.sparkSession
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     stored = read_if_exists(spark, path, batch.schema)
-    fresh = batch.join(stored.select(*keys), keys, "left_anti")
-    fresh.write.mode("append").parquet(path)
+    lead = keys[0]
+    bounds = batch.agg(F.min(lead).alias("lo"), F.max(lead).alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        batch.unpersist()
+        return
+    stored = stored.filter(F.col(lead).between(bounds["lo"], bounds["hi"])).select(*keys)
+    fresh = batch.join(stored, keys, "left_anti")
+    fresh.sortWithinPartitions(*keys).write.mode("append").parquet(path)
+    batch.unpersist()
 
 
 def run_to_end(query_builder, checkpoint: str):
