@@ -160,3 +160,19 @@ def test_catalog_stream_matches_batch(spark, store):
     assert multiset_diff([(r.name, r.price, r.categories) for r in got],
                          [(r.name, r.price, r.categories) for r in expected]) == ""
     assert len({r.product_id for r in got}) == len(got)
+
+
+def test_catalog_batch_replayed_after_failure_adds_nothing(spark, store):
+    work, log, rest = staged(data_root(SF), "catalog_uploads", "uploaded_at", parts=2)
+    out = os.path.join(work, "out")
+    catalog_stream.run_catalog_stream(spark, store, log, out, files_per_batch=1)
+    first = sorted(catalog_stream.imported(spark, out).collect())
+    # Simulate a failure after epoch 0 wrote its outputs but before the stream
+    # recorded the batch as done: forget the commit, so epoch 0 runs again.
+    commits = os.path.join(out, "checkpoint", "commits")
+    for name in os.listdir(commits):
+        os.remove(os.path.join(commits, name))
+    catalog_stream.run_catalog_stream(spark, store, log, out, files_per_batch=1)
+    assert sorted(catalog_stream.imported(spark, out).collect()) == first
+    links = catalog_stream.current_catalog(spark, store, out).product_categories
+    assert links.count() == store.product_categories.count() + sum(len(r.categories) for r in first)
