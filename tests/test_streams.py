@@ -176,3 +176,17 @@ def test_catalog_batch_replayed_after_failure_adds_nothing(spark, store):
     assert sorted(catalog_stream.imported(spark, out).collect()) == first
     links = catalog_stream.current_catalog(spark, store, out).product_categories
     assert links.count() == store.product_categories.count() + sum(len(r.categories) for r in first)
+
+
+def test_order_request_batch_replayed_after_failure_adds_nothing(spark, store):
+    work, log, rest = staged(data_root(SF), "store_requests", "seq", parts=2)
+    out = os.path.join(work, "out")
+    order_requests.run_order_request_stream(spark, store, log, out, files_per_batch=1)
+    first = sorted(order_requests.verdicts(spark, out).collect())
+    # Simulate a failure after the batch wrote its outputs but before the
+    # stream recorded it as done: forget the commit, so the batch runs again.
+    commits = os.path.join(out, "checkpoint", "commits")
+    for name in os.listdir(commits):
+        os.remove(os.path.join(commits, name))
+    order_requests.run_order_request_stream(spark, store, log, out, files_per_batch=1)
+    assert sorted(order_requests.verdicts(spark, out).collect()) == first
