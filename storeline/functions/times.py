@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 
 def utc_wall_clock(ts: Column) -> Column:
-    """A timestamp whose rendering in the session zone is ``ts``'s UTC wall clock."""
-    return F.to_utc_timestamp(ts, F.current_timezone())
+    """``ts``'s UTC wall clock as a timestamp without a zone, so no change of clocks shifts it."""
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 
 
 def utc_date(ts: Column) -> Column:
@@ -18,4 +19,5 @@ def utc_date(ts: Column) -> Column:
 
 def iso_seconds(ts: Column) -> Column:
     """UTC text yyyy-MM-ddTHH:mm:ssZ, fraction dropped."""
-    return F.date_format(utc_wall_clock(ts), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    text = F.substring(utc_wall_clock(ts).cast("string"), 1, 19)
+    return F.concat(F.translate(text, " ", "T"), F.lit("Z"))

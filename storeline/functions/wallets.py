@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storeline.functions.json_fields import as_string, is_falsy_scalar, is_missing
 
 # 40 hex digits, either case, after an optional leading 0x.
-WALLET_PATTERN = r"^(?:0x)?([0-9a-fA-F]{40})$"
+WALLET_PATTERN = r"^(?:0x)?([0-9a-fA-F]{40})\z"
 
 
 def is_wallet(text: Column) -> Column:

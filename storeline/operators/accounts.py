@@ -99,7 +99,7 @@ def role_verdicts(requests: DataFrame, store: Store) -> DataFrame:
 
 def check_roles(store: Store) -> DataFrame:
     """Every distinct store request, flagged when the sender lacks the role its action needs."""
-    requests = distinct_requests(store.store_requests).select("seq", "email", "action")
+    requests = distinct_requests(store.store_requests.select("seq", "email", "action"))
     return role_verdicts(requests, store)
 
 
@@ -199,45 +199,60 @@ def replay_account_requests(store: Store) -> DataFrame:
     The previous request is found per (email, seq block), so one busy email
     does not become one task.
     """
-    log = distinct_requests(store.auth_requests).select("seq", "ts", "email", "action", "body")
-    regs = parse_registrations(log.filter(F.col("action").isin(list(REGISTER_ACTIONS))))
-    regs = regs.select("seq", "action", F.col("email").alias("email"), "syntax_error",
-                       F.when(F.col("syntax_error").isNull(), F.col("email_key")).alias("email_key"),
-                       F.lit(True).alias("_is_reg"))
-    dels = (log.filter(F.col("action") == "delete")
-            .select("seq", "action", "email", F.lit(None).cast("string").alias("syntax_error"),
-                    email_key(F.col("email")).alias("email_key"), F.lit(False).alias("_is_reg")))
-    other = (log.filter(~F.col("action").isin(list(REGISTER_ACTIONS) + ["delete"]))
-             .select("seq", "action", "email", F.lit(NO_AUTH).alias("syntax_error"),
-                     F.lit(None).cast("string").alias("email_key"), F.lit(False).alias("_is_reg")))
-    ops = materialize(regs.unionByName(dels).unionByName(other))
-
-    stored = store.accounts.select("user_id", email_key(F.col("email")).alias("email_key"))
-    keyed = ops.filter(F.col("email_key").isNotNull()).join(
-        stored.withColumnRenamed("user_id", "_stored_id"), "email_key", "left")
-    keyed = materialize(with_previous(keyed, "email_key", "seq", "_is_reg", "_prev_is_reg"))
-    exists_before = F.coalesce(F.col("_prev_is_reg"), F.col("_stored_id").isNotNull())
-    keyed = keyed.withColumn("_exists", exists_before)
-    accepted = F.when(F.col("_is_reg"), ~F.col("_exists")).otherwise(F.col("_exists"))
-    keyed = keyed.withColumn("_accepted", accepted)
-
-    new_ids = with_consecutive_ids(
-        keyed.filter(F.col("_is_reg") & F.col("_accepted")).select("seq"), ["seq"], "_new_id",
-        next_id(store.accounts, "user_id"))
-    keyed = keyed.join(new_ids, "seq", "left")
-    keyed = with_previous(keyed, "email_key", "seq", "_new_id", "_prev_new_id", ignore_nulls=True)
-    keyed = keyed.withColumn("_holder", F.coalesce(F.col("_prev_new_id"), F.col("_stored_id")))
-    error = (F.when(F.col("_accepted"), F.lit(None).cast("string"))
-             .when(F.col("_is_reg"), F.lit(EMAIL_EXISTS))
-             .otherwise(F.lit(UNKNOWN_USER)))
-    user_id = (F.when(F.col("_accepted") & F.col("_is_reg"), F.col("_new_id"))
-               .when(F.col("_accepted"), F.col("_holder")))
-    judged = keyed.select("seq", "action", "email", error.alias("error"), user_id.alias("user_id"))
-
-    unkeyed = ops.filter(F.col("email_key").isNull()).select(
-        "seq", "action", "email",
-        F.when(F.col("_is_reg"), F.col("syntax_error"))
-        .when(F.col("action") == "delete", F.lit(NO_AUTH))
-        .otherwise(F.col("syntax_error")).alias("error"),
-        F.lit(None).cast("bigint").alias("user_id"))
-    return judged.unionByName(unkeyed).orderBy("seq")
+    judged = judge_operations(account_operations(distinct_requests(store.auth_requests)), store)
+    return judged.select("seq", "action", "email", "error", "user_id").orderBy("seq")
+
+
+OPERATION_SCHEMA = ("seq bigint, action string, email string, forename string, surname string, syntax_error string, "
+                    "email_key string, is_registration boolean")
+
+
+def account_operations(log: DataFrame) -> DataFrame:
+    """Account requests with their syntax verdict and the email they act on; passwords end here."""
+    none = F.lit(None).cast("string")
+    regs = parse_registrations(log.filter(F.col("action").isin(list(REGISTER_ACTIONS)))).select(
+        "seq", "action", "email", "forename", "surname", "syntax_error",
+        F.when(F.col("syntax_error").isNull(), F.col("email_key")).alias("email_key"), F.lit(True).alias("is_registration"))
+    is_delete = F.col("action") == "delete"
+    rest = log.filter(~F.col("action").isin(list(REGISTER_ACTIONS))).select(
+        "seq", "action", "email", none.alias("forename"), none.alias("surname"),
+        F.when(~is_delete | F.col("email").isNull(), F.lit(NO_AUTH)).alias("syntax_error"),
+        F.when(is_delete, email_key(F.col("email"))).alias("email_key"), F.lit(False).alias("is_registration"))
+    return regs.unionByName(rest)
+
+
+def judge_operations(operations: DataFrame, store: Store, first_id: int | None = None) -> DataFrame:
+    """Add ``error`` and ``user_id`` to account operations, applied in seq order to the stored accounts.
+
+    New accounts get consecutive ids after the largest stored one, or, with
+    ``first_id``, that number plus their seq: an id that stays the same
+    whichever other requests are judged with it.
+    """
+    ops = materialize(operations)
+    stored = store.accounts.select(F.col("user_id").alias("_stored_id"), email_key(F.col("email")).alias("email_key"))
+    keyed = ops.filter(F.col("email_key").isNotNull()).join(stored, "email_key", "left")
+    keyed = materialize(with_previous(keyed, "email_key", "seq", "is_registration", "_previous"))
+    exists = F.coalesce(F.col("_previous"), F.col("_stored_id").isNotNull())
+    keyed = keyed.withColumn("_accepted", F.col("is_registration") != exists)
+    new = F.col("is_registration") & F.col("_accepted")
+    if first_id is None:
+        new_ids = with_consecutive_ids(keyed.filter(new).select("seq"), ["seq"], "_new_id", next_id(store.accounts, "user_id"))
+        keyed = keyed.join(new_ids, "seq", "left")
+    else:
+        keyed = keyed.withColumn("_new_id", F.when(new, F.lit(first_id) + F.col("seq")))
+    keyed = with_previous(keyed, "email_key", "seq", "_new_id", "_holder", ignore_nulls=True)
+    error = F.when(~F.col("_accepted"), F.when(F.col("is_registration"), F.lit(EMAIL_EXISTS)).otherwise(F.lit(UNKNOWN_USER)))
+    user_id = F.when(F.col("_accepted"), F.when(F.col("is_registration"), F.col("_new_id"))
+                     .otherwise(F.coalesce("_holder", "_stored_id")))
+    judged = keyed.select(*ops.columns, error.alias("error"), user_id.alias("user_id"))
+    refused = ops.filter(F.col("email_key").isNull()).select(
+        "*", F.col("syntax_error").alias("error"), F.lit(None).cast("bigint").alias("user_id"))
+    return judged.unionByName(refused)
+
+
+def store_after(store: Store, judged: DataFrame) -> Store:
+    """The store with all accepted registrations added and all accepted deletions removed."""
+    done = judged.filter(F.col("error").isNull() & F.col("user_id").isNotNull())
+    role = F.when(F.col("action") == "register_customer", F.lit(1)).otherwise(F.lit(3)).cast("bigint")
+    added = registered_store(store, done.filter("is_registration").withColumn("role_id", role))
+    return deleted_store(added, done.filter("not is_registration"))

@@ -63,37 +63,39 @@ def stored_order_state(store: Store) -> DataFrame:
                     F.lit(None).cast("bigint").alias("created_seq")))
 
 
-def _replay(events: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+def replay(events: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Verdicts for ``events`` against ``state``; returns (verdicts, milestones).
 
     ``state`` holds order_id, status0, paid0, customer_wallet and created_seq
     (null for stored orders; an order created in the log exists only for
-    events after that seq).
+    events after that seq).  Events with their order's state are copied once;
+    the milestones come from it by small aggregations, one for each action,
+    and are joined back once.  Events without a valid id join under a key of
+    their own, so they spread over all partitions.
     """
-    events = materialize(events, key="order_id")
-    keyed = events.filter(F.col("id_state") == "ok")
-    st = state.select("order_id", "status0", "paid0", "customer_wallet", "created_seq")
-    joined = materialize(keyed.join(st, "order_id", "left"), key="order_id")
+    st = state.select(F.col("order_id").alias("_key"), "status0", "paid0", "customer_wallet", "created_seq")
+    keyed = events.withColumn("_key", F.coalesce("order_id", -F.col("seq") - 1))
+    joined = materialize(keyed.join(st, "_key", "left").drop("_key"))
     exists = F.col("status0").isNotNull() & (F.col("created_seq").isNull()
                                              | (F.col("seq") > F.col("created_seq")))
-    live = (joined.filter(exists)
-            .withColumn("_match", F.coalesce(F.col("wallet") == F.col("customer_wallet"), F.lit(False))))
+    joined = joined.withColumn("_match", F.coalesce(F.col("wallet") == F.col("customer_wallet"), F.lit(False)))
+    live = joined.filter(exists)
     created = F.col("status0") == "CREATED"
 
     paid = (live.filter((F.col("action") == "pay") & created & ~F.col("paid0") & F.col("_match"))
             .groupBy("order_id").agg(F.min("seq").alias("paid_seq")))
-    with_paid = live.join(paid, "order_id", "left")
-    picked = (with_paid.filter((F.col("action") == "pick_up") & created
-                               & (F.col("address_state") == "ok")
-                               & (F.col("paid0") | (F.col("seq") > F.col("paid_seq"))))
+    picked = (live.filter((F.col("action") == "pick_up") & created & (F.col("address_state") == "ok"))
+              .join(paid, "order_id", "left")
+              .filter(F.col("paid0") | (F.col("seq") > F.col("paid_seq")))
               .groupBy("order_id")
               .agg(F.min("seq").alias("picked_seq"), F.min_by("wallet", "seq").alias("courier_wallet")))
-    with_picked = with_paid.join(picked, "order_id", "left")
-    delivered = (with_picked.filter((F.col("action") == "deliver") & F.col("_match")
-                                    & ((F.col("status0") == "PENDING")
-                                       | (created & (F.col("seq") > F.col("picked_seq")))))
+    delivered = (live.filter((F.col("action") == "deliver") & F.col("_match"))
+                 .join(picked.select("order_id", "picked_seq"), "order_id", "left")
+                 .filter((F.col("status0") == "PENDING") | (created & (F.col("seq") > F.col("picked_seq"))))
                  .groupBy("order_id").agg(F.min("seq").alias("delivered_seq")))
-    judged = with_picked.join(delivered, "order_id", "left")
+    milestones = materialize(paid.join(picked, "order_id", "full").join(delivered, "order_id", "full"))
+    judged = joined.withColumn("_key", F.coalesce("order_id", -F.col("seq") - 1)).join(
+        milestones.withColumnRenamed("order_id", "_key"), "_key", "left")
 
     seq = F.col("seq")
     P, K, D = F.col("paid_seq"), F.col("picked_seq"), F.col("delivered_seq")
@@ -116,22 +118,15 @@ def _replay(events: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
               F.when(~is_pending, F.lit(INVALID_ID))
               .when(~F.col("_match"), F.lit(WRONG_WALLET)))
         .otherwise(F.lit(INVALID_ID)))
+    error = (F.when(F.col("id_state") == "missing", F.lit(MISSING_ID))
+             .when((F.col("id_state") != "ok") | ~exists, F.lit(INVALID_ID)).otherwise(error))
     passthrough = [c for c in events.columns if c not in ("order_id",)]
-    live_verdicts = judged.select("order_id", *passthrough, error.alias("error"))
-    dead = (joined.filter(~exists)
-            .select("order_id", *passthrough, F.lit(INVALID_ID).alias("error")))
-    unkeyed = (events.filter(F.col("id_state") != "ok")
-               .select(F.lit(None).cast("bigint").alias("order_id"), *passthrough,
-                       F.when(F.col("id_state") == "missing", F.lit(MISSING_ID))
-                       .otherwise(F.lit(INVALID_ID)).alias("error")))
-    verdicts = live_verdicts.unionByName(dead).unionByName(unkeyed)
-    milestones = (paid.join(picked, "order_id", "full").join(delivered, "order_id", "full"))
-    return verdicts, milestones
+    return judged.select("order_id", *passthrough, error.alias("error")), milestones
 
 
 def replay_events(store: Store) -> tuple[DataFrame, DataFrame]:
     """(verdicts, milestones) of the logged events against the stored state."""
-    return _replay(parse_order_events(store), stored_order_state(store))
+    return replay(parse_order_events(store), stored_order_state(store))
 
 
 def apply_order_events(store: Store) -> DataFrame:
@@ -241,7 +236,7 @@ def replay_store_log(store: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
         F.lit(None).cast("string").alias("courier_address"),
         F.lit(None).cast("bigint").alias("amount"), F.col("seq").alias("created_seq"))
     state = stored_order_state(store).unionByName(new_state)
-    verdicts, milestones = _replay(parse_order_events(store), state)
+    verdicts, milestones = replay(parse_order_events(store), state)
     event_rows = verdicts.select("seq", "action", "order_id", "error")
     final = advance_state(state, milestones)
     return order_rows.unionByName(event_rows).orderBy("seq"), placed, final

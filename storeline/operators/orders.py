@@ -29,9 +29,9 @@ def order_history(store: Store, email: str | None = None) -> DataFrame:
     lines = store.order_lines.select("order_id", "line_no", "product_id", "quantity")
     if email is not None:
         lines = lines.join(orders.select("order_id"), "order_id", "left_semi")
-    detailed = (lines
-                .join(store.products.select("product_id", "name", "price"), "product_id", "left")
-                .join(product_category_names(store), "product_id", "left"))
+    # Products get their categories first, so the many lines are joined once.
+    described = store.products.select("product_id", "name", "price").join(product_category_names(store), "product_id", "left")
+    detailed = lines.join(described, "product_id", "left")
     item = F.struct(
         F.col("line_no"),
         F.struct(F.col("name"), F.col("price"), F.col("quantity"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeline.functions.times import utc_date
@@ -67,7 +67,7 @@ def rejection_summary(store: Store) -> DataFrame:
                 .unionByName(apply_order_events(store).select(F.lit("event").alias("source"), "error"))
                 .unionByName(check_roles(store).select(F.lit("role").alias("source"), "error")))
     per_error = verdicts.groupBy("source", "error").agg(F.count(F.lit(1)).alias("requests"))
-    totals = verdicts.groupBy("source").agg(F.count(F.lit(1)).alias("_all"))
-    return (per_error.filter(F.col("error").isNotNull()).join(totals, "source")
+    every = F.sum("requests").over(Window.partitionBy("source"))  # a few rows, one for each error
+    return (per_error.withColumn("_all", every).filter(F.col("error").isNotNull())
             .select("source", "error", "requests",
                     (F.col("requests") / F.col("_all")).cast("double").alias("share")))

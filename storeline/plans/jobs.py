@@ -11,8 +11,8 @@ from pyspark.sql import SparkSession
 
 from storeline.operators import accounts, catalog, intake, lifecycle, orders, reports
 from storeline.operators.audit import validate_store
-from storeline.session import ensure_checkpoint_dir
-from storeline.sources.logs import land_requests
+from storeline.session import ensure_checkpoint_dir, materialize
+from storeline.sources.logs import distinct_requests, land_requests
 from storeline.sources.sinks import land_log, write_json_lines, write_store, write_table
 from storeline.sources.tables import Store, read_table
 
@@ -49,7 +49,9 @@ def apply_order_events_job(spark: SparkSession, root: str, out: str) -> None:
 def import_catalog_job(spark: SparkSession, root: str, out: str) -> None:
     """Per-line and per-file verdicts, and the store with every clean file imported."""
     store = Store.open(spark, root)
-    write_table(catalog.validate_catalog(store), out, "catalog_verdicts")
+    lines = catalog.validate_catalog(store)
+    write_table(lines, out, "catalog_verdicts")
+    write_table(lines.select("file", "file_error").distinct(), out, "catalog_file_verdicts")
     write_store(catalog.imported_store(store), out, ["products", "categories", "product_categories"])
 
 
@@ -78,6 +80,15 @@ def delete_accounts_job(spark: SparkSession, root: str, out: str) -> None:
     write_store(accounts.deleted_store(store, verdicts), out, ["accounts", "user_roles"])
 
 
+def replay_account_requests_job(spark: SparkSession, root: str, out: str) -> None:
+    """Verdicts for the whole account log, and the accounts and roles that it leaves."""
+    store = Store.open(spark, root)
+    operations = accounts.account_operations(distinct_requests(store.auth_requests))
+    judged = materialize(accounts.judge_operations(operations, store))
+    write_table(judged.select("seq", "action", "email", "error", "user_id"), out, "account_verdicts")
+    write_store(accounts.store_after(store, judged), out, ["accounts", "user_roles"])
+
+
 def replay_store_log_job(spark: SparkSession, root: str, out: str) -> None:
     """Verdicts for the whole store log, and final orders, lines and escrow."""
     store = Store.open(spark, root)
@@ -110,6 +121,7 @@ JOBS = {
     "place_orders": place_orders_job,
     "register_accounts": register_accounts_job,
     "delete_accounts": delete_accounts_job,
+    "replay_account_requests": replay_account_requests_job,
     "replay_store_log": replay_store_log_job,
     "validate_store": validate_store_job,
 }

@@ -22,6 +22,8 @@ DEFAULT_CONF = {
     # over the cores when a table is small.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Request bodies may repeat a key; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -11,10 +11,14 @@ from storeline.functions.json_fields import json_type, parse_body
 
 
 def distinct_requests(log: DataFrame, actions: Iterable[str] | None = None) -> DataFrame:
-    """One row per seq, optionally only for some actions (the filter reaches the scan)."""
+    """One row per seq, optionally only for some actions (the filter reaches the scan).
+
+    Copies of a seq are identical in all columns, so equal rows collapse by
+    hashing; select the needed columns first and no other is read.
+    """
     if actions is not None:
         log = log.filter(F.col("action").isin(list(actions)))
-    return log.dropDuplicates(["seq"])
+    return log.distinct()
 
 
 def body_is_object(body: F.Column) -> F.Column:
@@ -29,9 +33,6 @@ def land_requests(log: DataFrame) -> DataFrame:
     grouping combines map-side, so a seq delivered many times costs one row
     per task before the shuffle.
     """
-    landed = log.groupBy("seq").agg(
-        F.any_value("ts").alias("ts"), F.any_value("email").alias("email"),
-        F.any_value("action").alias("action"), F.any_value("body").alias("body"),
-        F.count(F.lit(1)).cast("int").alias("copies"))
+    landed = log.groupBy("seq", "ts", "email", "action", "body").agg(F.count(F.lit(1)).cast("int").alias("copies"))
     return landed.select("seq", "ts", "email", "action", "body", "copies",
                          body_is_object(F.col("body")).alias("body_ok"))

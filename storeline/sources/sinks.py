@@ -12,10 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.sql.utils import AnalysisException
-
-from storeline.session import materialize
-from storeline.sources.tables import SCHEMAS, Store, table_path
+from storeline.sources.tables import Store, read_if_exists, table_path
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
@@ -39,19 +36,16 @@ def land_log(spark: SparkSession, landed: DataFrame, dest: str) -> int:
 
     ``dest``/requests holds one row per seq; ``dest``/quarantine the rows
     whose body is not a JSON object.  Rerunning on a grown log adds only
-    the new seqs.  Returns the number of rows appended.
+    the new seqs.  The quarantine is filled from what has landed, so a rerun
+    completes a run that stopped between the two writes, and bodies are
+    copied nowhere else.  Returns the number of rows appended.
     """
-    target = f"{dest}/requests"
-    try:
-        existing = spark.read.parquet(target).select("seq")
-        fresh = landed.join(existing, "seq", "left_anti")
-    except AnalysisException:
-        fresh = landed
-    fresh = materialize(fresh)
-    fresh.write.mode("append").parquet(target)
-    fresh.filter(~F.col("body_ok")).write.mode("append").parquet(f"{dest}/quarantine")
-    return fresh.count()
-
-
-def log_schema(name: str) -> str:
-    return SCHEMAS[name]
+    target, quarantine = f"{dest}/requests", f"{dest}/quarantine"
+    schema = landed.schema
+    before = read_if_exists(spark, target, schema)
+    count = before.count()
+    landed.join(before.select("seq"), "seq", "left_anti").select(landed.columns).write.mode("append").parquet(target)
+    after = spark.read.schema(schema).parquet(target)
+    held = read_if_exists(spark, quarantine, schema).select("seq")
+    after.filter(~F.col("body_ok")).join(held, "seq", "left_anti").write.mode("append").parquet(quarantine)
+    return after.count() - count

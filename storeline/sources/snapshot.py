@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storeline.sources.tables import STORED_SCHEMAS, read_table, table_path
 
@@ -29,18 +30,20 @@ SNAPSHOT_TABLES = ["products", "categories", "product_categories", "shop_orders"
 
 
 def jdbc_reader(url: str, properties: dict[str, str], partitions: int = 64,
-                names: dict[str, str] | None = None) -> Callable[[SparkSession, str], DataFrame]:
+                names: dict[str, str] | None = None,
+                columns: dict[str, dict[str, str]] | None = None) -> Callable[[SparkSession, str], DataFrame]:
     """A reader of live tables over JDBC, split on each table's key range.
 
     ``names`` maps our table names to the database's (for example
-    ``shop_orders`` -> ``orders``); columns are then cast to the declared
-    schema.
+    ``shop_orders`` -> ``orders``), and ``columns`` maps each table's column
+    names likewise (``product_id`` -> ``id``); columns are then cast to the
+    declared schema.
     """
-    names = names or {}
+    names, columns = names or {}, columns or {}
 
     def read(spark: SparkSession, table: str) -> DataFrame:
         source = names.get(table, table)
-        key = SPLIT_COLUMNS[table]
+        key = columns.get(table, {}).get(SPLIT_COLUMNS[table], SPLIT_COLUMNS[table])
         bounds = (spark.read.jdbc(url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {source}) b",
                                   properties=properties).first())
         if bounds is None or bounds["lo"] is None:
@@ -49,12 +52,17 @@ def jdbc_reader(url: str, properties: dict[str, str], partitions: int = 64,
             df = spark.read.jdbc(url, source, column=key, lowerBound=int(bounds["lo"]),
                                  upperBound=int(bounds["hi"]) + 1, numPartitions=partitions,
                                  properties=properties)
-        wanted = [f.strip().split(" ", 1) for f in STORED_SCHEMAS[table].split(",")]
-        return df.select(*[F.col(name).cast(kind).alias(name) for name, kind in wanted])
+        return to_declared(df, table, columns.get(table, {}))
 
     return read
 
 
+def to_declared(df: DataFrame, table: str, columns: dict[str, str]) -> DataFrame:
+    """``df`` with the names and types declared for ``table``; ``columns`` maps our names to its own."""
+    declared = StructType.fromDDL(STORED_SCHEMAS[table])
+    return df.select(*[F.col(columns.get(f.name, f.name)).cast(f.dataType).alias(f.name) for f in declared])
+
+
 def parquet_reader(root: str) -> Callable[[SparkSession, str], DataFrame]:
     """A reader of tables already exported as Parquet under ``root``."""
     return lambda spark, table: read_table(spark, root, table)

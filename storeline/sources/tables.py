@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Stored state, as the shop's database holds it.
@@ -95,3 +96,13 @@ class Store:
 def roles_frame(spark: SparkSession) -> DataFrame:
     """The seeded roles as literal rows (for a fresh store)."""
     return spark.createDataFrame(ROLE_ROWS, STORED_SCHEMAS["roles"])
+
+
+def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path``, or an empty frame with ``schema`` before its first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -1,10 +1,9 @@
 """Structured Streaming versions of the log-driven jobs.
 
-Logs are read with ``readStream`` from a folder of Parquet files.  Per-key
-state that must follow arrival order (an order's lifecycle, an email's
-account) lives in ``transformWithStateInPandas``, one MapState entry per
-order or email inside a fixed number of key buckets; everything else is applied per
-micro-batch in ``foreachBatch`` with the batch jobs.  Sinks append only rows
-whose key is not yet stored, so a request delivered again in a later batch,
-or a batch replayed after a restart, adds nothing.
+Logs are read with ``readStream`` from a folder of Parquet files, and every
+micro-batch is judged in ``foreachBatch`` by the batch jobs.  Where a verdict
+depends on earlier requests (an order's lifecycle, an email's account), the
+landed requests of the batch's orders or emails are replayed with it, so late
+rows count in their place.  Outputs are keyed by micro-batch or by seq, so
+rows delivered again, or a batch repeated after a restart, add nothing.
 """

@@ -1,143 +1,59 @@
-"""Account registrations and deletions applied as they arrive, with per-email state.
-
-The state of an email is whether an account exists and its id.  Requests
-that pass the syntax rules are grouped by a fixed bucket of the lower-cased
-email into ``transformWithStateInPandas``, with one MapState entry per
-email, and applied in seq order; the first request of an email is seeded
-from the stored accounts (a stream-static join).  New ids are the largest
-stored id plus the request's seq: unique and above every stored id without
-any coordination between keys.
+"""Account registrations and deletions applied as they arrive, by the batch replay.
+
+Operations land once per seq without their passwords.  A micro-batch's emails
+are replayed from all their landed operations, so one that arrives late takes
+its place in seq order, and the newest verdict of each seq counts.  New ids are
+the largest stored id plus the request's seq: unique, above every stored id, and
+the same whenever the request is judged again.  Outputs of micro-batch N lie
+under ``epoch=N`` and replace those of an attempt that failed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from storeline.operators import accounts as acc
+from storeline.sources.sinks import write_table
 from storeline.sources.tables import Store
-from storeline.streaming.io import append_new, log_stream, read_if_exists, run_to_end
-from storeline.streaming.order_events import BUCKETS, ROCKSDB
-
-STATE_SCHEMA = "exists boolean, user_id long, last_seq long"
-OUTPUT_SCHEMA = ("seq long, action string, email string, error string, user_id long, "
-                 "forename string, surname string, role_id long")
-OUTPUT_COLUMNS = ["seq", "action", "email", "error", "user_id", "forename", "surname", "role_id"]
-VERDICT_SCHEMA = "seq bigint, action string, email string, error string, user_id bigint"
-CHANGE_SCHEMA = ("seq bigint, action string, email string, user_id bigint, forename string, "
-                 "surname string, role_id bigint")
-
-
-def _apply_email(ops: pd.DataFrame, exists: bool, user_id, last_seq: int, base_id: int, out: dict):
-    """Apply one email's requests (sorted by seq); return the new (exists, user_id, last_seq)."""
-    for op in ops.itertuples(index=False):
-        if op.seq <= last_seq:
-            continue
-        last_seq = int(op.seq)
-        if op.is_reg:
-            if exists:
-                row = (op.seq, op.action, op.email, acc.EMAIL_EXISTS, None, None, None, None)
-            else:
-                exists, user_id = True, base_id + int(op.seq)
-                row = (op.seq, op.action, op.email, None, user_id, op.forename, op.surname,
-                       acc.REGISTER_ACTIONS[op.action])
-        elif exists:
-            row = (op.seq, op.action, op.email, None, user_id, None, None, None)
-            exists, user_id = False, None
-        else:
-            row = (op.seq, op.action, op.email, acc.UNKNOWN_USER, None, None, None, None)
-        for c, v in zip(OUTPUT_COLUMNS, row):
-            out[c].append(v)
-    return exists, user_id, last_seq
-
-
-class EmailAccounts(StatefulProcessor):
-    """Per-bucket processor: one MapState entry per lower-cased email."""
-
-    def __init__(self, base_id: int):
-        self.base_id = base_id
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.emails = handle.getMapState("emails", "email_key string", STATE_SCHEMA)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        parts = list(rows)
-        ops = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        ops = ops.sort_values(["email_key", "seq"], kind="stable")
-        out = {c: [] for c in OUTPUT_COLUMNS}
-        for email_key, group in ops.groupby("email_key", sort=False):
-            if self.emails.containsKey((email_key,)):
-                exists, user_id, last_seq = self.emails.getValue((email_key,))
-            else:
-                stored = group.iloc[0]["stored_id"]
-                exists = not pd.isna(stored)
-                user_id = None if pd.isna(stored) else int(stored)
-                last_seq = -(1 << 63)
-            state = _apply_email(group, exists, user_id, last_seq, self.base_id, out)
-            self.emails.updateValue((email_key,), state)
-        if out["seq"]:
-            yield pd.DataFrame(out, columns=OUTPUT_COLUMNS)
-
-    def close(self) -> None:
-        pass
+from storeline.streaming.io import earlier_epochs, log_stream, newest, not_landed, run_to_end
+
+VERDICT_SCHEMA = f"{acc.OPERATION_SCHEMA}, error string, user_id bigint"
 
 
 def run_account_stream(spark: SparkSession, store: Store, folder: str, out: str,
                        pattern: str | None = None, files_per_batch: int | None = None) -> None:
-    log = log_stream(spark, folder, "auth_requests", pattern, files_per_batch)
-    base_id = store.accounts.agg(F.coalesce(F.max("user_id"), F.lit(0))).first()[0]
-    regs = acc.parse_registrations(log.filter(F.col("action").isin(list(acc.REGISTER_ACTIONS))))
-    keyed_regs = regs.filter(F.col("syntax_error").isNull()).select(
-        "seq", "action", "email", "email_key", "forename", "surname", F.lit(True).alias("is_reg"))
-    dels = log.filter((F.col("action") == "delete") & F.col("email").isNotNull()).select(
-        "seq", "action", "email", acc.email_key(F.col("email")).alias("email_key"),
-        F.lit(None).cast("string").alias("forename"), F.lit(None).cast("string").alias("surname"),
-        F.lit(False).alias("is_reg"))
-    stored = store.accounts.select(acc.email_key(F.col("email")).alias("email_key"),
-                                   F.col("user_id").alias("stored_id"))
-    keyed = keyed_regs.unionByName(dels).join(stored, "email_key", "left")
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    keyed = keyed.withColumn("_bucket", F.pmod(F.xxhash64("email_key"), F.lit(BUCKETS)))
-    stateful = keyed.groupBy("_bucket").transformWithStateInPandas(
-        statefulProcessor=EmailAccounts(int(base_id)), outputStructType=OUTPUT_SCHEMA,
-        outputMode="Append", timeMode="None")
-    bad_regs = regs.filter(F.col("syntax_error").isNotNull()).select(
-        "seq", "action", "email", F.col("syntax_error").alias("error"))
-    bad_dels = log.filter((F.col("action") == "delete") & F.col("email").isNull()).select(
-        "seq", "action", "email", F.lit(acc.NO_AUTH).alias("error"))
-    direct = bad_regs.unionByName(bad_dels).select(
-        "seq", "action", "email", "error", F.lit(None).cast("bigint").alias("user_id"),
-        F.lit(None).cast("string").alias("forename"), F.lit(None).cast("string").alias("surname"),
-        F.lit(None).cast("bigint").alias("role_id"))
-    stream = stateful.unionByName(direct)
+    stream = acc.account_operations(log_stream(spark, folder, "auth_requests", pattern, files_per_batch))
+    first_id = int(store.accounts.agg(F.coalesce(F.max("user_id"), F.lit(0))).first()[0])
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        batch = batch.dropDuplicates(["seq"]).persist()
-        append_new(batch.select("seq", "action", "email", "error", "user_id"), f"{out}/verdicts", ["seq"])
-        changes = batch.filter(F.col("error").isNull() & F.col("user_id").isNotNull()).select(
-            "seq", "action", "email", "user_id", "forename", "surname", "role_id")
-        append_new(changes, f"{out}/changes", ["seq"])
-        batch.unpersist()
+        landed = earlier_epochs(spark, f"{out}/operations", acc.OPERATION_SCHEMA, epoch)
+        path = f"{out}/operations/epoch={epoch}"
+        not_landed(batch.distinct(), landed).write.mode("overwrite").parquet(path)
+        fresh = spark.read.schema(acc.OPERATION_SCHEMA).parquet(path)
+        touched = fresh.filter(F.col("email_key").isNotNull()).select("email_key").distinct()
+        operations = fresh.unionByName(landed.drop("epoch").join(touched, "email_key", "left_semi"))
+        acc.judge_operations(operations, store, first_id).write.mode("overwrite").parquet(f"{out}/verdicts/epoch={epoch}")
 
     run_to_end(stream.writeStream.foreachBatch(sink), f"{out}/checkpoint")
 
 
+def judged_operations(spark: SparkSession, out: str) -> DataFrame:
+    """Every landed operation with its newest verdict."""
+    return newest(earlier_epochs(spark, f"{out}/verdicts", VERDICT_SCHEMA), ["seq"])
+
+
 def verdicts(spark: SparkSession, out: str) -> DataFrame:
-    return read_if_exists(spark, f"{out}/verdicts", VERDICT_SCHEMA)
+    return judged_operations(spark, out).select("seq", "action", "email", "error", "user_id")
 
 
 def current_accounts(spark: SparkSession, store: Store, out: str) -> tuple[DataFrame, DataFrame]:
     """(accounts, user_roles) after the consumed requests."""
-    changes = read_if_exists(spark, f"{out}/changes", CHANGE_SCHEMA)
-    removed = changes.filter(F.col("action") == "delete").select("user_id")
-    added = changes.filter(F.col("action") != "delete")
-    accounts = (store.accounts.unionByName(added.select("user_id", "email", "forename", "surname"))
-                .join(removed, "user_id", "left_anti"))
-    user_roles = (store.user_roles.unionByName(added.select("user_id", "role_id"))
-                  .join(removed, "user_id", "left_anti"))
-    return accounts, user_roles
+    after = acc.store_after(store, judged_operations(spark, out))
+    return after.accounts, after.user_roles
+
+
+def write_account_tables(spark: SparkSession, store: Store, out: str, dest: str) -> None:
+    """Write accounts and user_roles after the consumed requests to the new folder ``dest``."""
+    for name, table in zip(("accounts", "user_roles"), current_accounts(spark, store, out), strict=True):
+        write_table(table, dest, name)

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from storeline.sources.tables import SCHEMAS
+from storeline.sources.tables import SCHEMAS, read_if_exists
 
 
 def log_stream(spark: SparkSession, folder: str, table: str, pattern: str | None = None,
@@ -21,14 +20,6 @@ def log_stream(spark: SparkSession, folder: str, table: str, pattern: str | None
     return reader.parquet(folder)
 
 
-def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The table at ``path``, or an empty frame with ``schema`` before its first write."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def append_new(batch: DataFrame, path: str, keys: list[str]) -> None:
     """Append the rows of ``batch`` whose ``keys`` are not stored at ``path`` yet.
 
@@ -51,6 +42,27 @@ def append_new(batch: DataFrame, path: str, keys: list[str]) -> None:
     batch.unpersist()
 
 
+def earlier_epochs(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows with their ``epoch`` that micro-batches wrote under ``path``, of batches below ``before`` if given."""
+    rows = read_if_exists(spark, path, f"{schema}, epoch bigint")
+    return rows if before is None else rows.filter(F.col("epoch") < before)
+
+
+def newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of the latest epoch for each key, without its epoch."""
+    rest = [c for c in rows.columns if c not in (*keys, "epoch")]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), "epoch").alias("_row"))
+    return latest.select(*keys, "_row.*").select([c for c in rows.columns if c != "epoch"])
+
+
+def not_landed(batch: DataFrame, landed: DataFrame) -> DataFrame:
+    """Rows of ``batch`` whose seq has not landed; only the batch's range of seqs is read from ``landed``."""
+    lowest, highest = batch.agg(F.min("seq"), F.max("seq")).first()
+    if lowest is None:
+        return batch
+    return batch.join(landed.filter(F.col("seq").between(lowest, highest)).select("seq"), "seq", "left_anti")
+
+
 def run_to_end(query_builder, checkpoint: str):
     """Start a stream with ``checkpoint``, process everything available, and stop it."""
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -1,158 +1,30 @@
-"""Order lifecycle over the request stream, with per-order state.
-
-Each pay, pick_up and deliver request is joined to the stored order and
-escrow row (a stream-static join that seeds the state of an order the first
-time it is seen).  Requests are grouped by a fixed bucket of order_id into
-``transformWithStateInPandas``; each bucket keeps one MapState entry per
-order, so a micro-batch calls Python once per touched bucket (not once per
-order) and reads and writes only the touched orders' state.  Each order's
-events of the batch are replayed in seq order against its state; the state
-also records the last seq applied, so a request delivered again later is
-skipped.  Completed orders stay in state: dropping one would re-seed it from
-the stale snapshot.  Requests without a usable order id need no state and are
-judged directly.
+"""Order lifecycle over the request stream: each micro-batch is judged by the batch replay.
+
+Parsed events land once per seq, under the micro-batch that brought them.  A
+batch's orders are then replayed from all their landed events, so an event that
+arrives late takes its place in seq order and the verdicts and states that it
+changes are written anew; the newest ones count.  Every output of
+micro-batch N is written under ``epoch=N`` with overwrite and only earlier
+epochs are read, so a batch that is repeated after a failure replaces its
+half-written output.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from storeline.operators import lifecycle as lc
+from storeline.sources.sinks import write_table
 from storeline.sources.tables import Store
-from storeline.streaming.io import append_new, log_stream, read_if_exists, run_to_end
+from storeline.streaming.io import earlier_epochs, log_stream, newest, not_landed, run_to_end
 
-STATE_SCHEMA = ("known boolean, status string, paid boolean, customer string, "
-                "price_floor long, amount long, courier string, last_seq long")
-OUTPUT_SCHEMA = ("seq long, order_id long, action string, error string, changed boolean, "
-                 "status string, paid boolean, amount long, courier_address string")
+EVENT_SCHEMA = ("seq bigint, ts timestamp, email string, action string, id_state string, order_id bigint, "
+                "address_state string, wallet string")
 VERDICT_SCHEMA = "seq bigint, order_id bigint, action string, error string"
-CHANGE_SCHEMA = "seq bigint, order_id bigint, status string, paid boolean, amount bigint, courier_address string"
-
-
-def _judge(s: dict, row) -> str | None:
-    """Apply one event to order state ``s`` (a dict); return the error, None when accepted."""
-    if not s["known"]:
-        return lc.INVALID_ID
-    wallet = row.wallet if isinstance(row.wallet, str) else None
-    match = wallet is not None and wallet == s["customer"]
-    if row.action == "pay":
-        if s["status"] != "CREATED":
-            return lc.INVALID_ID
-        if not match:
-            return lc.WRONG_WALLET
-        if s["paid"]:
-            return lc.ALREADY_PAID
-        s["paid"], s["amount"] = True, s["price_floor"]
-        return None
-    if row.action == "pick_up":
-        if s["status"] != "CREATED":
-            return lc.INVALID_ID
-        if row.address_state == "missing":
-            return lc.MISSING_ADDRESS
-        if row.address_state == "invalid":
-            return lc.INVALID_ADDRESS
-        if not s["paid"]:
-            return lc.NOT_PAID
-        s["status"], s["courier"] = "PENDING", wallet
-        return None
-    if row.action == "deliver":
-        if s["status"] != "PENDING":
-            return lc.INVALID_ID
-        if not match:
-            return lc.WRONG_WALLET
-        s["status"] = "COMPLETE"
-        return None
-    return lc.INVALID_ID
-
-
-def _none(v):
-    return None if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NA else v
-
-
-def _int(v):
-    v = _none(v)
-    return None if v is None else int(v)
-
-
-OUTPUT_COLUMNS = ["seq", "order_id", "action", "error", "changed", "status", "paid", "amount", "courier_address"]
-
-
-STATE_FIELDS = ["known", "status", "paid", "customer", "price_floor", "amount", "courier", "last_seq"]
-BUCKETS = 1024
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _seed(first) -> dict:
-    return dict(known=_none(first["status0"]) is not None, status=_none(first["status0"]),
-                paid=bool(_none(first["paid0"]) or False), customer=_none(first["customer_wallet"]),
-                price_floor=_int(first["price_floor"]), amount=_int(first["amount0"]),
-                courier=_none(first["courier0"]), last_seq=-(1 << 63))
-
-
-class OrderLifecycle(StatefulProcessor):
-    """Per-bucket processor: one MapState entry per order holds that order's lifecycle state."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.orders = handle.getMapState("orders", "order_id long", STATE_SCHEMA)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        parts = list(rows)
-        events = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        events = events.sort_values(["order_id", "seq"], kind="stable")
-        out = {c: [] for c in OUTPUT_COLUMNS}
-        for order_id, group in events.groupby("order_id", sort=False):
-            oid = int(order_id)
-            if self.orders.containsKey((oid,)):
-                stored = self.orders.getValue((oid,))
-                s = dict(zip(STATE_FIELDS, stored))
-                s["amount"], s["price_floor"], s["courier"] = _int(s["amount"]), _int(s["price_floor"]), _none(s["courier"])
-            else:
-                s = _seed(group.iloc[0])
-            for row in group[["seq", "action", "address_state", "wallet"]].itertuples(index=False):
-                if row.seq <= s["last_seq"]:
-                    continue
-                error = _judge(s, row)
-                s["last_seq"] = int(row.seq)
-                for c, v in zip(OUTPUT_COLUMNS, (int(row.seq), oid, row.action, error, error is None and s["known"],
-                                                 s["status"], s["paid"], s["amount"], s["courier"])):
-                    out[c].append(v)
-            self.orders.updateValue((oid,), tuple(s[f] for f in STATE_FIELDS))
-        if out["seq"]:
-            yield pd.DataFrame(out, columns=OUTPUT_COLUMNS)
-
-    def close(self) -> None:
-        pass
-
-
-def verdict_stream(events: DataFrame, store: Store, buckets: int = BUCKETS) -> DataFrame:
-    """Verdicts (plus the order's state after each event) for a stream of parsed events.
-
-    ``buckets`` must stay the same for the life of a checkpoint.
-    """
-    spark = events.sparkSession
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    seed = lc.stored_order_state(store).select(
-        "order_id", "status0", "paid0", "customer_wallet",
-        F.floor("price").cast("bigint").alias("price_floor"),
-        F.col("amount").alias("amount0"), F.col("courier_address").alias("courier0"))
-    keyed = (events.filter(F.col("id_state") == "ok").join(seed, "order_id", "left")
-             .withColumn("_bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets))))
-    stateful = keyed.groupBy("_bucket").transformWithStateInPandas(
-        statefulProcessor=OrderLifecycle(), outputStructType=OUTPUT_SCHEMA, outputMode="Append", timeMode="None")
-    direct = events.filter(F.col("id_state") != "ok").select(
-        "seq", F.lit(None).cast("bigint").alias("order_id"), "action",
-        F.when(F.col("id_state") == "missing", F.lit(lc.MISSING_ID)).otherwise(F.lit(lc.INVALID_ID)).alias("error"),
-        F.lit(False).alias("changed"), F.lit(None).cast("string").alias("status"),
-        F.lit(None).cast("boolean").alias("paid"), F.lit(None).cast("bigint").alias("amount"),
-        F.lit(None).cast("string").alias("courier_address"))
-    return stateful.unionByName(direct)
+STATE_SCHEMA = "order_id bigint, status string, paid boolean, amount bigint, customer_address string, courier_address string"
 
 
 def parsed_event_stream(spark: SparkSession, folder: str, pattern: str | None,
@@ -163,43 +35,50 @@ def parsed_event_stream(spark: SparkSession, folder: str, pattern: str | None,
 
 def run_order_event_stream(spark: SparkSession, store: Store, folder: str, out: str,
                            pattern: str | None = None, files_per_batch: int | None = None,
-                           on_batch=None) -> None:
-    """Consume the log folder; append verdicts to ``out``/verdicts and state changes to ``out``/changes.
+                           on_batch: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Consume the log folder; write events, verdicts and order states under ``out``.
 
-    ``out``/checkpoint holds the stream's offsets and per-order state, so a
-    second call after a stop resumes where the first ended.
+    ``out``/checkpoint holds the stream's offsets, so a second call after a
+    stop resumes where the first ended.  ``on_batch`` gets the states that a
+    batch wrote, and its number.
     """
-    stream = verdict_stream(parsed_event_stream(spark, folder, pattern, files_per_batch), store)
-
     def sink(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        append_new(batch.select("seq", "order_id", "action", "error"), f"{out}/verdicts", ["seq"])
-        changes = batch.filter(F.col("changed")).select(
-            "seq", "order_id", "status", "paid", "amount", "courier_address")
-        append_new(changes, f"{out}/changes", ["seq"])
+        landed = earlier_epochs(spark, f"{out}/events", EVENT_SCHEMA, epoch)
+        path = f"{out}/events/epoch={epoch}"
+        not_landed(batch.distinct(), landed).write.mode("overwrite").parquet(path)
+        fresh = spark.read.schema(EVENT_SCHEMA).parquet(path)
+        touched = fresh.filter(F.col("order_id").isNotNull()).select("order_id").distinct()
+        events = fresh.unionByName(landed.drop("epoch").join(touched, "order_id", "left_semi"))
+        before = lc.stored_order_state(store).join(touched, "order_id", "left_semi")
+        verdicts, milestones = lc.replay(events, before)
+        verdicts.select("seq", "order_id", "action", "error").write.mode("overwrite").parquet(f"{out}/verdicts/epoch={epoch}")
+        states = lc.advance_state(before, milestones).select("order_id", "status", "paid", "amount", "customer_address",
+                                                             "courier_address")
+        states.write.mode("overwrite").parquet(f"{out}/states/epoch={epoch}")
         if on_batch is not None:
-            on_batch(batch, epoch)
-        batch.unpersist()
+            on_batch(spark.read.schema(STATE_SCHEMA).parquet(f"{out}/states/epoch={epoch}"), epoch)
 
+    stream = parsed_event_stream(spark, folder, pattern, files_per_batch)
     run_to_end(stream.writeStream.foreachBatch(sink), f"{out}/checkpoint")
 
 
 def verdicts(spark: SparkSession, out: str) -> DataFrame:
-    return read_if_exists(spark, f"{out}/verdicts", VERDICT_SCHEMA)
-
-
-def current_order_state(store: Store, spark: SparkSession, out: str) -> DataFrame:
-    """Stored orders with the latest streamed change per order applied (upsert by order_id)."""
-    changes = read_if_exists(spark, f"{out}/changes", CHANGE_SCHEMA)
-    latest = changes.groupBy("order_id").agg(
-        F.max_by(F.struct("status", "paid", "amount", "courier_address"), "seq").alias("_c"))
-    base = lc.stored_order_state(store)
-    joined = base.join(latest, "order_id", "left")
-    return joined.select(
-        "order_id",
-        F.coalesce(F.col("_c.status"), F.col("status0")).alias("status"),
-        F.coalesce(F.col("_c.paid"), F.col("paid0")).alias("paid"),
-        F.when(F.col("_c").isNotNull(), F.col("_c.amount")).otherwise(F.col("amount")).alias("amount"),
-        "customer_address",
-        F.when(F.col("_c").isNotNull(), F.col("_c.courier_address")).otherwise(F.col("courier_address"))
-        .alias("courier_address"))
+    """The newest verdict of each seq."""
+    return newest(earlier_epochs(spark, f"{out}/verdicts", VERDICT_SCHEMA), ["seq"])
+
+
+def current_order_state(store: Store, spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """Stored orders with their newest streamed state; only of batches below ``before`` if given."""
+    states = newest(earlier_epochs(spark, f"{out}/states", STATE_SCHEMA, before), ["order_id"])
+    stored = lc.stored_order_state(store).select(
+        "order_id", F.col("status0").alias("status"), F.col("paid0").alias("paid"), "amount", "customer_address",
+        "courier_address")
+    return stored.join(states, "order_id", "left_anti").unionByName(states)
+
+
+def write_order_tables(store: Store, spark: SparkSession, out: str, dest: str) -> None:
+    """Write shop_orders and escrow with the streamed states to the new folder ``dest``."""
+    state = current_order_state(store, spark, out)
+    orders = store.shop_orders.drop("status").join(state.select("order_id", "status"), "order_id")
+    write_table(orders.select(store.shop_orders.columns), dest, "shop_orders")
+    write_table(store.escrow.select("order_id").join(state, "order_id").select(store.escrow.columns), dest, "escrow")

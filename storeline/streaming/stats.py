@@ -1,7 +1,8 @@
 """Sales reports kept current while order events stream in.
 
 Only an accepted delivery changes a report: its order's lines move from
-waiting to sold, and add to the completed units of their categories.  Each
+waiting to sold, and add to the completed units of their categories (and back,
+if an event that arrives late undoes the delivery).  Each
 micro-batch therefore appends per-product deltas (keyed by batch and
 product, so a replayed batch adds nothing) and writes the updated reports;
 the report at any point is the stored starting report plus all deltas.
@@ -56,12 +57,15 @@ def run_report_stream(spark: SparkSession, store: Store, folder: str, out: str,
                       pattern: str | None = None, files_per_batch: int | None = None) -> None:
     """Consume order events, appending deltas and writing both reports after every batch."""
 
-    def on_batch(batch: DataFrame, epoch: int) -> None:
-        delivered = (batch.filter(F.col("changed") & (F.col("action") == "deliver"))
-                     .select("order_id").distinct())
+    def on_batch(states: DataFrame, epoch: int) -> None:
+        known = order_events.current_order_state(store, spark, out, before=epoch).select(
+            "order_id", (F.col("status") == "COMPLETE").alias("_was"))
+        change = (F.col("status") == "COMPLETE").cast("int") - F.col("_was").cast("int")
+        turned = (states.join(known, "order_id").select("order_id", change.alias("_change"))
+                  .filter(F.col("_change") != 0))
         lines = store.order_lines.select("order_id", "product_id", "quantity")
-        deltas = (lines.join(delivered, "order_id", "left_semi")
-                  .groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("units"))
+        deltas = (lines.join(turned, "order_id")
+                  .groupBy("product_id").agg(F.sum(F.col("quantity") * F.col("_change")).cast("bigint").alias("units"))
                   .select(F.lit(epoch).cast("bigint").alias("epoch"), "product_id", "units"))
         append_new(deltas, f"{out}/deltas", ["epoch", "product_id"])
         product_report(spark, store, out).write.mode("overwrite").json(f"{out}/product_report/epoch={epoch}")

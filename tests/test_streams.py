@@ -97,6 +97,25 @@ def test_repeated_log_rows_in_later_batch_add_nothing(spark, store):
     assert multiset_diff(got, lifecycle.apply_order_events(store).collect()) == ""
 
 
+def test_late_rows_get_their_verdict_in_place(spark, store):
+    """The log's second half arrives first, with a restart between: results equal the batch jobs."""
+    for table, run, read, batch in (
+            ("store_requests", lambda *a: order_events.run_order_event_stream(*a), order_events.verdicts,
+             lifecycle.apply_order_events),
+            ("auth_requests", lambda *a: accounts_stream.run_account_stream(*a), accounts_stream.verdicts,
+             accounts.replay_account_requests)):
+        work, log, rest = staged(data_root(SF), table, "seq", parts=2)
+        out, late = os.path.join(work, "out"), os.path.join(work, "late")
+        os.makedirs(late)
+        release(late, rest)
+        run(spark, store, late, out)
+        arrive(os.path.join(log, "part-000.parquet"), late)
+        run(spark, store, late, out)
+        columns = ["seq", "action", "error"]
+        got = read(spark, out).select(columns).collect()
+        assert multiset_diff(got, batch(store).select(columns).collect()) == ""
+
+
 def test_report_streams_match_batch(spark, store):
     work, log, rest = staged(data_root(SF), "store_requests", "seq")
     out = os.path.join(work, "out")
