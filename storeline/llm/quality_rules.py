@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from storeline.llm.common import free_name, saved, small_side, table
 from storeline.llm.text_statistics import counts
@@ -26,10 +27,12 @@ from storeline.llm.text_statistics import counts
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
 
-@F.pandas_udf(", ".join(f"{name} long" for name in STATISTICS))
-def text_counts(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    for batch in texts:
-        yield pd.DataFrame([counts(text) for text in batch], columns=STATISTICS)
+def text_counts(text: str) -> Column:
+    """The counts of a text column, as a struct."""
+    def run(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in texts:
+            yield pd.DataFrame([counts(t) for t in batch], columns=STATISTICS)
+    return F.pandas_udf(run, StructType([StructField(name, LongType()) for name in STATISTICS]))(text)
 
 
 def base_failed(s: Column) -> Column:
