@@ -87,19 +87,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
-def materialize(df, key: str | None = None, partitions: int | None = None):
+def materialize(df, partitions: int | None = None):
     """Write ``df`` once to the shared checkpoint folder and continue from that copy.
 
     Used where a plan reads the same derived rows in several branches (so
     they are computed once, not once per branch) and to cut long lineages so
     a lost executor re-reads the copy instead of recomputing from the logs.
-    With ``key`` the rows are hash-partitioned on it first, and the copy
-    keeps that partitioning, so later joins and groupings on ``key`` need no
-    further shuffle.  Without a key they are spread round-robin: a copy keeps
-    the partition count it was written with, and steps that read it without
-    a shuffle (broadcast joins, filters) run one task per partition.
+    Rows are spread round-robin: a copy keeps the partition count it was
+    written with, and steps that read it without a shuffle (broadcast joins,
+    filters) run one task per partition.
     """
     ensure_checkpoint_dir(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    df = df.repartition(n, key) if key is not None else df.repartition(n)
-    return df.checkpoint(eager=True)
+    return df.repartition(n).checkpoint(eager=True)
