@@ -36,7 +36,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.llm.common import saved, small_side, table
+from storeline.llm.common import BROADCAST_ROWS, saved, small_side, table
 from storeline.llm.components import components
 
 BITMAP_WORDS = 16
@@ -71,7 +71,7 @@ class Similarity:
 
     words: int = 5
     percent: int = 80
-    growth: float = field(default=1.3, compare=False)
+    growth: float = field(default=1.6, compare=False)
 
     def linked(self, common: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether sets of sizes a and b with so many common elements are similar enough."""
@@ -212,18 +212,22 @@ def similarity_classes(docs: DataFrame, like: Similarity = Similarity()) -> Data
     """doc_id, n_shingles and component_id (the smallest id reachable by links) for each row of ``docs``."""
     seen = saved(describe(docs, like), "ngram-sets")
     nodes = seen.filter("doc_id is not null and set_id is not null")
-    entries = nodes.select(F.explode("tiles").alias("tile"), "set_id")
+    # Of equal sets one enters tiles. Only tiles' hashes are then shuffled to find those with several sets.
+    firsts = nodes.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
+    surplus = small_side(saved(nodes.select("doc_id", "set_id").join(firsts, "set_id").filter("doc_id <> first_id")
+                               .select("doc_id", "set_id").distinct(), "equal-sets"))
+    entries = nodes.join(surplus, ["doc_id", "set_id"], "left_anti").select(F.explode("tiles").alias("tile"), "set_id")
+    several = saved(entries.groupBy("tile").count().filter("count > 1").select("tile"), "several")
+    shared = saved(entries.join(small_side(several, 2 * BROADCAST_ROWS), "tile", "left_semi").distinct(), "shared-tiles")
     # Each tile picks its member by one of four orders, so that one odd pick does not split a group.
     order = F.xxhash64(F.col("tile").bitwiseAND(F.lit(3)))
-    picked = (entries.groupBy("tile").agg(F.min(F.col("set_id").bitwiseXOR(order)).alias("_low"),
-                                          F.max(F.col("set_id").bitwiseXOR(order)).alias("_high"))
-              .filter("_low <> _high").select("tile", F.col("_low").bitwiseXOR(order).alias("pick")))
-    shared = saved(entries.join(picked, "tile").distinct(), "shared-tiles")
+    picked = (shared.groupBy("tile").agg(F.min(F.col("set_id").bitwiseXOR(order)).alias("_low"))
+              .select("tile", F.col("_low").bitwiseXOR(order).alias("pick")))
 
     ids = saved(nodes.join(shared.select("set_id").distinct(), "set_id", "left_semi")
                 .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct(), "compared-ids")
     sets = saved(exact_sets(docs, ids, like), "exact-sets")
-    first = shared.filter("set_id <> pick").select(F.least("set_id", "pick").alias("a"), F.greatest("set_id", "pick").alias("b"))
+    first = shared.join(picked, "tile").filter("set_id <> pick").select(F.least("set_id", "pick").alias("a"), F.greatest("set_id", "pick").alias("b"))
     links = saved(verified(first.distinct(), sets, like), "first-links")
 
     joined = components(links)

@@ -87,7 +87,7 @@ def pattern_matches(terms: DataFrame, texts: DataFrame) -> DataFrame:
     low = low.withColumn("_anchor", F.array_max(F.transform(
         segments, lambda s: F.struct(F.length(s).alias("n"), s.alias("s"))))["s"])
 
-    grams = materialize(_text_grams(texts), key="gram")
+    grams = materialize(_text_grams(texts))
     freq = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("_n"))
     anchored = low.filter(F.col("_anchor").isNotNull())
     probes = anchored.select("term", F.explode(
