@@ -9,10 +9,10 @@ pairs inside a class.
    all sets of a size band with one equal part; a set also enters the next band's tiles if its partner
    could lie there. Parts hold about ten n-grams, so a common line or passage does not fill tiles.
 3. In each tile every set is first compared with one member picked by a hash, which joins up
-   groups of near copies without pairing their members.
-4. What a tile still holds apart is compared by bitmaps in which every n-gram flips one bit: the count of
-   differing bits bounds the overlap from above, and only pairs that could reach the threshold go on.
-5. The survivors of both steps are intersected exactly, as sorted arrays.
+   groups of near copies without pairing their members; then what the tile still holds apart is compared.
+4. Both comparisons begin with bitmaps in which every n-gram flips one bit: the count of differing bits
+   bounds the overlap from above, and only pairs that could reach the threshold go on.
+5. The survivors are intersected exactly, as sorted arrays.
 
 N-grams and sets are identified by 64-bit hashes. Comparing sets that share tiles without being
 linked or joined through others costs time (not rows) with the square of their number.
@@ -33,7 +33,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.llm.common import BROADCAST_ROWS, saved, small_side, table
@@ -182,15 +182,30 @@ def exact_sets(docs: DataFrame, ids: DataFrame, like: Similarity) -> DataFrame:
     return wanted.mapInPandas(run, "set_id long, grams array<long>").dropDuplicates(["set_id"])
 
 
-def verified(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough, by intersecting sorted arrays."""
+def verified(pairs: DataFrame, docs: DataFrame, firsts: DataFrame, like: Similarity) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough, by intersecting sorted arrays.
+
+    Only the sets in ``pairs`` are made again, from the texts of the documents that ``firsts`` names.
+    """
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         common = np.array([np.intersect1d(x, y, assume_unique=True).size for x, y in zip(left, right, strict=True)], np.int64)
         return pd.Series(like.linked(common, left.map(len).to_numpy(np.int64), right.map(len).to_numpy(np.int64)))
+    pairs = saved(pairs, "possible-links")
+    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    ids = saved(firsts.join(wanted, "set_id").select(F.col("first_id").alias("doc_id")).distinct(), "compared-ids")
+    sets = saved(exact_sets(docs, ids, like), "exact-sets")
     left = sets.select(F.col("set_id").alias("a"), F.col("grams").alias("left"))
     right = sets.select(F.col("set_id").alias("b"), F.col("grams").alias("right"))
-    return pairs.join(left, "a").join(right, "b").filter(similar("left", "right")).select("a", "b")
+    return saved(pairs.join(left, "a").join(right, "b").filter(similar("left", "right")).select("a", "b"), "exact-links")
+
+
+def could_link(like: Similarity) -> Column:
+    """Whether the bitmaps of the rows x and y leave enough overlap possible."""
+    differing = sum(F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in BITMAP)
+    total = F.col("x.n_shingles") + F.col("y.n_shingles")
+    least_common = F.ceil(like.percent * total / (100 + like.percent) - 1e-6)
+    return differing <= total - 2 * least_common
 
 
 def possible_pairs(tiles: DataFrame, like: Similarity) -> DataFrame:
@@ -200,11 +215,8 @@ def possible_pairs(tiles: DataFrame, like: Similarity) -> DataFrame:
     bound itself, so only pairs that pass leave it, and Spark splits tiles too large for a task.
     """
     x, y = tiles.alias("x"), tiles.alias("y")
-    differing = sum(F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in BITMAP)
-    total = F.col("x.n_shingles") + F.col("y.n_shingles")
-    least_common = F.ceil(like.percent * total / (100 + like.percent) - 1e-6)
     near = (F.col("x.tile") == F.col("y.tile")) & (F.col("x.set_id") < F.col("y.set_id")) \
-        & (F.col("x.component") != F.col("y.component")) & (differing <= total - 2 * least_common)
+        & (F.col("x.component") != F.col("y.component")) & could_link(like)
     return x.join(y, near).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
 
 
@@ -224,11 +236,14 @@ def similarity_classes(docs: DataFrame, like: Similarity = Similarity()) -> Data
     picked = (shared.groupBy("tile").agg(F.min(F.col("set_id").bitwiseXOR(order)).alias("_low"))
               .select("tile", F.col("_low").bitwiseXOR(order).alias("pick")))
 
-    ids = saved(nodes.join(shared.select("set_id").distinct(), "set_id", "left_semi")
-                .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct(), "compared-ids")
-    sets = saved(exact_sets(docs, ids, like), "exact-sets")
-    first = shared.join(picked, "tile").filter("set_id <> pick").select(F.least("set_id", "pick").alias("a"), F.greatest("set_id", "pick").alias("b"))
-    links = saved(verified(first.distinct(), sets, like), "first-links")
+    bitmaps = nodes.select("set_id", "n_shingles", *(F.col("bits")[i].alias(c) for i, c in enumerate(BITMAP)))
+    bitmaps = saved(bitmaps.join(shared.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"]), "bitmaps")
+
+    first = shared.join(picked, "tile").filter("set_id <> pick").select(
+        F.least("set_id", "pick").alias("a"), F.greatest("set_id", "pick").alias("b")).distinct()
+    first = (first.join(bitmaps.alias("x"), F.col("a") == F.col("x.set_id"))
+             .join(bitmaps.alias("y"), F.col("b") == F.col("y.set_id")).filter(could_link(like)).select("a", "b"))
+    links = verified(first, docs, firsts, like)
 
     joined = components(links)
     apart = shared.join(joined, F.col("set_id") == F.col("node"), "left").select(
@@ -236,9 +251,8 @@ def similarity_classes(docs: DataFrame, like: Similarity = Similarity()) -> Data
     apart = saved(apart, "tile-members")
     open_tiles = (apart.groupBy("tile").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
                   .filter("_low <> _high").select("tile"))
-    bitmaps = nodes.select("set_id", "n_shingles", *(F.col("bits")[i].alias(c) for i, c in enumerate(BITMAP))).dropDuplicates(["set_id"])
     undecided = saved(apart.join(open_tiles, "tile").join(bitmaps, "set_id"), "open-tiles")
-    links = links.unionByName(verified(possible_pairs(undecided, like), sets, like))
+    links = links.unionByName(verified(possible_pairs(undecided, like), docs, firsts, like))
 
     whole = components(links)
     classes = (nodes.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
