@@ -11,7 +11,8 @@ pairs inside a class.
 3. In each tile every set is first compared with one member picked by a hash, which joins up
    groups of near copies without pairing their members; then what the tile still holds apart is compared.
 4. Both comparisons begin with bitmaps in which every n-gram flips one bit: the count of differing bits
-   bounds the overlap from above, and only pairs that could reach the threshold go on.
+   bounds the overlap from above, and only pairs that could reach the threshold go on. Sets that would
+   fill the bitmap have a second one, as wide as they are large.
 5. The survivors are intersected exactly, as sorted arrays.
 
 N-grams and sets are identified by 64-bit hashes. Comparing sets that share tiles without being
@@ -137,18 +138,30 @@ def tile_keys(grams: np.ndarray, like: Similarity, band: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def bitmap(grams: np.ndarray) -> np.ndarray:
-    """A bit for each of 1,024 hash values: whether an odd number of n-grams has it."""
-    flips = np.bincount((grams & np.uint64(64 * BITMAP_WORDS - 1)).astype(np.int64), minlength=64 * BITMAP_WORDS)
+def bitmap(grams: np.ndarray, width: int = 64 * BITMAP_WORDS) -> np.ndarray:
+    """A bit for each of ``width`` (a power of two) hash values: whether an odd number of n-grams has it."""
+    flips = np.bincount((grams & np.uint64(width - 1)).astype(np.int64), minlength=width)
     return np.packbits((flips & 1).astype(bool)).view(np.int64)
 
 
+def wide_bitmap(grams: np.ndarray) -> bytes | None:
+    """A bitmap with at least one bit for each n-gram, for sets too large for the usual one."""
+    return bitmap(grams, 1 << (len(grams) - 1).bit_length()).tobytes() if len(grams) > 64 * BITMAP_WORDS else None
+
+
+def differing_bits(x: bytes, y: bytes) -> int:
+    """Number of bits in which two wide bitmaps differ, with the wider one folded to the other's width."""
+    width = min(len(x), len(y))
+    x, y = (np.bitwise_xor.reduce(np.frombuffer(b, np.uint8).reshape(-1, width), axis=0) for b in (x, y))
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def _signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
 
 def describe(docs: DataFrame, like: Similarity) -> DataFrame:
-    """doc_id, set_id, n_shingles, bits and tiles for every row of ``docs`` (doc_id, text)."""
+    """doc_id, set_id, n_shingles, bits, wide and tiles for every row of ``docs`` (doc_id, text)."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bands: dict[int, int] = {}
         for frame in frames:
@@ -157,18 +170,18 @@ def describe(docs: DataFrame, like: Similarity) -> DataFrame:
                 grams = ngram_set(text, like.words)
                 size = len(grams)
                 if not size:
-                    rows.append((None, 0, None, None))
+                    rows.append((None, 0, None, None, None))
                     continue
                 if size not in bands:
                     bands[size] = like.band(size)
-                rows.append((xxhash.xxh3_64_intdigest(grams.tobytes()) - 2**63, size, bitmap(grams),
+                rows.append((xxhash.xxh3_64_intdigest(grams.tobytes()) - 2**63, size, bitmap(grams), wide_bitmap(grams),
                              _signed(tile_keys(grams, like, bands[size]))))
-            out = pd.DataFrame(rows, columns=["set_id", "n_shingles", "bits", "tiles"])
+            out = pd.DataFrame(rows, columns=["set_id", "n_shingles", "bits", "wide", "tiles"])
             out["set_id"] = pd.array([r[0] for r in rows], "Int64")
             out.insert(0, "doc_id", frame["doc_id"].to_numpy())
             yield out
     return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, set_id long, n_shingles long, bits array<long>, tiles array<long>")
+        run, "doc_id long, set_id long, n_shingles long, bits array<long>, wide binary, tiles array<long>")
 
 
 def exact_sets(docs: DataFrame, ids: DataFrame, like: Similarity) -> DataFrame:
@@ -182,16 +195,29 @@ def exact_sets(docs: DataFrame, ids: DataFrame, like: Similarity) -> DataFrame:
     return wanted.mapInPandas(run, "set_id long, grams array<long>").dropDuplicates(["set_id"])
 
 
-def verified(pairs: DataFrame, docs: DataFrame, firsts: DataFrame, like: Similarity) -> DataFrame:
+def within_reach(pairs: DataFrame, bitmaps: DataFrame, like: Similarity) -> DataFrame:
+    """The pairs (a, b) whose wide bitmaps, if both have one, leave enough overlap possible."""
+    @F.pandas_udf("long")
+    def differing(left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series([0 if x is None or y is None else differing_bits(x, y) for x, y in zip(left, right, strict=True)],
+                         dtype="int64")
+    wide = bitmaps.filter("wide is not null").select("set_id", "n_shingles", "wide")
+    x, y = wide.alias("x"), wide.alias("y")
+    both = pairs.join(x, F.col("a") == F.col("x.set_id"), "left").join(y, F.col("b") == F.col("y.set_id"), "left")
+    most = F.coalesce(most_differing(like), F.lit(0))
+    return both.filter(differing("x.wide", "y.wide") <= most).select("a", "b")
+
+
+def verified(pairs: DataFrame, bitmaps: DataFrame, docs: DataFrame, firsts: DataFrame, like: Similarity) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, by intersecting sorted arrays.
 
-    Only the sets in ``pairs`` are made again, from the texts of the documents that ``firsts`` names.
+    Wide bitmaps first sort out long texts that share a passage, so that few long arrays move. Only the sets in ``pairs`` are made again, from the texts of the documents that ``firsts`` names.
     """
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         common = np.array([np.intersect1d(x, y, assume_unique=True).size for x, y in zip(left, right, strict=True)], np.int64)
         return pd.Series(like.linked(common, left.map(len).to_numpy(np.int64), right.map(len).to_numpy(np.int64)))
-    pairs = saved(pairs, "possible-links")
+    pairs = saved(within_reach(pairs, bitmaps, like), "possible-links")
     wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
     ids = saved(firsts.join(wanted, "set_id").select(F.col("first_id").alias("doc_id")).distinct(), "compared-ids")
     sets = saved(exact_sets(docs, ids, like), "exact-sets")
@@ -200,12 +226,16 @@ def verified(pairs: DataFrame, docs: DataFrame, firsts: DataFrame, like: Similar
     return saved(pairs.join(left, "a").join(right, "b").filter(similar("left", "right")).select("a", "b"), "exact-links")
 
 
+def most_differing(like: Similarity) -> Column:
+    """Number of elements in which linked sets of the sizes of the rows x and y can differ."""
+    total = F.col("x.n_shingles") + F.col("y.n_shingles")
+    return total - 2 * F.ceil(like.percent * total / (100 + like.percent) - 1e-6)
+
+
 def could_link(like: Similarity) -> Column:
     """Whether the bitmaps of the rows x and y leave enough overlap possible."""
     differing = sum(F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in BITMAP)
-    total = F.col("x.n_shingles") + F.col("y.n_shingles")
-    least_common = F.ceil(like.percent * total / (100 + like.percent) - 1e-6)
-    return differing <= total - 2 * least_common
+    return differing <= most_differing(like)
 
 
 def possible_pairs(tiles: DataFrame, like: Similarity) -> DataFrame:
@@ -236,14 +266,14 @@ def similarity_classes(docs: DataFrame, like: Similarity = Similarity()) -> Data
     picked = (shared.groupBy("tile").agg(F.min(F.col("set_id").bitwiseXOR(order)).alias("_low"))
               .select("tile", F.col("_low").bitwiseXOR(order).alias("pick")))
 
-    bitmaps = nodes.select("set_id", "n_shingles", *(F.col("bits")[i].alias(c) for i, c in enumerate(BITMAP)))
+    bitmaps = nodes.select("set_id", "n_shingles", "wide", *(F.col("bits")[i].alias(c) for i, c in enumerate(BITMAP)))
     bitmaps = saved(bitmaps.join(shared.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"]), "bitmaps")
 
     first = shared.join(picked, "tile").filter("set_id <> pick").select(
         F.least("set_id", "pick").alias("a"), F.greatest("set_id", "pick").alias("b")).distinct()
     first = (first.join(bitmaps.alias("x"), F.col("a") == F.col("x.set_id"))
              .join(bitmaps.alias("y"), F.col("b") == F.col("y.set_id")).filter(could_link(like)).select("a", "b"))
-    links = verified(first, docs, firsts, like)
+    links = verified(first, bitmaps, docs, firsts, like)
 
     joined = components(links)
     apart = shared.join(joined, F.col("set_id") == F.col("node"), "left").select(
@@ -251,8 +281,8 @@ def similarity_classes(docs: DataFrame, like: Similarity = Similarity()) -> Data
     apart = saved(apart, "tile-members")
     open_tiles = (apart.groupBy("tile").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
                   .filter("_low <> _high").select("tile"))
-    undecided = saved(apart.join(open_tiles, "tile").join(bitmaps, "set_id"), "open-tiles")
-    links = links.unionByName(verified(possible_pairs(undecided, like), docs, firsts, like))
+    undecided = saved(apart.join(open_tiles, "tile").join(bitmaps.drop("wide"), "set_id"), "open-tiles")
+    links = links.unionByName(verified(possible_pairs(undecided, like), bitmaps, docs, firsts, like))
 
     whole = components(links)
     classes = (nodes.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
