@@ -18,7 +18,7 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     reread, not a recomputation.
     """
     path = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -120,7 +120,10 @@ def ngram_set(text: str | None, n: int) -> np.ndarray:
 
 
 def tile_keys(grams: np.ndarray, like: Similarity, band: int) -> np.ndarray:
-    """Hashes of (band, part number, content) for the tiles that a set enters."""
+    """48-bit hashes of (band, part number, content) for the tiles that a set enters.
+
+    Two tiles with the same hash become one, which costs comparisons but loses none.
+    """
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams))])
     keys = []
     for tier in (band, band + 1):
@@ -135,7 +138,7 @@ def tile_keys(grams: np.ndarray, like: Similarity, band: int) -> np.ndarray:
         number = np.nonzero(stated)[0]
         content = sums[cuts[number + 1]] - sums[cuts[number]]
         keys.append(mix(content + mix(number.astype(np.uint64) + np.uint64(tier << 32))))
-    return np.concatenate(keys)
+    return np.concatenate(keys) >> np.uint64(16)
 
 
 def bitmap(grams: np.ndarray, width: int = 64 * BITMAP_WORDS) -> np.ndarray:
@@ -223,7 +226,7 @@ def verified(pairs: DataFrame, bitmaps: DataFrame, docs: DataFrame, firsts: Data
     sets = saved(exact_sets(docs, ids, like), "exact-sets")
     left = sets.select(F.col("set_id").alias("a"), F.col("grams").alias("left"))
     right = sets.select(F.col("set_id").alias("b"), F.col("grams").alias("right"))
-    return saved(pairs.join(left, "a").join(right, "b").filter(similar("left", "right")).select("a", "b"), "exact-links")
+    return saved(small_side(pairs).join(left, "a").join(right, "b").filter(similar("left", "right")).select("a", "b"), "exact-links")
 
 
 def most_differing(like: Similarity) -> Column:
@@ -279,8 +282,10 @@ def similarity_classes(docs: DataFrame, like: Similarity = Similarity()) -> Data
     apart = shared.join(joined, F.col("set_id") == F.col("node"), "left").select(
         "tile", "set_id", F.coalesce("component", "set_id").alias("component"))
     apart = saved(apart, "tile-members")
-    open_tiles = (apart.groupBy("tile").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
-                  .filter("_low <> _high").select("tile"))
+    # Texts that share a passage meet in many tiles; of tiles with the same members one is enough.
+    open_tiles = (apart.groupBy("tile").agg(F.min("component").alias("_low"), F.max("component").alias("_high"),
+                                            F.count(F.lit(1)).alias("_n"), F.bit_xor(F.xxhash64("set_id")).alias("_members"))
+                  .filter("_low <> _high").groupBy("_n", "_members").agg(F.min("tile").alias("tile")).select("tile"))
     undecided = saved(apart.join(open_tiles, "tile").join(bitmaps.drop("wide"), "set_id"), "open-tiles")
     links = links.unionByName(verified(possible_pairs(undecided, like), bitmaps, docs, firsts, like))
 
