@@ -226,7 +226,8 @@ def verified(pairs: DataFrame, bitmaps: DataFrame, docs: DataFrame, firsts: Data
     sets = saved(exact_sets(docs, ids, like), "exact-sets")
     left = sets.select(F.col("set_id").alias("a"), F.col("grams").alias("left"))
     right = sets.select(F.col("set_id").alias("b"), F.col("grams").alias("right"))
-    return saved(small_side(pairs).join(left, "a").join(right, "b").filter(similar("left", "right")).select("a", "b"), "exact-links")
+    both = small_side(pairs).join(left, "a").join(right, "b")
+    return saved(both.filter(similar("left", "right")).select("a", "b"), "exact-links")
 
 
 def most_differing(like: Similarity) -> Column:

@@ -94,7 +94,7 @@ def test_near_copy_classes_equal_all_pairs(spark, like):
     rng = random.Random(4)
     texts = [None, "", "one", "ONE", "a b", "a b", " \n", *(" ".join(words(rng, rng.randrange(1, 150))) for _ in range(60))]
     passage = words(rng, 40)
-    for size in (12, 40, 90, 300):
+    for size in (12, 40, 90, 300, 1600, 2100):
         base = words(rng, size)
         for _ in range(25):
             copy = list(base)
@@ -102,11 +102,22 @@ def test_near_copy_classes_equal_all_pairs(spark, like):
                 copy[rng.randrange(len(copy))] = f"edit{rng.random()}"
             texts.append(" ".join(copy))
         texts.append(" ".join(words(rng, size) + passage))
+    texts += [" ".join(base[:1700] + words(rng, size)) for size in (150, 400, 900)]
     docs = documents(spark, texts)
     found = ngram_join.similarity_classes(docs, like).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_classes(texts, like)
 
 
+def test_wide_bitmaps_never_overstate_the_difference():
+    rng = np.random.default_rng(5)
+    for size, other in ((1100, 1300), (2000, 2100), (5000, 4000)):
+        pool = np.unique(rng.integers(0, 2**63, 7000).astype(np.uint64))
+        a, b = np.sort(pool[:size]), np.sort(pool[300:300 + other])
+        found = ngram_join.differing_bits(ngram_join.wide_bitmap(a), ngram_join.wide_bitmap(b))
+        assert 0 < found <= len(np.setxor1d(a, b))
+    assert ngram_join.wide_bitmap(pool[:1024]) is None
+
+
 def test_one_of_each_class_stays(spark):
     docs = documents(spark, ["a b c d e f", "a b c d e f", "other words altogether", None, None])
     assert sorted(r.doc_id for r in ngram_join.keep_one_of_each(docs).collect()) == [0, 2, 3, 4]
