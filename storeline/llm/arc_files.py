@@ -9,7 +9,7 @@ record's own content (a repeated conversion gives the same ids), ISO timestamps,
 
 Of records with equal payloads one is written whole, as a response, and the others as revisits
 that name it; ``keep_last`` decides which. Digests are compared in Spark, so a payload that a third of
-all records share is counted before it is shuffled.
+all records share is counted before it is shuffled. WARC files are written with gzip and read as streams.
 
 Defined cases: a payload may be empty, and empty payloads are equal to one another; a null archive has no
 records; a length beyond the end of a file, or a missing version block, is an error that names the file.
@@ -18,10 +18,13 @@ records; a length beyond the end of a file, or a missing version block, is an er
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
 from datetime import datetime
+from io import BytesIO
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,7 +107,7 @@ def header(block: Column, name: str) -> Column:
 
 
 def write_warc(records: DataFrame, path: str, keep_last: Column) -> None:
-    """Write WARC files; of equal payloads the record with the largest ``keep_last`` is written whole."""
+    """Write compressed WARC files; of equal payloads the record with the largest ``keep_last`` is written whole."""
     records = saved(records.withColumn("rank", keep_last), "archive-records")
     repeated = (records.groupBy("payload_digest").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("top"))
                 .filter("n > 1").drop("n"))
@@ -124,24 +127,24 @@ def write_warc(records: DataFrame, path: str, keep_last: Column) -> None:
              ("Content-Type", F.lit("application/http; msgtype=response")),
              ("Content-Length", F.octet_length(block).cast("string"))]
     head = F.concat_ws("\r\n", F.lit("WARC/1.0"), *(F.concat(F.lit(f"{name}: "), value) for name, value in lines))
-    write_records(marked, F.concat(F.concat(head, F.lit(END)).cast("binary"), block), END, path)
+    write_records(marked, F.concat(F.concat(head, F.lit(END)).cast("binary"), block), END, path, "gzip")
 
 
-def warc_records(name: str, content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+def warc_records(name: str, file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """Each record's header lines, with names in lower case, and its block."""
-    at = 0
-    while at < len(content):
-        end = content.find(END.encode(), at)
-        first, *lines = content[at:end].decode("utf-8", "replace").split("\r\n")
-        if end < 0 or not first.startswith("WARC/"):
-            raise ValueError(f"{name}: no WARC record at byte {at}")
-        head = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        start = end + len(END)
-        at = start + int(head["content-length"])
-        if content[at:at + len(END)] != END.encode():
-            raise ValueError(f"{name}: the record at byte {start} does not end where its length says")
-        yield head, content[start:at]
-        at += len(END)
+    while first := file.readline():
+        if not first.startswith(b"WARC/"):
+            raise ValueError(f"{name}: no WARC record at byte {file.tell() - len(first)}")
+        head = {}
+        while (line := file.readline()) != b"\r\n":
+            if not line:
+                raise ValueError(f"{name}: the last record's header has no end")
+            key, _, value = line.decode("utf-8", "replace").partition(":")
+            head[key.strip().lower()] = value.strip()
+        block = file.read(int(head["content-length"]))
+        if file.read(len(END)) != END.encode():
+            raise ValueError(f"{name}: the record before byte {file.tell()} does not end where its length says")
+        yield head, block
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -151,7 +154,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
             for name, content in zip(files["path"], files["content"], strict=True):
                 rows = [(h.get("warc-record-id"), h.get("warc-type"), h.get("warc-target-uri"), h.get("warc-date"),
                          h.get("warc-refers-to"), h.get("warc-payload-digest", "").removeprefix("sha1:"), block)
-                        for h, block in warc_records(name, content)]
+                        for h, block in warc_records(name, gzip.GzipFile(fileobj=BytesIO(content)))]
                 yield pd.DataFrame(rows, columns=["record_id", "record_type", "url", "date", "refers_to", "payload_digest", "block"])
     return read_files(spark, path).mapInPandas(
         run, "record_id string, record_type string, url string, date string, refers_to string, payload_digest string, block binary")

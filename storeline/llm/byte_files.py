@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_records(rows: DataFrame, record: Column, end: str, path: str) -> None:
-    """One file for each partition of ``rows``, in the order of its rows."""
-    rows.select(record.cast("string").alias("value")).write.option("lineSep", end).text(path)
+def write_records(rows: DataFrame, record: Column, end: str, path: str, compression: str = "none") -> None:
+    """One file for each partition of ``rows``, in the order of its rows, perhaps compressed as a whole."""
+    rows.select(record.cast("string").alias("value")).write.option("lineSep", end).text(path, compression=compression)
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
