@@ -80,8 +80,9 @@ def pattern_matches(terms: DataFrame, texts: DataFrame) -> DataFrame:
     """(term, key) for every text containing the term (ilike, % and _ live).
 
     ``terms`` has a string column ``term`` (non-empty, distinct); ``texts``
-    has ``key`` and ``text``.
+    has ``key`` and ``text``, and its further columns come with each match.
     """
+    carried = ["key", *[c for c in texts.columns if c not in ("key", "text")]]
     low = terms.select("term", F.lower("term").alias("_low"))
     segments = F.filter(F.split(F.col("_low"), "[%_]", -1), lambda s: F.length(s) > 0)
     low = low.withColumn("_anchor", F.array_max(F.transform(
@@ -96,18 +97,18 @@ def pattern_matches(terms: DataFrame, texts: DataFrame) -> DataFrame:
     chosen = (probes.join(freq, "gram", "left")
               .groupBy("term").agg(F.min_by("gram", F.coalesce("_n", F.lit(0))).alias("gram")))
     candidates = chosen.join(grams, "gram").select("term", "key")
-    by_gram = (candidates.join(texts.select("key", "text"), "key")
+    by_gram = (candidates.join(texts, "key")
                .filter(matches_column(F.col("text"), F.col("term")))
-               .select("term", "key"))
+               .select("term", *carried))
 
     # Only wildcards: '%' matches any text, each '_' needs one more character.
     bare = (low.filter(F.col("_anchor").isNull())
             .select("term", F.length(F.regexp_replace("_low", "[^_]", "")).alias("_k")))
-    lengths = texts.select("key", F.length(F.lower("text")).alias("_len"))
+    lengths = texts.select(*carried, F.length(F.lower("text")).alias("_len"))
     longest = lengths.agg(F.coalesce(F.max("_len"), F.lit(0))).scalar()
     spread = bare.select("term", F.explode(F.sequence(F.col("_k"), F.greatest(longest, F.col("_k")))).alias("_len"))
-    by_length = spread.join(lengths, "_len").select("term", "key")
-    return materialize(by_gram.unionByName(by_length))
+    by_length = spread.join(lengths, "_len").select("term", *carried)
+    return by_gram.unionByName(by_length)
 
 
 def search_requests(store: Store) -> DataFrame:
@@ -119,74 +120,59 @@ def search_requests(store: Store) -> DataFrame:
                        F.coalesce(as_string(field(F.col("_v"), "category")), F.lit("")).alias("category"))
 
 
-def _numbered(df: DataFrame, id_col: str) -> DataFrame:
-    """Materialize ``df`` with a stable surrogate id, so later joins use integer keys."""
-    return materialize(df.withColumn(id_col, F.monotonically_increasing_id()))
+def _same_search(term: F.Column, wildcards: str) -> F.Column:
+    """One spelling for terms that match the same texts: lower case, and ``wildcards`` plus one _ for each _ of a bare pattern."""
+    low = F.lower(term)
+    bare = (low != "") & (F.translate(low, "%_", "") == "")
+    return F.when(bare, F.concat(F.lit(wildcards), F.translate(low, "%", ""))).otherwise(low)
+
+
+def _categorized_products(store: Store) -> DataFrame:
+    """Every product's id, name and distinct category ids."""
+    links = (store.product_categories.select("product_id", "category_id")
+             .join(store.categories.select("category_id"), "category_id", "left_semi"))
+    linked = links.groupBy("product_id").agg(F.sort_array(F.collect_set("category_id")).alias("linked"))
+    return store.products.join(linked, "product_id", "left").select(
+        F.col("product_id").alias("key"), F.col("name").alias("text"),
+        F.coalesce("linked", F.array().cast("array<bigint>")).alias("linked"))
 
 
 def batch_search(store: Store) -> DataFrame:
     """For every logged search: how many products and categories it returns.
 
-    Distinct (name, category) parameter pairs are answered once, on integer
-    term and pair ids, and the counts are joined back to the requests.
+    Each distinct (name, category) is answered once. A product found by name
+    brings its few category ids along, which meet those that the category
+    pattern matches; a product in several of them counts at the first. Matches
+    are counted per search and category where they are found, never stored.
     """
-    reqs = search_requests(store)
-    params = _numbered(reqs.select("name", "category").distinct(), "pair_id")
-    names = _numbered(params.filter(F.col("name") != "").select(F.col("name").alias("term")).distinct(), "name_id")
-    cat_terms = _numbered(params.filter(F.col("category") != "").select(F.col("category").alias("term")).distinct(),
-                          "cat_id")
-    products = store.products.select(F.col("product_id").alias("key"), F.col("name").alias("text"))
-    cats = store.categories.select(F.col("category_id").alias("key"), F.col("name").alias("text"))
-    links = store.product_categories.select("product_id", "category_id").distinct()
-
-    by_name = (pattern_matches(names.select("term"), products).join(names, "term")
-               .select("name_id", F.col("key").alias("product_id")))
-    cat_hits = (pattern_matches(cat_terms.select("term"), cats).join(cat_terms, "term")
-                .select("cat_id", F.col("key").alias("category_id")))
-    by_cat = materialize(cat_hits.join(links, "category_id").select("cat_id", "product_id").distinct())
-
-    pairs = (params.join(names.withColumnRenamed("term", "name"), "name", "left")
-             .join(cat_terms.withColumnRenamed("term", "category"), "category", "left")
-             .select("pair_id", "name_id", "cat_id"))
-    only_name = pairs.filter(F.col("name_id").isNotNull() & F.col("cat_id").isNull()).join(by_name, "name_id")
-    only_cat = pairs.filter(F.col("name_id").isNull() & F.col("cat_id").isNotNull()).join(by_cat, "cat_id")
-    # With both set, expand each search from whichever side matches fewer
-    # products and keep those the other side also matches.
-    name_sizes = by_name.groupBy("name_id").agg(F.count(F.lit(1)).alias("_n_name"))
-    cat_sizes = by_cat.groupBy("cat_id").agg(F.count(F.lit(1)).alias("_n_cat"))
-    both = (pairs.filter(F.col("name_id").isNotNull() & F.col("cat_id").isNotNull())
-            .join(name_sizes, "name_id").join(cat_sizes, "cat_id"))
-    from_name = (both.filter(F.col("_n_name") <= F.col("_n_cat")).select("pair_id", "name_id", "cat_id")
-                 .join(by_name, "name_id").join(by_cat, ["cat_id", "product_id"], "left_semi"))
-    from_cat = (both.filter(F.col("_n_name") > F.col("_n_cat")).select("pair_id", "name_id", "cat_id")
-                .join(by_cat, "cat_id").join(by_name, ["name_id", "product_id"], "left_semi"))
-    all_products = store.products.select("product_id")
-    cols = ["pair_id", "cat_id", "product_id"]
-    hits = materialize(only_name.select(*cols).unionByName(only_cat.select(*cols))
-                       .unionByName(from_name.select(*cols)).unionByName(from_cat.select(*cols))
-                       .join(all_products, "product_id", "left_semi"))
-
-    product_counts = hits.groupBy("pair_id").agg(F.count(F.lit(1)).alias("products"))
-    hit_cats = hits.join(links, "product_id").select("pair_id", "cat_id", "category_id").distinct()
-    unfiltered = hit_cats.filter(F.col("cat_id").isNull())
-    filtered = hit_cats.filter(F.col("cat_id").isNotNull()).join(cat_hits, ["cat_id", "category_id"], "left_semi")
-    cat_counts = (unfiltered.unionByName(filtered)
-                  .groupBy("pair_id").agg(F.count(F.lit(1)).alias("categories")))
-
-    # Neither parameter: the whole catalog, and every category with a product.
-    total_products = all_products.agg(F.count(F.lit(1))).scalar()
-    total_categories = (links.join(all_products, "product_id", "left_semi")
-                        .join(store.categories.select("category_id"), "category_id", "left_semi")
-                        .select("category_id").distinct().agg(F.count(F.lit(1))).scalar())
-
-    answers = (params.join(product_counts, "pair_id", "left").join(cat_counts, "pair_id", "left")
-               .select("name", "category", "products", "categories"))
-    out = reqs.join(answers, ["name", "category"], "left")
-    empty = (F.col("name") == "") & (F.col("category") == "")
-    return out.select(
+    reqs = materialize(search_requests(store).select(
+        "*", _same_search(F.col("name"), "").alias("_name"), _same_search(F.col("category"), "%").alias("_category")))
+    params = materialize(reqs.select("_name", "_category").distinct().withColumn("pair_id", F.monotonically_increasing_id()))
+    products = materialize(_categorized_products(store))
+    categories = store.categories.select(F.col("category_id").alias("key"), F.col("name").alias("text"))
+
+    wanted = (pattern_matches(params.filter("_category <> ''").select(F.col("_category").alias("term")).distinct(), categories)
+              .groupBy(F.col("term").alias("_category")).agg(F.sort_array(F.collect_set("key")).alias("wanted")))
+    pairs = materialize(params.join(wanted, "_category", "left").filter("_category = '' or wanted is not null"))
+
+    terms = pairs.filter("_name <> ''").select(F.col("_name").alias("term")).distinct()
+    found = (pattern_matches(terms, products).select(F.col("term").alias("_name"), "linked")
+             .unionByName(products.select(F.lit("").alias("_name"), "linked")))
+    # A search meets a product in each category that it wants; one without a category meets it once, under null.
+    anywhere = F.array(F.lit(None).cast("bigint"))
+    met = (found.select("_name", "linked", F.explode(F.concat(anywhere, "linked")).alias("shelf")).alias("f")
+           .join(pairs.select("pair_id", "_name", "wanted", F.explode(F.coalesce("wanted", anywhere)).alias("shelf")).alias("p"),
+                 (F.col("f._name") == F.col("p._name")) & F.col("f.shelf").eqNullSafe(F.col("p.shelf"))))
+    hits = met.select("pair_id", F.when(F.col("wanted").isNull(), F.get("linked", F.lit(0)))
+                      .otherwise(F.get(F.array_intersect("linked", "wanted"), F.lit(0))).alias("first"),
+                      F.explode_outer(F.when(F.col("wanted").isNull(), F.col("linked")).otherwise(F.array("f.shelf"))).alias("hit"))
+    counts = (hits.groupBy("pair_id", "hit").agg(F.count_if(F.col("hit").eqNullSafe(F.col("first"))).alias("products"))
+              .groupBy("pair_id").agg(F.sum("products").alias("products"), F.count("hit").alias("categories")))
+
+    answers = params.join(counts, "pair_id", "left").select("_name", "_category", "products", "categories")
+    return reqs.join(answers, ["_name", "_category"], "left").select(
         "seq", "email", "name", "category",
-        F.when(empty, total_products).otherwise(F.coalesce("products", F.lit(0))).cast("bigint").alias("products"),
-        F.when(empty, total_categories).otherwise(F.coalesce("categories", F.lit(0))).cast("bigint").alias("categories"))
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("products", "categories")])
 
 
 def top_search_terms(store: Store, k: int = 20) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeline.functions.times import utc_date
+from storeline.session import materialize
 from storeline.sources.logs import distinct_requests, land_requests
 from storeline.sources.tables import Store
 
@@ -33,14 +34,13 @@ def heavy_hitter_senders(store: Store, share: float = 0.01) -> DataFrame:
     """Senders with at least ``share`` of all non-anonymous requests.
 
     Counts are exact: the grouping combines map-side, so each task holds one
-    counter per sender it has seen and the shuffle carries one row per
-    sender per task; the threshold is a scalar subquery over the same rows.
+    counter per sender it has seen. The log is read once; the total comes
+    from the copied counts, one row per sender.
     """
-    reqs = (distinct_requests(store.store_requests).filter(F.col("email").isNotNull())
+    reqs = (distinct_requests(store.store_requests.select("seq", "email")).filter(F.col("email").isNotNull())
             .select(F.lower("email").alias("email")))
-    total = reqs.agg(F.count(F.lit(1))).scalar()
-    counts = reqs.groupBy("email").agg(F.count(F.lit(1)).alias("requests"))
-    return counts.filter(F.col("requests") >= total * F.lit(share))
+    counts = materialize(reqs.groupBy("email").agg(F.count(F.lit(1)).alias("requests")))
+    return counts.filter(F.col("requests") >= counts.agg(F.sum("requests")).scalar() * F.lit(share))
 
 
 def answer_status_requests(store: Store) -> DataFrame:
