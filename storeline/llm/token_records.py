@@ -2,7 +2,7 @@
 
 A record is: length of the body (8 bytes), masked checksum of those 8 bytes (4), body, masked
 checksum of the body (4), a newline. All numbers are little-endian. The body is the document's id (8 bytes)
-and its token ids (4 bytes each). Checksums are CRC-32, rotated by 15 bits and shifted by a
+and its token ids (2 bytes each, so the vocabulary may have 65,536 at most). Checksums are CRC-32, rotated by 15 bits and shifted by a
 constant, so that a checksum of data that holds checksums stays useful.
 
 Files follow one another in the order of document ids, and so do the records in them. The index is a
@@ -72,6 +72,8 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        if self.tokenizer.get_vocab_size() > 2**16:
+            raise ValueError("the vocabulary has ids beyond two bytes")
         self.memo: dict[bytes, bytes] = {}
 
     def learn(self, words: set[bytes]) -> None:
@@ -83,11 +85,11 @@ class WordEncoder:
             cut[word] = (stem, low[len(stem):]) if stem[-1:].isalpha() else (low, b"")
         new = list({part for parts in cut.values() for part in parts if part not in self.memo})
         found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.memo |= {part: np.array(e.ids, "<u4").tobytes() for part, e in zip(new, found, strict=True)}
+        self.memo |= {part: np.array(e.ids, "<u2").tobytes() for part, e in zip(new, found, strict=True)}
         self.memo |= {word: self.memo[stem] + self.memo[stops] for word, (stem, stops) in cut.items()}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
+        """Each text's ids as little-endian unsigned 16-bit integers."""
         if len(self.memo) > MEMO_WORDS:
             self.memo.clear()
         cut = [text.encode("utf-8", "replace").split() for text in texts]
@@ -112,7 +114,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_dir: str | None = None) -
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, end = worker_encoder(shared.value), END_OF_TEXT.to_bytes(4, "little")
+        encoder, end = worker_encoder(shared.value), END_OF_TEXT.to_bytes(2, "little")
         for rows in frames:
             for start in range(0, len(rows), 500):
                 part = rows.iloc[start:start + 500]
@@ -129,14 +131,15 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_dir: str | None = None) -
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """file, position, doc_id, ids and the number of tokens before them in the file, for every record."""
+    """file, position, doc_id, ids (4 bytes each) and the number of tokens before them in the file, for every record."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for files in frames:
             for name, content in zip(files["path"], files["content"], strict=True):
                 before, rows = 0, []
                 for at, doc_id, ids in records(content):
-                    rows.append((name, at, None if doc_id == NO_ID else doc_id, ids, before))
-                    before += len(ids) // 4
+                    wide = np.frombuffer(ids, "<u2").astype("<u4").tobytes()
+                    rows.append((name, at, None if doc_id == NO_ID else doc_id, wide, before))
+                    before += len(ids) // 2
                     if len(rows) == 2000:
                         yield _records_frame(rows)
                         rows = []
