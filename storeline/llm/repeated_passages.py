@@ -1,8 +1,8 @@
 """Find byte strings that several documents share, and remove them from all but the first document.
 
 1. Of equal texts only that with the smallest id goes on.
-2. In every stretch of ``LENGTH`` bytes the 16 bytes with the smallest hash are its *anchor*. Neighbouring stretches with the
-   same anchor form a *context*, 67 bytes on average. Equal stretches have equal anchors, so they lie in contexts with one
+2. In every stretch of ``LENGTH`` bytes the ``ANCHOR`` bytes with the smallest hash are its *anchor*. Neighbouring stretches with the
+   same anchor form a *context*, 64 bytes on average. Equal stretches have equal anchors, so they lie in contexts with one
    key. Contexts whose key occurs once in the table are done; a filter of fixed size sorts most of them out,
    and those that it lets through cost time but change nothing.
 3. Equal contexts become one, with the smallest and largest id that hold it. Contexts of a key meet in one task, where a suffix array of them is
@@ -19,18 +19,18 @@ repeat an id take nothing from each other. Bytes are removed wherever they lie,
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import ArrayType, BooleanType, LongType
 
 from storeline.llm.common import BROADCAST_ROWS, free_name, saved, small_side, table
 
 LENGTH = 50
-ANCHOR = 16
+ANCHOR = 24  # three times eight, as the hashes are made
 MOST_CONTEXTS = 20_000
 CHUNK = 1 << 20
 PLACE_BITS = 22
@@ -42,10 +42,11 @@ _BYTES = np.random.default_rng(1).integers(0, 2**64, 256, dtype=np.uint64)
 
 def anchor_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the ``ANCHOR`` bytes from each position on."""
-    hashes, size, factor = _BYTES[data], 1, _ODD
-    while size < ANCHOR:
+    hashes, factor = _BYTES[data], _ODD
+    for size in (1, 2, 4):
         hashes = hashes[:-size] * np.uint64(factor) + hashes[size:]
-        size, factor = 2 * size, factor * factor % 2**64
+        factor = factor * factor % 2**64
+    hashes = (hashes[:-16] * np.uint64(factor) + hashes[8:-8]) * np.uint64(factor) + hashes[16:]
     hashes ^= hashes >> np.uint64(32)
     hashes *= np.uint64(_ODD)
     return hashes ^ (hashes >> np.uint64(29))
@@ -90,13 +91,20 @@ def chunks(texts: list[bytes]) -> Iterator[tuple[list[bytes], list[tuple[int, in
         yield pieces, origins
 
 
-def shared_keys(docs: DataFrame) -> np.ndarray:
-    """A bit for each of 2^FILTER_BITS key values: whether a key with it occurs more than once in ``docs``."""
+def keys_of(docs: DataFrame) -> DataFrame:
+    """The key of every context in ``docs``."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for pieces, _ in chunks([t.encode() for t in frame["text"]]):
                 yield pd.DataFrame({"keys": [contexts_of(pieces)[3]]})
-    keys = docs.select("text").mapInPandas(run, "keys array<long>").select(F.explode("keys").alias("key"))
+    return docs.select("text").mapInPandas(run, "keys array<long>").select(F.explode("keys").alias("key"))
+
+
+def repeated_keys(keys: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A test for arrays of keys: whether each may be among ``keys`` more than once.
+
+    It looks up one of 2^FILTER_BITS bits for each key, so it never misses one but lets others through.
+    """
     bit = F.col("key").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)) + 1  # Spark counts them from 1
     parts = (keys.groupBy("key").count().filter("count > 1").groupBy(F.bitmap_bucket_number(bit).alias("part"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")))
@@ -104,21 +112,22 @@ def shared_keys(docs: DataFrame) -> np.ndarray:
     for row in parts.toLocalIterator():  # 4096 rows of 4 KB at most
         part = np.frombuffer(row["bits"], np.uint8)
         bits[(row["part"] - 1) * len(part):row["part"] * len(part)] = part
-    return bits
+    sent = keys.sparkSession.sparkContext.broadcast(bits)
 
+    def test(keys: np.ndarray) -> np.ndarray:
+        places = keys & ((1 << FILTER_BITS) - 1)
+        return (sent.value[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
+    return test
 
-def shared_contexts(docs: DataFrame, filtered: np.ndarray) -> DataFrame:
-    """doc_id, version, first byte and bytes of every context whose key may occur elsewhere."""
-    known = docs.sparkSession.sparkContext.broadcast(filtered)
 
+def shared_contexts(docs: DataFrame, repeated: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """doc_id, version, first byte and bytes of every context whose key may occur elsewhere."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = known.value
         for frame in frames:
             ids, versions = frame["doc_id"].to_numpy(), frame["version"].to_numpy()
             for pieces, origins in chunks([t.encode() for t in frame["text"]]):
                 piece, first, count, key = contexts_of(pieces)
-                bit = key & ((1 << FILTER_BITS) - 1)
-                some = np.flatnonzero(bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
+                some = np.flatnonzero(repeated(key))
                 piece, first, end = piece[some], first[some], (first + count)[some] + LENGTH - 1
                 text, skipped = np.array(origins).T
                 yield pd.DataFrame({"doc_id": ids[text[piece]], "version": versions[text[piece]], "first": first + skipped[piece],
@@ -204,13 +213,14 @@ def repeats(contexts: DataFrame, most: int = MOST_CONTEXTS) -> DataFrame:
                              context_key("context").alias("key")), "contexts")
     whole = once.filter("smallest < largest").select("context", F.lit(0).alias("at"), F.length("bytes").alias("size"),
                                                      F.col("smallest").alias("least"))
-    several = saved(once.groupBy("key").count().filter("count > 1"), "keys-with-several-contexts")
-    several = small_side(several)
-    rows = once.join(several, "key")
+    repeated = repeated_keys(once.select("key"))
+    several = once.filter(F.pandas_udf(lambda keys: pd.Series(repeated(keys.to_numpy())), BooleanType())("key"))
+    # A key has more than ``most`` contexts, so there are few.
+    crowded = small_side(saved(once.groupBy("key").count().filter(F.col("count") > most).select("key"), "crowded-keys"))
     tasks = max(1, once.count() // most)
-    together = (rows.filter(F.col("count") <= most).groupBy(F.pmod("key", F.lit(tasks)).alias("task"))
+    together = (several.join(crowded, "key", "left_anti").groupBy(F.pmod("key", F.lit(tasks)).alias("task"))
                 .applyInPandas(repeats_in_contexts, "context long, at int, size int, least long"))
-    single = rows.filter(F.col("count") > most).select("context", "smallest", "largest", F.explode(F.transform(
+    single = once.join(crowded, "key").select("context", "smallest", "largest", F.explode(F.transform(
         F.sequence(F.lit(0), F.length("bytes") - LENGTH),
         lambda i: F.struct(i.alias("at"), F.xxhash64(F.col("bytes").substr(i + 1, F.lit(LENGTH))).alias("stretch")))).alias("s"))
     single = single.select("context", "smallest", "largest", "s.at", "s.stretch")
@@ -234,7 +244,7 @@ def merged(pieces: pd.Series) -> pd.Series:
 
 def removed_runs(docs: DataFrame, most: int = MOST_CONTEXTS) -> DataFrame:
     """doc_id, version and runs of each of ``docs`` (doc_id, version, text) that holds strings of an earlier one."""
-    contexts = saved(shared_contexts(docs, shared_keys(docs)), "places-of-contexts")
+    contexts = saved(shared_contexts(docs, repeated_keys(keys_of(docs))), "places-of-contexts")
     found = repeats(contexts.select("doc_id", "context"), most)
     found = found.groupBy("context").agg(F.collect_list(F.struct("at", "size", "least")).alias("repeats"))
     places = contexts.select(F.xxhash64("context").alias("context"), "doc_id", "version", "first").join(found, "context")
