@@ -11,8 +11,8 @@ pairs inside a class.
 3. In each tile every set is first compared with one member picked by a hash, which joins up
    groups of near copies without pairing their members; then what the tile still holds apart is compared.
 4. Both comparisons begin with bitmaps in which every n-gram flips one bit: the count of differing bits
-   bounds the overlap from above, and only pairs that could reach the threshold go on. Sets that would
-   fill the bitmap have a second one, as wide as they are large.
+   bounds the overlap from above, and only pairs that could reach the threshold leave the join. Sets that would
+   fill the bitmap have a second one, as wide as they are large, and sets of too unequal sizes never meet.
 5. The survivors are intersected exactly, as sorted arrays.
 
 N-grams and sets are identified by 64-bit hashes. Comparing sets that share tiles without being
@@ -42,7 +42,9 @@ from storeline.llm.components import components
 
 BITMAP_WORDS = 16
 BITMAP = [f"bits{i}" for i in range(BITMAP_WORDS)]
-MEMO_WORDS = 1_000_000
+# Hashes of words up to this length are remembered, and so many of them: some 40 MB in each Python worker.
+MEMO_LETTERS = 40
+MEMO_WORDS = 250_000
 
 _LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 _ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
@@ -59,7 +61,9 @@ class WordHashes(dict):
     """64-bit hashes of words, remembered."""
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
+        value = xxhash.xxh3_64_intdigest(word)
+        if len(word) <= MEMO_LETTERS and len(self) < MEMO_WORDS:
+            self[word] = value
         return value
 
 
@@ -109,7 +113,7 @@ def ngram_set(text: str | None, n: int) -> np.ndarray:
     words = (text or "").encode("utf-8", "surrogatepass").translate(_LOWER).split()
     if not words:
         return np.empty(0, np.uint64)
-    if len(_words) > MEMO_WORDS:
+    if len(_words) >= MEMO_WORDS:
         _words.clear()
     hashes = np.fromiter(map(_words.__getitem__, words), np.uint64, len(words))
     n = min(n, len(words))
@@ -147,16 +151,9 @@ def bitmap(grams: np.ndarray, width: int = 64 * BITMAP_WORDS) -> np.ndarray:
     return np.packbits((flips & 1).astype(bool)).view(np.int64)
 
 
-def wide_bitmap(grams: np.ndarray) -> bytes | None:
+def wide_bitmap(grams: np.ndarray) -> np.ndarray | None:
     """A bitmap with at least one bit for each n-gram, for sets too large for the usual one."""
-    return bitmap(grams, 1 << (len(grams) - 1).bit_length()).tobytes() if len(grams) > 64 * BITMAP_WORDS else None
-
-
-def differing_bits(x: bytes, y: bytes) -> int:
-    """Number of bits in which two wide bitmaps differ, with the wider one folded to the other's width."""
-    width = min(len(x), len(y))
-    x, y = (np.bitwise_xor.reduce(np.frombuffer(b, np.uint8).reshape(-1, width), axis=0) for b in (x, y))
-    return int(np.bitwise_count(x ^ y).sum())
+    return bitmap(grams, 1 << (len(grams) - 1).bit_length()) if len(grams) > 64 * BITMAP_WORDS else None
 
 
 def _signed(x: np.ndarray) -> np.ndarray:
@@ -184,7 +181,7 @@ def describe(docs: DataFrame, like: Similarity) -> DataFrame:
             out.insert(0, "doc_id", frame["doc_id"].to_numpy())
             yield out
     return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, set_id long, n_shingles long, bits array<long>, wide binary, tiles array<long>")
+        run, "doc_id long, set_id long, n_shingles long, bits array<long>, wide array<long>, tiles array<long>")
 
 
 def exact_sets(docs: DataFrame, ids: DataFrame, like: Similarity) -> DataFrame:
@@ -198,29 +195,16 @@ def exact_sets(docs: DataFrame, ids: DataFrame, like: Similarity) -> DataFrame:
     return wanted.mapInPandas(run, "set_id long, grams array<long>").dropDuplicates(["set_id"])
 
 
-def within_reach(pairs: DataFrame, bitmaps: DataFrame, like: Similarity) -> DataFrame:
-    """The pairs (a, b) whose wide bitmaps, if both have one, leave enough overlap possible."""
-    @F.pandas_udf("long")
-    def differing(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([0 if x is None or y is None else differing_bits(x, y) for x, y in zip(left, right, strict=True)],
-                         dtype="int64")
-    wide = bitmaps.filter("wide is not null").select("set_id", "n_shingles", "wide")
-    x, y = wide.alias("x"), wide.alias("y")
-    both = pairs.join(x, F.col("a") == F.col("x.set_id"), "left").join(y, F.col("b") == F.col("y.set_id"), "left")
-    most = F.coalesce(most_differing(like), F.lit(0))
-    return both.filter(differing("x.wide", "y.wide") <= most).select("a", "b")
-
-
-def verified(pairs: DataFrame, bitmaps: DataFrame, docs: DataFrame, firsts: DataFrame, like: Similarity) -> DataFrame:
+def verified(pairs: DataFrame, docs: DataFrame, firsts: DataFrame, like: Similarity) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, by intersecting sorted arrays.
 
-    Wide bitmaps first sort out long texts that share a passage, so that few long arrays move. Only the sets in ``pairs`` are made again, from the texts of the documents that ``firsts`` names.
+    Only the sets in ``pairs`` are made again, from the texts of the documents that ``firsts`` names.
     """
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         common = np.array([np.intersect1d(x, y, assume_unique=True).size for x, y in zip(left, right, strict=True)], np.int64)
         return pd.Series(like.linked(common, left.map(len).to_numpy(np.int64), right.map(len).to_numpy(np.int64)))
-    pairs = saved(within_reach(pairs, bitmaps, like), "possible-links")
+    pairs = saved(pairs, "possible-links")
     wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
     ids = saved(firsts.join(wanted, "set_id").select(F.col("first_id").alias("doc_id")).distinct(), "compared-ids")
     sets = saved(exact_sets(docs, ids, like), "exact-sets")
@@ -236,10 +220,23 @@ def most_differing(like: Similarity) -> Column:
     return total - 2 * F.ceil(like.percent * total / (100 + like.percent) - 1e-6)
 
 
+def differing_bits() -> Column:
+    """Number of bits in which the wide bitmaps of the rows x and y differ, with the wider one folded to half its width; null without both."""
+    narrow = F.least(F.size("x.wide"), F.size("y.wide"))
+
+    def folded(wide: str) -> Column:
+        halves = (F.slice(wide, start, narrow) for start in (F.lit(1), narrow + 1))
+        return F.when(F.size(wide) > narrow, F.zip_with(*halves, lambda p, q: p.bitwiseXOR(q))).otherwise(F.col(wide))
+    return F.aggregate(F.zip_with(folded("x.wide"), folded("y.wide"), lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda n, bits: n + bits)
+
+
 def could_link(like: Similarity) -> Column:
-    """Whether the bitmaps of the rows x and y leave enough overlap possible."""
+    """Whether the sizes and bitmaps of the rows x and y leave enough overlap possible."""
+    x, y = F.col("x.n_shingles"), F.col("y.n_shingles")
+    sizes = (100 * x >= like.percent * y) & (100 * y >= like.percent * x)
     differing = sum(F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in BITMAP)
-    return differing <= most_differing(like)
+    most = most_differing(like)
+    return sizes & (differing <= most) & F.coalesce(differing_bits() <= most, F.lit(True))
 
 
 def possible_pairs(tiles: DataFrame, like: Similarity) -> DataFrame:
@@ -277,7 +274,7 @@ def similarity_classes(docs: DataFrame, like: Similarity = Similarity()) -> Data
         F.least("set_id", "pick").alias("a"), F.greatest("set_id", "pick").alias("b")).distinct()
     first = (first.join(bitmaps.alias("x"), F.col("a") == F.col("x.set_id"))
              .join(bitmaps.alias("y"), F.col("b") == F.col("y.set_id")).filter(could_link(like)).select("a", "b"))
-    links = verified(first, bitmaps, docs, firsts, like)
+    links = verified(first, docs, firsts, like)
 
     joined = components(links)
     apart = shared.join(joined, F.col("set_id") == F.col("node"), "left").select(
@@ -287,8 +284,8 @@ def similarity_classes(docs: DataFrame, like: Similarity = Similarity()) -> Data
     open_tiles = (apart.groupBy("tile").agg(F.min("component").alias("_low"), F.max("component").alias("_high"),
                                             F.count(F.lit(1)).alias("_n"), F.bit_xor(F.xxhash64("set_id")).alias("_members"))
                   .filter("_low <> _high").groupBy("_n", "_members").agg(F.min("tile").alias("tile")).select("tile"))
-    undecided = saved(apart.join(open_tiles, "tile").join(bitmaps.drop("wide"), "set_id"), "open-tiles")
-    links = links.unionByName(verified(possible_pairs(undecided, like), bitmaps, docs, firsts, like))
+    undecided = saved(apart.join(open_tiles, "tile").join(bitmaps, "set_id"), "open-tiles")
+    links = links.unionByName(verified(possible_pairs(undecided, like), docs, firsts, like))
 
     whole = components(links)
     classes = (nodes.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))

@@ -108,13 +108,15 @@ def test_near_copy_classes_equal_all_pairs(spark, like):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_classes(texts, like)
 
 
-def test_wide_bitmaps_never_overstate_the_difference():
+def test_wide_bitmaps_never_overstate_the_difference(spark):
     rng = np.random.default_rng(5)
+    rows = []
     for size, other in ((1100, 1300), (2000, 2100), (5000, 4000)):
         pool = np.unique(rng.integers(0, 2**63, 7000).astype(np.uint64))
         a, b = np.sort(pool[:size]), np.sort(pool[300:300 + other])
-        found = ngram_join.differing_bits(ngram_join.wide_bitmap(a), ngram_join.wide_bitmap(b))
-        assert 0 < found <= len(np.setxor1d(a, b))
+        rows.append(({"wide": ngram_join.wide_bitmap(a).tolist()}, {"wide": ngram_join.wide_bitmap(b).tolist()}, len(np.setxor1d(a, b))))
+    pairs = spark.createDataFrame(rows, "x struct<wide:array<long>>, y struct<wide:array<long>>, differing int")
+    assert all(0 < r.found <= r.differing for r in pairs.select("differing", ngram_join.differing_bits().alias("found")).collect())
     assert ngram_join.wide_bitmap(pool[:1024]) is None
 
 
