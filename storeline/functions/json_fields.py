@@ -21,13 +21,13 @@ WHOLE_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 def parse_body(body: Column | str) -> Column:
     """Body text to VARIANT; null unless the whole text is one JSON value.
 
-    The parser ignores text after a value, so the body is parsed as the
-    first of two list elements, and the second must follow it.
+    The parser ignores text after a value, so the body is parsed as the first of two list elements, and
+    the second must follow it. That is a hash of the body, which no body can hold itself.
     """
     text = F.col(body) if isinstance(body, str) else body
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(', "end of body"]')))
-    whole = (F.try_variant_get(pair, "$[1]", "string") == "end of body") & F.try_variant_get(pair, "$[2]", "variant").isNull()
-    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+    end = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(pair, "$[1]", "bigint") == end, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def field(value: Column, name: str) -> Column:

@@ -256,3 +256,9 @@ def store_after(store: Store, judged: DataFrame) -> Store:
     role = F.when(F.col("action") == "register_customer", F.lit(1)).otherwise(F.lit(3)).cast("bigint")
     added = registered_store(store, done.filter("is_registration").withColumn("role_id", role))
     return deleted_store(added, done.filter("not is_registration"))
+
+
+def accounts_after_requests(store: Store) -> DataFrame:
+    """Profile and role names of every account that exists once the whole account log has been applied."""
+    judged = materialize(judge_operations(account_operations(distinct_requests(store.auth_requests)), store))
+    return account_roles(store_after(store, judged))

@@ -262,3 +262,21 @@ def courier_delivery_times(store: Store) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("deliveries"),
                  F.avg("_hours").alias("mean_hours"),
                  F.max("_hours").alias("max_hours")))
+
+
+def stale_paid_orders(store: Store, days: int = 7) -> DataFrame:
+    """Orders that were paid more than ``days`` times 24 hours before the latest request and that no courier has picked up.
+
+    An order paid in the log counts from that request, another one from the stored time of its payment.
+    """
+    verdicts, milestones = replay_events(store)
+    after = advance_state(stored_order_state(store), milestones).filter("status = 'CREATED' and paid")
+    logged = verdicts.filter("error is null").select(F.col("seq").alias("paid_seq"), F.col("ts").alias("_logged"))
+    latest = store.store_requests.agg(F.unix_micros(F.max("ts"))).scalar()
+    day = 24 * 3_600_000_000
+    paid = (after.select("order_id", "amount", "paid_seq").join(logged, "paid_seq", "left")
+            .join(store.escrow_payments, "order_id", "left").join(store.shop_orders.select("order_id", "email"), "order_id")
+            .withColumn("paid_at", F.coalesce("_logged", "requested_at"))
+            .withColumn("_waiting", latest - F.unix_micros("paid_at")))
+    return paid.filter(F.col("_waiting") > days * day).select(
+        "order_id", "email", "amount", "paid_at", F.floor(F.col("_waiting") / day).cast("int").alias("waiting_days"))

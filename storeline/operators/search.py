@@ -112,10 +112,10 @@ def pattern_matches(terms: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def search_requests(store: Store) -> DataFrame:
-    """Distinct search requests with their name and category (empty unless a string)."""
+    """Distinct search requests with their time, name and category (empty unless a string)."""
     reqs = distinct_requests(store.store_requests, ["search"])
-    body = reqs.select("seq", "email", parse_body("body").alias("_v"))
-    return body.select("seq", "email",
+    body = reqs.select("seq", "ts", "email", parse_body("body").alias("_v"))
+    return body.select("seq", "ts", "email",
                        F.coalesce(as_string(field(F.col("_v"), "name")), F.lit("")).alias("name"),
                        F.coalesce(as_string(field(F.col("_v"), "category")), F.lit("")).alias("category"))
 
@@ -146,7 +146,7 @@ def batch_search(store: Store) -> DataFrame:
     are counted per search and category where they are found, never stored.
     """
     reqs = materialize(search_requests(store).select(
-        "*", _same_search(F.col("name"), "").alias("_name"), _same_search(F.col("category"), "%").alias("_category")))
+        "seq", "email", "name", "category", _same_search(F.col("name"), "").alias("_name"), _same_search(F.col("category"), "%").alias("_category")))
     params = materialize(reqs.select("_name", "_category").distinct().withColumn("pair_id", F.monotonically_increasing_id()))
     products = materialize(_categorized_products(store))
     categories = store.categories.select(F.col("category_id").alias("key"), F.col("name").alias("text"))

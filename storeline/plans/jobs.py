@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from storeline.operators import accounts, catalog, intake, lifecycle, orders, reports
+from storeline.operators import accounts, catalog, catalog_updates, intake, lifecycle, orders, reports
 from storeline.operators.audit import validate_store
 from storeline.session import ensure_checkpoint_dir, materialize
 from storeline.sources.logs import distinct_requests, land_requests
@@ -55,6 +55,14 @@ def import_catalog_job(spark: SparkSession, root: str, out: str) -> None:
     write_store(catalog.imported_store(store), out, ["products", "categories", "product_categories"])
 
 
+def replay_catalog_updates_job(spark: SparkSession, root: str, out: str) -> None:
+    """Verdicts for the logged catalog updates, and the store with every accepted file imported."""
+    store = Store.open(spark, root)
+    verdicts, imported = catalog_updates.judged_updates(store)
+    write_table(verdicts, out, "catalog_update_verdicts")
+    write_store(catalog_updates.updated_catalog(store, imported), out, ["products", "categories", "product_categories"])
+
+
 def place_orders_job(spark: SparkSession, root: str, out: str) -> None:
     """Order verdicts, and the store with accepted orders, lines and escrow rows appended."""
     store = Store.open(spark, root)
@@ -118,6 +126,7 @@ JOBS = {
     "order_history": order_history_documents,
     "apply_order_events": apply_order_events_job,
     "import_catalog": import_catalog_job,
+    "replay_catalog_updates": replay_catalog_updates_job,
     "place_orders": place_orders_job,
     "register_accounts": register_accounts_job,
     "delete_accounts": delete_accounts_job,

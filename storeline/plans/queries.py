@@ -7,263 +7,105 @@ the store lazily, so only the tables and columns a job reads are scanned.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from storeline.operators import (accounts, audit, catalog, intake, lifecycle, orders, payouts,
-                                 reports, search, traffic)
+from storeline.operators import (accounts, audit, baskets, buyers, catalog, catalog_updates, conversion, intake, lifecycle,
+                                 orders, payouts, reports, search, traffic)
+from storeline.session import fresh_folder
+from storeline.sources.snapshot import parquet_reader, snapshot_tables
 from storeline.sources.tables import Store
 
 
-def _store(spark: SparkSession, root: str) -> Store:
-    return Store.open(spark, root)
+def on_store(job: Callable[[Store], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """``job`` as a function of the session and the store's folder."""
+    return lambda spark, root: job(Store.open(spark, root))
 
 
 # ---- sales reports
-def product_statistics(spark: SparkSession, root: str) -> DataFrame:
-    return reports.product_statistics(_store(spark, root))
-
-
-def category_statistics(spark: SparkSession, root: str) -> DataFrame:
-    return reports.category_statistics(_store(spark, root))
-
-
-def top_selling_products(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_selling_products(_store(spark, root))
-
-
-def category_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return reports.category_revenue(_store(spark, root))
-
-
-def daily_order_counts(spark: SparkSession, root: str) -> DataFrame:
-    return reports.daily_order_counts(_store(spark, root))
-
-
-def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.customer_order_summary(_store(spark, root))
-
-
-def order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return reports.order_value_quantiles(_store(spark, root))
-
-
-def approx_distinct_buyers(spark: SparkSession, root: str) -> DataFrame:
-    return reports.approx_distinct_buyers(_store(spark, root))
-
-
-def product_statistics_after_events(spark: SparkSession, root: str) -> DataFrame:
-    store = _store(spark, root)
-    return reports.product_statistics(store, lifecycle.statuses_after_events(store))
-
-
-def category_statistics_after_events(spark: SparkSession, root: str) -> DataFrame:
-    store = _store(spark, root)
-    return reports.category_statistics(store, lifecycle.statuses_after_events(store))
-
+product_statistics = on_store(reports.product_statistics)
+category_statistics = on_store(reports.category_statistics)
+top_selling_products = on_store(reports.top_selling_products)
+category_revenue = on_store(reports.category_revenue)
+daily_order_counts = on_store(reports.daily_order_counts)
+customer_order_summary = on_store(reports.customer_order_summary)
+order_value_quantiles = on_store(reports.order_value_quantiles)
+approx_distinct_buyers = on_store(reports.approx_distinct_buyers)
+product_statistics_after_events = on_store(lambda store: reports.product_statistics(store, lifecycle.statuses_after_events(store)))
+category_statistics_after_events = on_store(lambda store: reports.category_statistics(store, lifecycle.statuses_after_events(store)))
+products_bought_together = on_store(baskets.products_bought_together)
+buyer_retention = on_store(buyers.buyer_retention)
+repeat_buyers = on_store(buyers.repeat_buyers)
 
 # ---- catalog
-def search_products(spark: SparkSession, root: str) -> DataFrame:
-    return search.search_products(_store(spark, root))
-
-
-def search_categories(spark: SparkSession, root: str) -> DataFrame:
-    return search.search_categories(_store(spark, root))
-
-
-def batch_search(spark: SparkSession, root: str) -> DataFrame:
-    return search.batch_search(_store(spark, root))
-
-
-def top_search_terms(spark: SparkSession, root: str) -> DataFrame:
-    return search.top_search_terms(_store(spark, root))
-
-
-def parse_catalog_lines(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.parse_catalog_lines(_store(spark, root))
-
-
-def validate_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.validate_catalog(_store(spark, root))
-
-
-def import_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.import_catalog(_store(spark, root))
-
-
-def duplicate_product_links(spark: SparkSession, root: str) -> DataFrame:
-    return audit.duplicate_product_links(_store(spark, root))
-
-
-def duplicate_category_names(spark: SparkSession, root: str) -> DataFrame:
-    return audit.duplicate_category_names(_store(spark, root))
-
-
-def category_product_counts(spark: SparkSession, root: str) -> DataFrame:
-    return audit.category_product_counts(_store(spark, root))
-
-
-def products_without_categories(spark: SparkSession, root: str) -> DataFrame:
-    return audit.products_without_categories(_store(spark, root))
-
-
-def validate_store(spark: SparkSession, root: str) -> DataFrame:
-    return audit.validate_store(_store(spark, root))
-
+search_products = on_store(search.search_products)
+search_categories = on_store(search.search_categories)
+batch_search = on_store(search.batch_search)
+top_search_terms = on_store(search.top_search_terms)
+parse_catalog_lines = on_store(catalog.parse_catalog_lines)
+validate_catalog = on_store(catalog.validate_catalog)
+import_catalog = on_store(catalog.import_catalog)
+duplicate_product_links = on_store(audit.duplicate_product_links)
+duplicate_category_names = on_store(audit.duplicate_category_names)
+category_product_counts = on_store(audit.category_product_counts)
+products_without_categories = on_store(audit.products_without_categories)
+validate_store = on_store(audit.validate_store)
+replay_catalog_updates = on_store(catalog_updates.replay_catalog_updates)
 
 # ---- orders
-def order_history(spark: SparkSession, root: str) -> DataFrame:
-    return orders.order_history(_store(spark, root))
-
-
-def orders_to_deliver(spark: SparkSession, root: str) -> DataFrame:
-    return orders.orders_to_deliver(_store(spark, root))
-
-
-def unpaid_created_orders(spark: SparkSession, root: str) -> DataFrame:
-    return orders.unpaid_created_orders(_store(spark, root))
-
-
-def orphan_order_emails(spark: SparkSession, root: str) -> DataFrame:
-    return orders.orphan_order_emails(_store(spark, root))
-
-
-def order_line_values(spark: SparkSession, root: str) -> DataFrame:
-    return orders.order_line_values(_store(spark, root))
-
-
-def order_total_check(spark: SparkSession, root: str) -> DataFrame:
-    return orders.order_total_check(_store(spark, root))
-
-
-def parse_order_requests(spark: SparkSession, root: str) -> DataFrame:
-    return intake.parse_order_requests(_store(spark, root))
-
-
-def validate_orders(spark: SparkSession, root: str) -> DataFrame:
-    return intake.validate_orders(_store(spark, root))
-
-
-def place_orders(spark: SparkSession, root: str) -> DataFrame:
-    return intake.place_orders(_store(spark, root))
-
-
-def answer_status_requests(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.answer_status_requests(_store(spark, root))
-
+order_history = on_store(orders.order_history)
+orders_to_deliver = on_store(orders.orders_to_deliver)
+unpaid_created_orders = on_store(orders.unpaid_created_orders)
+orphan_order_emails = on_store(orders.orphan_order_emails)
+order_line_values = on_store(orders.order_line_values)
+order_total_check = on_store(orders.order_total_check)
+parse_order_requests = on_store(intake.parse_order_requests)
+validate_orders = on_store(intake.validate_orders)
+place_orders = on_store(intake.place_orders)
+answer_status_requests = on_store(traffic.answer_status_requests)
 
 # ---- lifecycle and payouts
-def parse_order_events(spark: SparkSession, root: str) -> DataFrame:
-    return lifecycle.parse_order_events(_store(spark, root))
-
-
-def apply_order_events(spark: SparkSession, root: str) -> DataFrame:
-    return lifecycle.apply_order_events(_store(spark, root))
-
-
-def order_state_after_events(spark: SparkSession, root: str) -> DataFrame:
-    return lifecycle.order_state_after_events(_store(spark, root))
-
-
-def order_milestones(spark: SparkSession, root: str) -> DataFrame:
-    return lifecycle.order_milestones(_store(spark, root))
-
-
-def payouts_from_events(spark: SparkSession, root: str) -> DataFrame:
-    return lifecycle.payouts_from_events(_store(spark, root))
-
-
-def courier_pickup_activity(spark: SparkSession, root: str) -> DataFrame:
-    return lifecycle.courier_pickup_activity(_store(spark, root))
-
-
-def wallet_audit(spark: SparkSession, root: str) -> DataFrame:
-    return lifecycle.wallet_audit(_store(spark, root))
-
-
-def replay_store_log(spark: SparkSession, root: str) -> DataFrame:
-    verdicts, _, _ = lifecycle.replay_store_log(_store(spark, root))
-    return verdicts
-
-
-def settle_orders(spark: SparkSession, root: str) -> DataFrame:
-    return payouts.settle_orders(_store(spark, root))
-
-
-def courier_payouts(spark: SparkSession, root: str) -> DataFrame:
-    return payouts.courier_payouts(_store(spark, root))
-
-
-def escrow_held_funds(spark: SparkSession, root: str) -> DataFrame:
-    return payouts.escrow_held_funds(_store(spark, root))
-
+parse_order_events = on_store(lifecycle.parse_order_events)
+apply_order_events = on_store(lifecycle.apply_order_events)
+order_state_after_events = on_store(lifecycle.order_state_after_events)
+order_milestones = on_store(lifecycle.order_milestones)
+payouts_from_events = on_store(lifecycle.payouts_from_events)
+courier_pickup_activity = on_store(lifecycle.courier_pickup_activity)
+wallet_audit = on_store(lifecycle.wallet_audit)
+replay_store_log = on_store(lambda store: lifecycle.replay_store_log(store)[0])
+settle_orders = on_store(payouts.settle_orders)
+courier_payouts = on_store(payouts.courier_payouts)
+escrow_held_funds = on_store(payouts.escrow_held_funds)
+stale_paid_orders = on_store(lifecycle.stale_paid_orders)
 
 # ---- accounts and roles
-def account_roles(spark: SparkSession, root: str) -> DataFrame:
-    return accounts.account_roles(_store(spark, root))
-
-
-def accounts_without_roles(spark: SparkSession, root: str) -> DataFrame:
-    return accounts.accounts_without_roles(_store(spark, root))
-
-
-def email_audit(spark: SparkSession, root: str) -> DataFrame:
-    return accounts.email_audit(_store(spark, root))
-
-
-def check_roles(spark: SparkSession, root: str) -> DataFrame:
-    return accounts.check_roles(_store(spark, root))
-
-
-def role_denials_by_account(spark: SparkSession, root: str) -> DataFrame:
-    return accounts.role_denials_by_account(_store(spark, root))
-
-
-def register_accounts(spark: SparkSession, root: str) -> DataFrame:
-    return accounts.register_accounts(_store(spark, root))
-
-
-def delete_accounts(spark: SparkSession, root: str) -> DataFrame:
-    return accounts.delete_accounts(_store(spark, root))
-
-
-def replay_account_requests(spark: SparkSession, root: str) -> DataFrame:
-    return accounts.replay_account_requests(_store(spark, root))
-
+account_roles = on_store(accounts.account_roles)
+accounts_without_roles = on_store(accounts.accounts_without_roles)
+email_audit = on_store(accounts.email_audit)
+check_roles = on_store(accounts.check_roles)
+role_denials_by_account = on_store(accounts.role_denials_by_account)
+register_accounts = on_store(accounts.register_accounts)
+delete_accounts = on_store(accounts.delete_accounts)
+replay_account_requests = on_store(accounts.replay_account_requests)
+accounts_after_requests = on_store(accounts.accounts_after_requests)
 
 # ---- traffic
-def ingest_store_requests(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.ingest_store_requests(_store(spark, root))
-
-
-def ingest_auth_requests(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.ingest_auth_requests(_store(spark, root))
-
-
-def request_volume_by_action(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.request_volume_by_action(_store(spark, root))
-
-
-def heavy_hitter_senders(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.heavy_hitter_senders(_store(spark, root))
+ingest_store_requests = on_store(traffic.ingest_store_requests)
+ingest_auth_requests = on_store(traffic.ingest_auth_requests)
+request_volume_by_action = on_store(traffic.request_volume_by_action)
+heavy_hitter_senders = on_store(traffic.heavy_hitter_senders)
+rejection_summary = on_store(traffic.rejection_summary)
 
-
-def rejection_summary(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.rejection_summary(_store(spark, root))
+# ---- snapshot
 
 
-# ---- snapshot
 def live_store_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Copy the live tables (here the Parquet export under ``root``) to a fresh snapshot folder."""
-    from storeline.session import fresh_folder
-    from storeline.sources.snapshot import parquet_reader, snapshot_tables
-
     return snapshot_tables(spark, parquet_reader(root), fresh_folder(spark, "snapshot"))
 
 
-# ---- added reports
-def courier_delivery_times(spark: SparkSession, root: str) -> DataFrame:
-    return lifecycle.courier_delivery_times(_store(spark, root))
-
-
-def zero_result_searches(spark: SparkSession, root: str) -> DataFrame:
-    return search.zero_result_searches(_store(spark, root))
+# ---- searches and deliveries
+courier_delivery_times = on_store(lifecycle.courier_delivery_times)
+zero_result_searches = on_store(search.zero_result_searches)
+search_conversion = on_store(conversion.search_conversion)

@@ -34,7 +34,9 @@ LOG_SCHEMAS: dict[str, str] = {
     "auth_requests": "seq BIGINT, ts TIMESTAMP, email STRING, action STRING, body STRING",
 }
 
-SCHEMAS: dict[str, str] = {**STORED_SCHEMAS, **LOG_SCHEMAS}
+SCHEMAS: dict[str, str] = {**STORED_SCHEMAS, **LOG_SCHEMAS,
+                           # When the request that paid a stored order was received.
+                           "escrow_payments": "order_id BIGINT, requested_at TIMESTAMP"}
 
 # The three seeded roles: id and name.
 ROLE_ROWS = [(1, "customer"), (2, "owner"), (3, "courier")]

@@ -6,6 +6,7 @@ dict of state) and share no code with the Spark jobs.
 
 from __future__ import annotations
 
+import datetime as dt
 import decimal
 import json
 import math
@@ -416,3 +417,49 @@ def replay_store_log(requests, orders, escrow, products, accounts, user_roles, r
             ev = parse_event(r)
             out.append((r["seq"], r["action"], ev["order_id"], step(state, ev)))
     return out
+
+
+# ------------------------------------------------------------------ catalog updates and searches
+
+def replay_updates(requests, uploads, product_names, granted):
+    """(seq, file, error, products) of each update request, importing accepted files one after the other."""
+    lines, catalog, out = {}, {n.lower() for n in product_names}, []
+    for r in sorted(uploads, key=lambda r: r["line_no"]):
+        lines.setdefault(r["file"], []).append(r)
+    for r in distinct_by_seq(requests):
+        if r["action"] != "update":
+            continue
+        file = get(load(r["body"]), "file")
+        file = file if isinstance(file, str) else None
+        error, own = role_error(r["email"], "update", granted), lines.get(file, [])
+        if error is None and not own:
+            error = "Field file is missing."
+        if error is None:
+            checked = validate_catalog(own, catalog)
+            error = checked[0]["file_error"]
+            if error is None:
+                catalog |= {line["name"].lower() for line in checked}
+        out.append((r["seq"], file, error, 0 if error else len(own)))
+    return out
+
+
+def search_conversion(tables, hours):
+    """(name, category, searches, converted) by looking at every order of each search's sender."""
+    granted = sender_roles(tables["accounts"], tables["user_roles"], tables["roles"])
+    prices = {p["product_id"]: p["price"] for p in tables["products"]}
+    log, orders, returned, counts = distinct_by_seq(tables["store_requests"]), {}, {}, {}
+    for r in log:
+        if r["action"] == "order" and role_error(r["email"], "order", granted) is None and validate_order(r, prices)[0] is None:
+            items = {positive_state(get(i, "id"), 64)[1] for i in get(load(r["body"]), "requests")}
+            orders.setdefault(r["email"].lower(), []).append((r["ts"], items))
+    for r in log:
+        if r["action"] != "search" or r["email"] is None:
+            continue
+        body = load(r["body"])
+        key = tuple(v.lower() if isinstance(v, str) else "" for v in (get(body, "name"), get(body, "category")))
+        later = [items for ts, items in orders.get(r["email"].lower(), []) if r["ts"] < ts <= r["ts"] + dt.timedelta(hours=hours)]
+        if later and key not in returned:
+            returned[key] = set(search(tables["products"], tables["product_categories"], tables["categories"], *key)[0])
+        searches, converted = counts.get(key, (0, 0))
+        counts[key] = (searches + 1, converted + any(items & returned[key] for items in later))
+    return [(*key, *found) for key, found in counts.items()]
