@@ -18,84 +18,84 @@ from storeline.sources.snapshot import parquet_reader, snapshot_tables
 from storeline.sources.tables import Store
 
 
-def on_store(job: Callable[[Store], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+def _on_store(job: Callable[[Store], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
     """``job`` as a function of the session and the store's folder."""
     return lambda spark, root: job(Store.open(spark, root))
 
 
 # ---- sales reports
-product_statistics = on_store(reports.product_statistics)
-category_statistics = on_store(reports.category_statistics)
-top_selling_products = on_store(reports.top_selling_products)
-category_revenue = on_store(reports.category_revenue)
-daily_order_counts = on_store(reports.daily_order_counts)
-customer_order_summary = on_store(reports.customer_order_summary)
-order_value_quantiles = on_store(reports.order_value_quantiles)
-approx_distinct_buyers = on_store(reports.approx_distinct_buyers)
-product_statistics_after_events = on_store(lambda store: reports.product_statistics(store, lifecycle.statuses_after_events(store)))
-category_statistics_after_events = on_store(lambda store: reports.category_statistics(store, lifecycle.statuses_after_events(store)))
-products_bought_together = on_store(baskets.products_bought_together)
-buyer_retention = on_store(buyers.buyer_retention)
-repeat_buyers = on_store(buyers.repeat_buyers)
+product_statistics = _on_store(reports.product_statistics)
+category_statistics = _on_store(reports.category_statistics)
+top_selling_products = _on_store(reports.top_selling_products)
+category_revenue = _on_store(reports.category_revenue)
+daily_order_counts = _on_store(reports.daily_order_counts)
+customer_order_summary = _on_store(reports.customer_order_summary)
+order_value_quantiles = _on_store(reports.order_value_quantiles)
+approx_distinct_buyers = _on_store(reports.approx_distinct_buyers)
+product_statistics_after_events = _on_store(lambda store: reports.product_statistics(store, lifecycle.statuses_after_events(store)))
+category_statistics_after_events = _on_store(lambda store: reports.category_statistics(store, lifecycle.statuses_after_events(store)))
+products_bought_together = _on_store(baskets.products_bought_together)
+buyer_retention = _on_store(buyers.buyer_retention)
+repeat_buyers = _on_store(buyers.repeat_buyers)
 
 # ---- catalog
-search_products = on_store(search.search_products)
-search_categories = on_store(search.search_categories)
-batch_search = on_store(search.batch_search)
-top_search_terms = on_store(search.top_search_terms)
-parse_catalog_lines = on_store(catalog.parse_catalog_lines)
-validate_catalog = on_store(catalog.validate_catalog)
-import_catalog = on_store(catalog.import_catalog)
-duplicate_product_links = on_store(audit.duplicate_product_links)
-duplicate_category_names = on_store(audit.duplicate_category_names)
-category_product_counts = on_store(audit.category_product_counts)
-products_without_categories = on_store(audit.products_without_categories)
-validate_store = on_store(audit.validate_store)
-replay_catalog_updates = on_store(catalog_updates.replay_catalog_updates)
+search_products = _on_store(search.search_products)
+search_categories = _on_store(search.search_categories)
+batch_search = _on_store(search.batch_search)
+top_search_terms = _on_store(search.top_search_terms)
+parse_catalog_lines = _on_store(catalog.parse_catalog_lines)
+validate_catalog = _on_store(catalog.validate_catalog)
+import_catalog = _on_store(catalog.import_catalog)
+duplicate_product_links = _on_store(audit.duplicate_product_links)
+duplicate_category_names = _on_store(audit.duplicate_category_names)
+category_product_counts = _on_store(audit.category_product_counts)
+products_without_categories = _on_store(audit.products_without_categories)
+validate_store = _on_store(audit.validate_store)
+replay_catalog_updates = _on_store(catalog_updates.replay_catalog_updates)
 
 # ---- orders
-order_history = on_store(orders.order_history)
-orders_to_deliver = on_store(orders.orders_to_deliver)
-unpaid_created_orders = on_store(orders.unpaid_created_orders)
-orphan_order_emails = on_store(orders.orphan_order_emails)
-order_line_values = on_store(orders.order_line_values)
-order_total_check = on_store(orders.order_total_check)
-parse_order_requests = on_store(intake.parse_order_requests)
-validate_orders = on_store(intake.validate_orders)
-place_orders = on_store(intake.place_orders)
-answer_status_requests = on_store(traffic.answer_status_requests)
+order_history = _on_store(orders.order_history)
+orders_to_deliver = _on_store(orders.orders_to_deliver)
+unpaid_created_orders = _on_store(orders.unpaid_created_orders)
+orphan_order_emails = _on_store(orders.orphan_order_emails)
+order_line_values = _on_store(orders.order_line_values)
+order_total_check = _on_store(orders.order_total_check)
+parse_order_requests = _on_store(intake.parse_order_requests)
+validate_orders = _on_store(intake.validate_orders)
+place_orders = _on_store(intake.place_orders)
+answer_status_requests = _on_store(traffic.answer_status_requests)
 
 # ---- lifecycle and payouts
-parse_order_events = on_store(lifecycle.parse_order_events)
-apply_order_events = on_store(lifecycle.apply_order_events)
-order_state_after_events = on_store(lifecycle.order_state_after_events)
-order_milestones = on_store(lifecycle.order_milestones)
-payouts_from_events = on_store(lifecycle.payouts_from_events)
-courier_pickup_activity = on_store(lifecycle.courier_pickup_activity)
-wallet_audit = on_store(lifecycle.wallet_audit)
-replay_store_log = on_store(lambda store: lifecycle.replay_store_log(store)[0])
-settle_orders = on_store(payouts.settle_orders)
-courier_payouts = on_store(payouts.courier_payouts)
-escrow_held_funds = on_store(payouts.escrow_held_funds)
-stale_paid_orders = on_store(lifecycle.stale_paid_orders)
+parse_order_events = _on_store(lifecycle.parse_order_events)
+apply_order_events = _on_store(lifecycle.apply_order_events)
+order_state_after_events = _on_store(lifecycle.order_state_after_events)
+order_milestones = _on_store(lifecycle.order_milestones)
+payouts_from_events = _on_store(lifecycle.payouts_from_events)
+courier_pickup_activity = _on_store(lifecycle.courier_pickup_activity)
+wallet_audit = _on_store(lifecycle.wallet_audit)
+replay_store_log = _on_store(lambda store: lifecycle.replay_store_log(store)[0])
+settle_orders = _on_store(payouts.settle_orders)
+courier_payouts = _on_store(payouts.courier_payouts)
+escrow_held_funds = _on_store(payouts.escrow_held_funds)
+stale_paid_orders = _on_store(lifecycle.stale_paid_orders)
 
 # ---- accounts and roles
-account_roles = on_store(accounts.account_roles)
-accounts_without_roles = on_store(accounts.accounts_without_roles)
-email_audit = on_store(accounts.email_audit)
-check_roles = on_store(accounts.check_roles)
-role_denials_by_account = on_store(accounts.role_denials_by_account)
-register_accounts = on_store(accounts.register_accounts)
-delete_accounts = on_store(accounts.delete_accounts)
-replay_account_requests = on_store(accounts.replay_account_requests)
-accounts_after_requests = on_store(accounts.accounts_after_requests)
+account_roles = _on_store(accounts.account_roles)
+accounts_without_roles = _on_store(accounts.accounts_without_roles)
+email_audit = _on_store(accounts.email_audit)
+check_roles = _on_store(accounts.check_roles)
+role_denials_by_account = _on_store(accounts.role_denials_by_account)
+register_accounts = _on_store(accounts.register_accounts)
+delete_accounts = _on_store(accounts.delete_accounts)
+replay_account_requests = _on_store(accounts.replay_account_requests)
+accounts_after_requests = _on_store(accounts.accounts_after_requests)
 
 # ---- traffic
-ingest_store_requests = on_store(traffic.ingest_store_requests)
-ingest_auth_requests = on_store(traffic.ingest_auth_requests)
-request_volume_by_action = on_store(traffic.request_volume_by_action)
-heavy_hitter_senders = on_store(traffic.heavy_hitter_senders)
-rejection_summary = on_store(traffic.rejection_summary)
+ingest_store_requests = _on_store(traffic.ingest_store_requests)
+ingest_auth_requests = _on_store(traffic.ingest_auth_requests)
+request_volume_by_action = _on_store(traffic.request_volume_by_action)
+heavy_hitter_senders = _on_store(traffic.heavy_hitter_senders)
+rejection_summary = _on_store(traffic.rejection_summary)
 
 # ---- snapshot
 
@@ -106,6 +106,6 @@ def live_store_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---- searches and deliveries
-courier_delivery_times = on_store(lifecycle.courier_delivery_times)
-zero_result_searches = on_store(search.zero_result_searches)
-search_conversion = on_store(conversion.search_conversion)
+courier_delivery_times = _on_store(lifecycle.courier_delivery_times)
+zero_result_searches = _on_store(search.zero_result_searches)
+search_conversion = _on_store(conversion.search_conversion)

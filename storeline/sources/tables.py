@@ -100,10 +100,14 @@ def roles_frame(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(ROLE_ROWS, STORED_SCHEMAS["roles"])
 
 
-def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The table at ``path``, or an empty frame with ``schema`` before its first write."""
+def read_if_exists(spark: SparkSession, path: str, schema, base: str | None = None) -> DataFrame:
+    """The table at ``path``, or an empty frame with ``schema`` before its first write.
+
+    ``base`` names the table's folder if ``path`` picks some of its partitions.
+    """
+    reader = spark.read.schema(schema)
     try:
-        return spark.read.schema(schema).parquet(path)
+        return (reader.option("basePath", base) if base else reader).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

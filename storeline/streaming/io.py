@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.sources.tables import SCHEMAS, read_if_exists
 
+# Folders that keyed rows are spread over. A micro-batch reads and writes only those of its own keys.
+BUCKETS = 64
+
 
 def log_stream(spark: SparkSession, folder: str, table: str, pattern: str | None = None,
                files_per_batch: int | None = None) -> DataFrame:
@@ -42,10 +45,36 @@ def append_new(batch: DataFrame, path: str, keys: list[str]) -> None:
     batch.unpersist()
 
 
-def earlier_epochs(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """Rows with their ``epoch`` that micro-batches wrote under ``path``, of batches below ``before`` if given."""
-    rows = read_if_exists(spark, path, f"{schema}, epoch bigint")
-    return rows if before is None else rows.filter(F.col("epoch") < before)
+def bucket_of(key: str) -> Column:
+    """The bucket that holds all rows of a key."""
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
+def write_epoch(rows: DataFrame, key: str, path: str, epoch: int) -> None:
+    """Write what micro-batch ``epoch`` found, one folder for each bucket of ``key``; a repeated batch replaces its own rows."""
+    placed = rows.withColumns({"bucket": bucket_of(key), "epoch": F.lit(epoch).cast("bigint")})
+    (placed.hint("rebalance", "bucket").write.partitionBy("bucket", "epoch").mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(path))
+
+
+def read_epochs(spark: SparkSession, path: str, schema: str, buckets: list[int] | None = None) -> DataFrame:
+    """Rows with their ``epoch`` that ``write_epoch`` stored; with ``buckets``, no other folder is listed or read."""
+    within = "" if buckets is None else "/{" + ",".join(f"bucket={b}" for b in [*buckets, "none"]) + "}"
+    rows = read_if_exists(spark, f"{path}{within}", f"{schema}, bucket int, epoch bigint", base=path)
+    return rows.drop("bucket")
+
+
+def keep_start(spark: SparkSession, out: str, tables: dict[str, tuple[DataFrame, str]]) -> None:
+    """Copy the tables that a stream starts from, by buckets of their key, unless an earlier run has done so.
+
+    A stream that is started again goes on from this copy. So it does not matter whether the store it is then given
+    holds the effects of requests that it has judged already.
+    """
+    for name, (rows, key) in tables.items():
+        done = f"{out}/start/{name}-complete"
+        if read_if_exists(spark, done, "id bigint").isEmpty():
+            write_epoch(rows, key, f"{out}/start/{name}", -1)
+            spark.range(1).write.mode("overwrite").parquet(done)
 
 
 def newest(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -55,14 +84,6 @@ def newest(rows: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, "_row.*").select([c for c in rows.columns if c != "epoch"])
 
 
-def not_landed(batch: DataFrame, landed: DataFrame) -> DataFrame:
-    """Rows of ``batch`` whose seq has not landed; only the batch's range of seqs is read from ``landed``."""
-    lowest, highest = batch.agg(F.min("seq"), F.max("seq")).first()
-    if lowest is None:
-        return batch
-    return batch.join(landed.filter(F.col("seq").between(lowest, highest)).select("seq"), "seq", "left_anti")
-
-
 def run_to_end(query_builder, checkpoint: str):
     """Start a stream with ``checkpoint``, process everything available, and stop it."""
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -1,11 +1,9 @@
 """Sales reports kept current while order events stream in.
 
-Only an accepted delivery changes a report: its order's lines move from
-waiting to sold, and add to the completed units of their categories (and back,
-if an event that arrives late undoes the delivery).  Each
-micro-batch therefore appends per-product deltas (keyed by batch and
-product, so a replayed batch adds nothing) and writes the updated reports;
-the report at any point is the stored starting report plus all deltas.
+Only an accepted delivery changes a report: its order's lines move from waiting to sold (and back, if an
+event that arrives late undoes the delivery). Units sold and waiting are stored per product after each micro-batch, and
+the next one adds its changes to them. Order lines are copied once, in buckets of their order, so a batch reads those of
+its own orders and not the whole table.
 """
 
 from __future__ import annotations
@@ -14,39 +12,35 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeline.operators import reports
-from storeline.sources.tables import Store
+from storeline.sources.tables import Store, read_if_exists
 from storeline.streaming import order_events
-from storeline.streaming.io import append_new, read_if_exists
+from storeline.streaming.io import keep_start, read_epochs
 
-DELTA_SCHEMA = "epoch bigint, product_id bigint, units bigint"
+LINE_SCHEMA = "order_id bigint, product_id bigint, quantity int"
+TOTAL_SCHEMA = "product_id bigint, sold bigint, waiting bigint"
 
 
-def _deltas(spark: SparkSession, out: str) -> DataFrame:
-    d = read_if_exists(spark, f"{out}/deltas", DELTA_SCHEMA)
-    return d.groupBy("product_id").agg(F.sum("units").alias("_delta"))
+def totals(spark: SparkSession, out: str, epoch: int | None = None) -> DataFrame:
+    """Units sold and waiting per ordered product after a micro-batch, by default the last one; -1 is the start."""
+    if epoch is None:
+        rows = read_if_exists(spark, f"{out}/totals", f"{TOTAL_SCHEMA}, epoch bigint")
+        epoch = rows.agg(F.coalesce(F.max("epoch"), F.lit(-1))).first()[0]
+    if epoch < 0:
+        return read_epochs(spark, f"{out}/start/totals", TOTAL_SCHEMA).drop("epoch")
+    return spark.read.schema(TOTAL_SCHEMA).parquet(f"{out}/totals/epoch={epoch}")
 
 
-def product_report(spark: SparkSession, store: Store, out: str) -> DataFrame:
+def product_report(spark: SparkSession, store: Store, out: str, epoch: int | None = None) -> DataFrame:
     """product_statistics after the events consumed so far."""
-    base = reports.units_by_product(store)
-    now = (base.join(_deltas(spark, out), "product_id", "left")
-           .select("product_id",
-                   (F.coalesce("sold", F.lit(0)) + F.coalesce("_delta", F.lit(0))).alias("sold"),
-                   (F.coalesce("waiting", F.lit(0)) - F.coalesce("_delta", F.lit(0))).alias("waiting")))
-    named = now.join(store.products.select("product_id", "name"), "product_id")
-    return (named.groupBy("name").agg(F.sum("sold").cast("bigint").alias("sold"),
-                                      F.sum("waiting").cast("bigint").alias("waiting"))
-            .orderBy("name"))
+    named = totals(spark, out, epoch).join(store.products.select("product_id", "name"), "product_id")
+    return named.groupBy("name").agg(F.sum("sold").alias("sold"), F.sum("waiting").alias("waiting")).orderBy("name")
 
 
-def category_report(spark: SparkSession, store: Store, out: str) -> DataFrame:
+def category_report(spark: SparkSession, store: Store, out: str, epoch: int | None = None) -> DataFrame:
     """category_statistics after the events consumed so far."""
-    base = reports.delivered_units(store)
-    extra = _deltas(spark, out).join(store.products.select("product_id"), "product_id", "left_semi")
-    units = (base.unionByName(extra.select("product_id", F.col("_delta").alias("units")))
-             .groupBy("product_id").agg(F.sum("units").alias("units")))
+    units = totals(spark, out, epoch).join(store.products.select("product_id"), "product_id", "left_semi")
     per_category = (store.product_categories.select("product_id", "category_id")
-                    .join(units, "product_id").groupBy("category_id").agg(F.sum("units").alias("units")))
+                    .join(units, "product_id").groupBy("category_id").agg(F.sum("sold").alias("units")))
     named = (store.categories.select("category_id", "name").join(per_category, "category_id", "left")
              .groupBy("name").agg(F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("completed")))
     ranking = Window.orderBy(F.desc("completed"), F.asc("name"))
@@ -55,20 +49,24 @@ def category_report(spark: SparkSession, store: Store, out: str) -> DataFrame:
 
 def run_report_stream(spark: SparkSession, store: Store, folder: str, out: str,
                       pattern: str | None = None, files_per_batch: int | None = None) -> None:
-    """Consume order events, appending deltas and writing both reports after every batch."""
+    """Consume order events, storing new totals and both reports after every batch."""
+    sums = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("sold", "waiting")]
+    keep_start(spark, out, {"lines": (store.order_lines.select("order_id", "product_id", "quantity"), "order_id"),
+                                         "totals": (reports.units_by_product(store).select("product_id", *sums), "product_id")})
 
-    def on_batch(states: DataFrame, epoch: int) -> None:
-        known = order_events.current_order_state(store, spark, out, before=epoch).select(
-            "order_id", (F.col("status") == "COMPLETE").alias("_was"))
-        change = (F.col("status") == "COMPLETE").cast("int") - F.col("_was").cast("int")
-        turned = (states.join(known, "order_id").select("order_id", change.alias("_change"))
-                  .filter(F.col("_change") != 0))
-        lines = store.order_lines.select("order_id", "product_id", "quantity")
-        deltas = (lines.join(turned, "order_id")
-                  .groupBy("product_id").agg(F.sum(F.col("quantity") * F.col("_change")).cast("bigint").alias("units"))
-                  .select(F.lit(epoch).cast("bigint").alias("epoch"), "product_id", "units"))
-        append_new(deltas, f"{out}/deltas", ["epoch", "product_id"])
-        product_report(spark, store, out).write.mode("overwrite").json(f"{out}/product_report/epoch={epoch}")
-        category_report(spark, store, out).write.mode("overwrite").json(f"{out}/category_report/epoch={epoch}")
+    def on_batch(states: DataFrame, buckets: list[int], epoch: int) -> None:
+        known = order_events.current_order_state(spark, out, buckets, before=epoch).select(
+            "order_id", (F.col("status") == reports.COMPLETE).cast("int").alias("_was"))
+        turned = (states.join(known, "order_id")
+                  .select("order_id", ((F.col("status") == reports.COMPLETE).cast("int") - F.col("_was")).alias("_change"))
+                  .filter("_change <> 0"))
+        units = F.sum(F.col("quantity") * F.col("_change"))
+        changes = (read_epochs(spark, f"{out}/start/lines", LINE_SCHEMA, buckets).join(turned, "order_id")
+                   .groupBy("product_id").agg(units.alias("sold"), (-units).alias("waiting")))
+        now = totals(spark, out, epoch - 1).unionByName(changes).groupBy("product_id").agg(
+            F.sum("sold").alias("sold"), F.sum("waiting").alias("waiting"))
+        now.write.mode("overwrite").parquet(f"{out}/totals/epoch={epoch}")
+        product_report(spark, store, out, epoch).write.mode("overwrite").json(f"{out}/product_report/epoch={epoch}")
+        category_report(spark, store, out, epoch).write.mode("overwrite").json(f"{out}/category_report/epoch={epoch}")
 
     order_events.run_order_event_stream(spark, store, folder, out, pattern, files_per_batch, on_batch=on_batch)

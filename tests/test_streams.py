@@ -7,10 +7,12 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from storeline.operators import accounts, catalog, intake, lifecycle, reports
 from storeline.sources.tables import Store
 from storeline.streaming import accounts_stream, catalog_stream, order_events, order_requests, role_checks, stats
+from storeline.streaming.io import bucket_of, read_epochs, write_epoch
 from tests.compare import multiset_diff
 from tests.conftest import data_root
 
@@ -79,7 +81,7 @@ def test_order_events_stream_matches_batch(spark, store):
     order_events.run_order_event_stream(spark, store, log, out, files_per_batch=1)
     got = order_events.verdicts(spark, out).collect()
     assert multiset_diff(got, lifecycle.apply_order_events(store).collect()) == ""
-    state = order_events.current_order_state(store, spark, out).collect()
+    state = order_events.current_order_state(spark, out).collect()
     assert multiset_diff(state, lifecycle.order_state_after_events(store).collect()) == ""
 
 
@@ -127,6 +129,47 @@ def test_report_streams_match_batch(spark, store):
     assert stats.category_report(spark, store, out).collect() == reports.category_statistics(store, statuses).collect()
 
 
+def test_streams_go_on_after_a_restart_on_their_own_tables(spark, store):
+    """The store given at the restart holds what the first half of the log has changed; nothing is judged twice."""
+    work, log, rest = staged(data_root(SF), "store_requests", "seq", parts=2)
+    out, tables = os.path.join(work, "out"), os.path.join(work, "tables")
+    stats.run_report_stream(spark, store, log, out)
+    order_events.write_order_tables(store, spark, out, tables)
+    updated = store.replace(**{t: spark.read.parquet(os.path.join(tables, f"{t}.parquet")) for t in ("shop_orders", "escrow")})
+    release(log, rest)
+    stats.run_report_stream(spark, updated, log, out)
+    assert multiset_diff(order_events.verdicts(spark, out).collect(), lifecycle.apply_order_events(store).collect()) == ""
+    expected = reports.product_statistics(store, lifecycle.statuses_after_events(store))
+    assert stats.product_report(spark, updated, out).collect() == expected.collect()
+
+    work, log, rest = staged(data_root(SF), "auth_requests", "seq", parts=2)
+    out, tables = os.path.join(work, "out"), os.path.join(work, "tables")
+    accounts_stream.run_account_stream(spark, store, log, out)
+    accounts_stream.write_account_tables(spark, out, tables)
+    updated = store.replace(**{t: spark.read.parquet(os.path.join(tables, f"{t}.parquet")) for t in ("accounts", "user_roles")})
+    release(log, rest)
+    accounts_stream.run_account_stream(spark, updated, log, out)
+    columns = ["seq", "action", "email", "error"]
+    expected = accounts.replay_account_requests(store).select(columns).collect()
+    assert multiset_diff(accounts_stream.verdicts(spark, out).select(columns).collect(), expected) == ""
+    people, links = accounts_stream.current_accounts(spark, out)
+    left = accounts.account_roles(store.replace(accounts=people, user_roles=links)).drop("user_id")
+    assert multiset_diff(left.collect(), accounts.accounts_after_requests(store).drop("user_id").collect()) == ""
+
+
+def test_a_batch_reads_only_its_own_buckets(spark):
+    folder = os.path.join(tempfile.mkdtemp(), "rows")
+    for epoch in range(3):
+        write_epoch(spark.range(200).select("id", F.lit(epoch).alias("n")), "id", folder, epoch)
+    write_epoch(spark.range(200).select("id", F.lit(9).alias("n")), "id", folder, 1)
+    bucket = spark.range(7, 8).select(bucket_of("id")).first()[0]
+    own = read_epochs(spark, folder, "id long, n int", [bucket])
+    assert {f"bucket={bucket}" in path for path in own.inputFiles()} == {True}
+    assert sorted((r.n, r.epoch) for r in own.filter("id = 7").collect()) == [(0, 0), (2, 2), (9, 1)]
+    assert read_epochs(spark, folder, "id long, n int").count() == 600
+    assert read_epochs(spark, folder, "id long, n int", []).count() == 0
+
+
 def test_role_check_stream_matches_batch(spark, store):
     work, log, rest = staged(data_root(SF), "store_requests", "seq")
     out = os.path.join(work, "out")
