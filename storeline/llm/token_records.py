@@ -36,6 +36,7 @@ from storeline.session import fresh_folder
 END_OF_TEXT = 1
 NO_ID = -2**63
 MEMO_WORDS = 800_000
+LINE_WORDS = 200
 
 _STOPS = b".,;:!?"
 
@@ -74,26 +75,49 @@ class WordEncoder:
         self.tokenizer.no_padding()
         if self.tokenizer.get_vocab_size() > 2**16:
             raise ValueError("the vocabulary has ids beyond two bytes")
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(2**16, bool)  # whether a token ends a stretch of letters
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.memo: dict[bytes, bytes] = {}
 
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word by itself."""
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(e.ids, "<u2").tobytes() for e in found]
+
+    def encode_letters(self, words: list[str]) -> list[bytes]:
+        """Ids of words that are letters only: they are encoded in long lines, which are cut after each last token."""
+        lines = [" ".join(words[i:i + LINE_WORDS]) for i in range(0, len(words), LINE_WORDS)]
+        found = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.concatenate([np.zeros(0, "<u2"), *(np.array(e.ids, "<u2") for e in found)]).astype("<u2")
+        ends = (2 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
+        if len(ends) != len(words):  # the library counts some character as no letter
+            return self.encode_words(words)
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+
     def learn(self, words: set[bytes]) -> None:
         """Encode new words; stops after a letter are tokens of their own, so they are cut off first."""
-        cut = {}
-        for word in words:
-            low = word if b"<" in word else word.lower()  # special strings are found before the case is changed
-            stem = low.rstrip(_STOPS)
-            cut[word] = (stem, low[len(stem):]) if stem[-1:].isalpha() else (low, b"")
-        new = list({part for parts in cut.values() for part in parts if part not in self.memo})
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.memo |= {part: np.array(e.ids, "<u2").tobytes() for part, e in zip(new, found, strict=True)}
-        self.memo |= {word: self.memo[stem] + self.memo[stops] for word, (stem, stops) in cut.items()}
+        stopped = [(word, stem) for word in words if len(stem := word.rstrip(_STOPS)) < len(word) and stem[-1:].isalpha()]
+        new = words.difference(word for word, _ in stopped)
+        new.update(stem for _, stem in stopped)
+        new.update({word[len(stem):] for word, stem in stopped})
+        texts = {word: word.decode("utf-8", "replace") for word in new.difference(self.memo)}
+        letters = [word for word, text in texts.items() if text.isalpha()]
+        other = [word for word, text in texts.items() if not text.isalpha()]
+        self.memo.update(zip(letters, self.encode_letters([texts[w] for w in letters]), strict=True))
+        self.memo.update(zip(other, self.encode_words([texts[w] for w in other]), strict=True))
+        self.memo.update({word: self.memo[stem] + self.memo[word[len(stem):]] for word, stem in stopped})
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 16-bit integers."""
         if len(self.memo) > MEMO_WORDS:
             self.memo.clear()
-        cut = [text.encode("utf-8", "replace").split() for text in texts]
-        self.learn({w for words in cut for w in words if w not in self.memo})
+        cut = []
+        for text in texts:
+            data = text.encode("utf-8", "replace")
+            cut.append((data if b"<" in data else data.lower()).split())  # special strings are found before the case is changed
+        self.learn(set().union(*cut).difference(self.memo))
         return [b"".join(map(self.memo.__getitem__, words)) for words in cut]
 
 
@@ -158,7 +182,8 @@ def index_of(read: DataFrame) -> DataFrame:
     rows = saved(read.select("file", "position", "doc_id", "before", F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"),
                              F.crc32("ids").alias("ids_crc32")), "records")
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("tokens"))
-    earlier = F.sum("tokens").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
+    # Spark pads part numbers to five digits, so longer names come later.
+    earlier = F.sum("tokens").over(Window.orderBy(F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1))
     starts = files.select("file", F.coalesce(earlier, F.lit(0)).alias("first"))
     return (rows.join(F.broadcast(starts), "file")  # one row for each file
             .select("file", "position", "doc_id", (F.col("first") + F.col("before")).alias("start"), "n_tokens", "ids_crc32"))
