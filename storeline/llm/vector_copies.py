@@ -12,7 +12,9 @@ returns how many links each vector has and how its vectors hang together, never
 Pivots come from a sample of at most ``MOST_PIVOTS`` vectors, which grows with the root of the table's size and
 in which none is close to another. Tests hold the found links against brute force.
 
-Defined cases: vectors that are null, zero, of another length than most, or that hold null or non-finite
+Vectors are compared with those of their own length only. Every length that occurs more than once is a search of its own.
+
+Defined cases: vectors that are null, zero, or that hold null or non-finite
 components link with nothing; a row without an id has links, but can't name a component.
 """
 
@@ -34,6 +36,8 @@ SHARED = 2
 MOST_PIVOTS = 8192
 BLOCK = 1024
 
+LINK_SCHEMA = "node long, links long, group long"
+
 
 def directions(vectors: pd.Series) -> np.ndarray:
     """Unit vectors in double precision, one a row."""
@@ -91,28 +95,31 @@ def compare(frame: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes, "links": linked @ weights, "group": group})
 
 
-def linked_vectors(vectors: DataFrame) -> DataFrame:
-    """vec_id, n_links, component_id and kept for every row of ``vectors`` (vec_id, embedding)."""
-    rows = vectors.select("vec_id", F.col("embedding").cast("array<float>").alias("vector"))
-    usable = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
-    rows = saved(rows.withColumn("node", F.when(usable, F.xxhash64("vector"))), "vectors")
-    length = rows.filter("node is not null").groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if length is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                           F.lit(True).alias("kept"))
-    rows = rows.withColumn("node", F.when(F.size("vector") == length["n"], F.col("node")))
-    nodes = saved(rows.filter("node is not null").groupBy("node").agg(
-        F.count(F.lit(1)).alias("weight"), F.first("vector").alias("vector"), F.min("vec_id").alias("first_id")), "nodes")
+def links_within(nodes: DataFrame) -> DataFrame:
+    """node, links and group as ``compare`` returns them, for ``nodes`` (node, weight, vector) of one length."""
     described = saved(describe(nodes.select("node", "weight", "vector"), choose_pivots(nodes, nodes.count())), "described")
-
     entries = described.withColumn("pivot", F.explode("pivots"))
     sizes = entries.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     entries = (entries.join(F.broadcast(sizes), "pivot")  # at most MOST_PIVOTS rows
                .withColumn("block", F.pmod("node", "blocks").cast("int"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
-    found = saved(entries.select("pivot", "low", "high", "block", "node", "weight", "vector", "pivots")
-                  .groupBy("pivot", "low", "high").applyInPandas(compare, "node long, links long, group long"), "vector-links")
+    return saved(entries.select("pivot", "low", "high", "block", "node", "weight", "vector", "pivots")
+                 .groupBy("pivot", "low", "high").applyInPandas(compare, LINK_SCHEMA), "vector-links")
+
+
+def linked_vectors(vectors: DataFrame) -> DataFrame:
+    """vec_id, n_links, component_id and kept for every row of ``vectors`` (vec_id, embedding)."""
+    rows = vectors.select("vec_id", F.col("embedding").cast("array<float>").alias("vector"))
+    usable = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
+    rows = saved(rows.withColumn("node", F.when(usable, F.xxhash64("vector"))), "vectors")
+    nodes = saved(rows.filter("node is not null").groupBy("node").agg(
+        F.count(F.lit(1)).alias("weight"), F.first("vector").alias("vector"), F.min("vec_id").alias("first_id")), "nodes")
+    size = F.size("vector")
+    lengths = [r.n for r in nodes.groupBy(size.alias("n")).count().filter("count > 1").collect()]
+    found = vectors.sparkSession.createDataFrame([], LINK_SCHEMA)
+    for length in lengths:
+        found = found.unionByName(links_within(nodes.filter(size == length)))
     whole = components(found.select(F.col("node").alias("a"), F.col("group").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     classes = (nodes.select("node", "weight", "first_id").join(links, "node", "left")

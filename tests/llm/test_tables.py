@@ -46,6 +46,13 @@ def test_shards_are_even_and_mostly_stay(spark):
         sharding.fill_table(names, 10)
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(1, [1.0, 2.0]), (2, [2.0, 4.0]), (3, [1.0, 2.0, 0.0]), (4, [1.0, 2.0, 0.0]), (5, [1.0, 2.0, 0.1]), (6, [3.0])]
+    found = linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {1: (1, 1), 2: (1, 1), 3: (2, 3), 4: (2, 3), 5: (2, 3), 6: (0, 6)}
+    assert linked_vectors(spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")).count() == 1
+
+
 def test_near_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(8)
     centres = rng.normal(size=(40, 32))
