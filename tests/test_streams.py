@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from storeline.operators import accounts, catalog, intake, lifecycle, reports
 from storeline.sources.tables import Store
-from storeline.streaming import accounts_stream, catalog_stream, order_events, order_requests, role_checks, stats
+from storeline.streaming import accounts_stream, catalog_stream, io, order_events, order_requests, role_checks, stats
 from storeline.streaming.io import bucket_of, read_epochs, write_epoch
 from tests.compare import multiset_diff
 from tests.conftest import data_root
@@ -68,6 +68,12 @@ def release(log, rest):
         arrive(p, log)
 
 
+@pytest.fixture(autouse=True)
+def few_buckets(monkeypatch):
+    """Small logs need few folders."""
+    monkeypatch.setattr(io, "BUCKETS", 8)
+
+
 @pytest.fixture(scope="module")
 def store(spark):
     return Store.open(spark, data_root(SF))
