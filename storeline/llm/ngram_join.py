@@ -8,7 +8,7 @@ pairs inside a class.
    the hash range is cut into more than d parts, some part of both is the same. A *tile* is
    all sets of a size band with one equal part; a set also enters the next band's tiles if its partner
    could lie there. Parts hold about ten n-grams, so a common line or passage does not fill tiles.
-3. In each tile every set is first compared with one member picked by a hash, which joins up
+3. In each tile every set is first compared with one member picked by a hash, twice over, which joins up
    groups of near copies without pairing their members; then what the tile still holds apart is compared.
 4. Both comparisons begin with bitmaps in which every n-gram flips one bit: the count of differing bits
    bounds the overlap from above, and only pairs that could reach the threshold leave the join. Sets that would
@@ -239,6 +239,19 @@ def could_link(like: Similarity) -> Column:
     return sizes & (differing <= most) & F.coalesce(differing_bits() <= most, F.lit(True))
 
 
+def picked_pairs(tiles: DataFrame, bitmaps: DataFrame, like: Similarity, salt: int) -> DataFrame:
+    """Pairs (a, b) of each tile's members with one that is picked by a hash, if their components differ and their bitmaps allow a link.
+
+    Tiles pick by one of four orders, so that one odd pick does not split a group.
+    """
+    place = F.col("set_id").bitwiseXOR(F.xxhash64(F.col("tile").bitwiseAND(F.lit(3)), F.lit(salt)))
+    picked = tiles.groupBy("tile").agg(F.min_by(F.struct("set_id", "component"), place).alias("pick"))
+    pairs = tiles.join(picked, "tile").filter(F.col("component") != F.col("pick.component")).select(
+        F.least("set_id", "pick.set_id").alias("a"), F.greatest("set_id", "pick.set_id").alias("b")).distinct()
+    return (pairs.join(bitmaps.alias("x"), F.col("a") == F.col("x.set_id"))
+            .join(bitmaps.alias("y"), F.col("b") == F.col("y.set_id")).filter(could_link(like)).select("a", "b"))
+
+
 def possible_pairs(tiles: DataFrame, like: Similarity) -> DataFrame:
     """Pairs of sets from one tile but different components whose bitmaps let them reach the threshold.
 
@@ -262,29 +275,22 @@ def similarity_classes(docs: DataFrame, like: Similarity = Similarity()) -> Data
     entries = nodes.join(surplus, ["doc_id", "set_id"], "left_anti").select(F.explode("tiles").alias("tile"), "set_id")
     several = saved(entries.groupBy("tile").count().filter("count > 1").select("tile"), "several")
     shared = saved(entries.join(small_side(several, 2 * BROADCAST_ROWS), "tile", "left_semi").distinct(), "shared-tiles")
-    # Each tile picks its member by one of four orders, so that one odd pick does not split a group.
-    order = F.xxhash64(F.col("tile").bitwiseAND(F.lit(3)))
-    picked = (shared.groupBy("tile").agg(F.min(F.col("set_id").bitwiseXOR(order)).alias("_low"))
-              .select("tile", F.col("_low").bitwiseXOR(order).alias("pick")))
-
     bitmaps = nodes.select("set_id", "n_shingles", "wide", *(F.col("bits")[i].alias(c) for i, c in enumerate(BITMAP)))
     bitmaps = saved(bitmaps.join(shared.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"]), "bitmaps")
 
-    first = shared.join(picked, "tile").filter("set_id <> pick").select(
-        F.least("set_id", "pick").alias("a"), F.greatest("set_id", "pick").alias("b")).distinct()
-    first = (first.join(bitmaps.alias("x"), F.col("a") == F.col("x.set_id"))
-             .join(bitmaps.alias("y"), F.col("b") == F.col("y.set_id")).filter(could_link(like)).select("a", "b"))
-    links = verified(first, docs, firsts, like)
-
-    joined = components(links)
-    apart = shared.join(joined, F.col("set_id") == F.col("node"), "left").select(
-        "tile", "set_id", F.coalesce("component", "set_id").alias("component"))
-    apart = saved(apart, "tile-members")
-    # Texts that share a passage meet in many tiles; of tiles with the same members one is enough.
-    open_tiles = (apart.groupBy("tile").agg(F.min("component").alias("_low"), F.max("component").alias("_high"),
-                                            F.count(F.lit(1)).alias("_n"), F.bit_xor(F.xxhash64("set_id")).alias("_members"))
-                  .filter("_low <> _high").groupBy("_n", "_members").agg(F.min("tile").alias("tile")).select("tile"))
-    undecided = saved(apart.join(open_tiles, "tile").join(bitmaps, "set_id"), "open-tiles")
+    apart, links = shared.withColumn("component", F.col("set_id")), None
+    for salt in range(2):  # a second pick joins up most of what one odd member has kept apart
+        found = verified(picked_pairs(apart, bitmaps, like, salt), docs, firsts, like)
+        links = found if links is None else links.unionByName(found)
+        joined = components(links)
+        apart = saved(shared.join(joined, F.col("set_id") == F.col("node"), "left").select(
+            "tile", "set_id", F.coalesce("component", "set_id").alias("component")), "tile-members")
+        # Texts that share a passage meet in many tiles; of tiles with the same members one is enough.
+        open_tiles = (apart.groupBy("tile").agg(F.min("component").alias("_low"), F.max("component").alias("_high"),
+                                                F.count(F.lit(1)).alias("_n"), F.bit_xor(F.xxhash64("set_id")).alias("_members"))
+                      .filter("_low <> _high").groupBy("_n", "_members").agg(F.min("tile").alias("tile")).select("tile"))
+        apart = apart.join(open_tiles, "tile")
+    undecided = saved(apart.join(bitmaps, "set_id"), "open-tiles")
     links = links.unionByName(verified(possible_pairs(undecided, like), docs, firsts, like))
 
     whole = components(links)
