@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeline.functions.times import utc_date
-from storeline.session import materialize
 from storeline.sources.logs import distinct_requests, land_requests
 from storeline.sources.tables import Store
 
@@ -31,16 +32,19 @@ def request_volume_by_action(store: Store) -> DataFrame:
 
 
 def heavy_hitter_senders(store: Store, share: float = 0.01) -> DataFrame:
-    """Senders with at least ``share`` of all non-anonymous requests.
+    """Senders with about ``share`` of all non-anonymous requests or more, with estimated counts.
 
-    Counts are exact: the grouping combines map-side, so each task holds one
-    counter per sender it has seen. The log is read once; the total comes
-    from the copied counts, one row per sender.
+    Each task keeps a sketch of frequent items, of a size that depends on ``share`` alone, and sketches are merged. An estimate
+    is never below the true count and at most a tenth of ``share`` of all requests above it, so no
+    sender with ``share`` is missed and none with less than nine tenths of it is listed.
     """
-    reqs = (distinct_requests(store.store_requests.select("seq", "email")).filter(F.col("email").isNotNull())
-            .select(F.lower("email").alias("email")))
-    counts = materialize(reqs.groupBy("email").agg(F.count(F.lit(1)).alias("requests")))
-    return counts.filter(F.col("requests") >= counts.agg(F.sum("requests")).scalar() * F.lit(share))
+    senders = (distinct_requests(store.store_requests.select("seq", "email")).filter(F.col("email").isNotNull())
+               .select(F.lower("email").alias("email")))
+    # A sketch of n counters is off by at most 3.5 / n of all rows.
+    counters, most = math.ceil(35 / share), math.ceil(2 / share)
+    found = senders.agg(F.expr(f"approx_top_k(email, {most}, {counters})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return (found.select("total", F.inline("top")).filter(F.col("count") >= F.col("total") * F.lit(share))
+            .select(F.col("item").alias("email"), F.col("count").alias("requests")))
 
 
 def answer_status_requests(store: Store) -> DataFrame:

@@ -11,8 +11,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeline.operators import (accounts, audit, baskets, buyers, catalog, catalog_updates, conversion, intake, lifecycle,
-                                 orders, payouts, reports, search, traffic)
+from storeline.operators import (accounts, audit, baskets, buyers, catalog, catalog_updates, conversion, demand, identities,
+                                 intake, lifecycle, orders, payouts, reports, search, suggestions, traffic, visits)
 from storeline.session import fresh_folder
 from storeline.sources.snapshot import parquet_reader, snapshot_tables
 from storeline.sources.tables import Store
@@ -37,6 +37,10 @@ category_statistics_after_events = _on_store(lambda store: reports.category_stat
 products_bought_together = _on_store(baskets.products_bought_together)
 buyer_retention = _on_store(buyers.buyer_retention)
 repeat_buyers = _on_store(buyers.repeat_buyers)
+sales_cube = _on_store(reports.sales_cube)
+forecast_demand = _on_store(demand.forecast_demand)
+recommend_products = _on_store(suggestions.recommend_products)
+suggest_products = _on_store(suggestions.suggest_products)
 
 # ---- catalog
 search_products = _on_store(search.search_products)
@@ -96,6 +100,8 @@ ingest_auth_requests = _on_store(traffic.ingest_auth_requests)
 request_volume_by_action = _on_store(traffic.request_volume_by_action)
 heavy_hitter_senders = _on_store(traffic.heavy_hitter_senders)
 rejection_summary = _on_store(traffic.rejection_summary)
+sender_visits = _on_store(visits.sender_visits)
+emails_sharing_wallets = _on_store(identities.emails_sharing_wallets)
 
 # ---- snapshot
 
