@@ -12,7 +12,8 @@ that name it; ``keep_last`` decides which. Digests are compared in Spark, so a p
 all records share is counted before it is shuffled. WARC files are written with gzip and read as streams.
 
 Defined cases: a payload may be empty, and empty payloads are equal to one another; a null archive has no
-records; a length beyond the end of a file, or a missing version block, is an error that names the file.
+records; line breaks in an address are written as %0D and %0A; a length beyond the end of a file, a missing version
+block, or a record that does not match its digest is an error that names the file.
 """
 
 from __future__ import annotations
@@ -100,12 +101,17 @@ def convert(archives: DataFrame) -> DataFrame:
     return archives.select("path", "content").mapInPandas(run, RECORD)
 
 
-def header(block: Column, name: str) -> Column:
-    """A header line's value from the server's answer, or null."""
-    head = F.substring_index(F.substring_index(F.decode(F.substring(block, 1, 4096), "ISO-8859-1"), "\r\n\r\n", 1), "\n\n", 1)
+def header(block: Column, start: Column, name: str) -> Column:
+    """A header line's value from a server's answer whose payload begins at ``start``, or null."""
+    head = F.decode(F.substring(block, F.lit(1), start), "ISO-8859-1")
     return F.nullif(F.regexp_extract(head, rf"(?im)^{name}:[ \t]*([^\r\n]*)", 1), F.lit(""))
 
 
+def one_line(text: Column) -> Column:
+    """``text`` with line breaks written as in web addresses, so that it fits a header line."""
+    return F.replace(F.replace(text, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
+
+
 def write_warc(records: DataFrame, path: str, keep_last: Column) -> None:
     """Write compressed WARC files; of equal payloads the record with the largest ``keep_last`` is written whole."""
     records = saved(records.withColumn("rank", keep_last), "archive-records")
@@ -120,7 +126,7 @@ def write_warc(records: DataFrame, path: str, keep_last: Column) -> None:
     whole = F.col("refers_to").isNull()
     block = F.when(whole, F.col("block")).otherwise(F.substring(F.col("block"), F.lit(1), F.col("payload_start")))
     lines = [("WARC-Type", F.when(whole, "response").otherwise("revisit")), ("WARC-Record-ID", F.col("record_id")),
-             ("WARC-Date", F.col("date")), ("WARC-Target-URI", F.col("url")), ("WARC-IP-Address", F.col("ip")),
+             ("WARC-Date", F.col("date")), ("WARC-Target-URI", one_line(F.col("url"))), ("WARC-IP-Address", F.col("ip")),
              ("WARC-Refers-To", F.col("refers_to")), ("WARC-Profile", F.when(~whole, SAME_PAYLOAD)),
              ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "payload_digest")),
              ("WARC-Block-Digest", F.when(whole, F.concat(F.lit("sha1:"), "block_digest"))),
@@ -144,17 +150,20 @@ def warc_records(name: str, file: BinaryIO) -> Iterator[tuple[dict[str, str], by
         block = file.read(int(head["content-length"]))
         if file.read(len(END)) != END.encode():
             raise ValueError(f"{name}: the record before byte {file.tell()} does not end where its length says")
+        if head.get("warc-block-digest", f"sha1:{digest(block)}") != f"sha1:{digest(block)}":
+            raise ValueError(f"{name}: the record before byte {file.tell()} does not match its digest")
         yield head, block
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """record_id, record_type, url, date, refers_to, payload_digest and block of every record in a folder of WARC files."""
+    """record_id, record_type, url, date, refers_to, payload_digest, block and payload_start of every record in a folder of WARC files."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for files in frames:
             for name, content in zip(files["path"], files["content"], strict=True):
                 rows = [(h.get("warc-record-id"), h.get("warc-type"), h.get("warc-target-uri"), h.get("warc-date"),
-                         h.get("warc-refers-to"), h.get("warc-payload-digest", "").removeprefix("sha1:"), block)
+                         h.get("warc-refers-to"), h.get("warc-payload-digest", "").removeprefix("sha1:"), block, payload_start(block))
                         for h, block in warc_records(name, gzip.GzipFile(fileobj=BytesIO(content)))]
-                yield pd.DataFrame(rows, columns=["record_id", "record_type", "url", "date", "refers_to", "payload_digest", "block"])
+                yield pd.DataFrame(rows, columns=["record_id", "record_type", "url", "date", "refers_to", "payload_digest", "block", "payload_start"])
     return read_files(spark, path).mapInPandas(
-        run, "record_id string, record_type string, url string, date string, refers_to string, payload_digest string, block binary")
+        run, "record_id string, record_type string, url string, date string, refers_to string, payload_digest string, block binary, "
+             "payload_start int")

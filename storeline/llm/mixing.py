@@ -73,10 +73,12 @@ def budgets(leaves: DataFrame, levels: int, weights: list[dict[str, float]], tok
 def mix(rows: DataFrame, levels: list[Column], tokens: Column, weights: list[dict[str, float]] | None = None,
         budget: float | None = None, max_epochs: int = 4, seed: int = 17) -> tuple[DataFrame, str]:
     """``rows`` chosen by weight, once for each pass that takes them, and the name of the column with the pass."""
-    names = [free_name(rows, f"_g{i}") for i in range(len(levels))]
-    size, draw, epoch = (free_name(rows, c) for c in ("_tokens", "_draw", "_epoch"))
-    key = F.xxhash64(*([c for c in rows.columns if c in ("doc_id", "text")] or rows.columns))
-    rows = rows.withColumns({n: c.cast("string") for n, c in zip(names, levels, strict=True)} | {size: tokens})
+    epoch, columns = free_name(rows, "_epoch"), [F.col(f"`{c}`") for c in rows.columns]
+    names, size, draw = [f"n{i}" for i in range(len(levels))], "size", "draw"
+    key = F.xxhash64(*([c for c in rows.columns if c in ("doc_id", "text")] or columns))
+    # A row travels as one value, so its columns may have any names.
+    rows = rows.select(F.struct(*columns).alias("row"), key.alias("key"), tokens.alias(size),
+                       *(level.cast("string").alias(n) for n, level in zip(names, levels, strict=True)))
     leaves = saved(rows.groupBy(*(F.col(n).alias(f"g{i}") for i, n in enumerate(names)))
                    .agg(F.sum(size).alias("tokens")), "leaves")
     planned = budgets(leaves, len(names), weights or [{}] * len(names), budget, max_epochs)
@@ -85,7 +87,7 @@ def mix(rows: DataFrame, levels: list[Column], tokens: Column, weights: list[dic
                              (F.col("budget") % used).alias("part"))
     plan = small_side(saved(planned, "plan"))
     here = [F.col(n).eqNullSafe(plan[f"g{i}"]) for i, n in enumerate(names)]
-    drawn = (rows.join(plan, here).withColumn(draw, F.xxhash64(F.lit(seed), F.col("full"), key)))
+    drawn = (rows.join(plan, here).withColumn(draw, F.xxhash64(F.lit(seed), F.col("full"), F.col("key"))))
     slice_of = F.pmod(F.col(draw), F.lit(SLICES)).cast("int")
 
     # Where, in each leaf's last pass, does the budget end?
@@ -96,14 +98,13 @@ def mix(rows: DataFrame, levels: list[Column], tokens: Column, weights: list[dic
     ends = small_side(saved(ends, "slices"))
     drawn = drawn.join(ends, [F.col(n).eqNullSafe(ends[f"e{i}"]) for i, n in enumerate(names)], "left")
 
-    keep = [c for c in rows.columns if c not in (*names, size)]
     passes = F.col("full") + F.coalesce((slice_of < F.col("last_slice")).cast("int"), F.lit(0))
     whole = drawn.withColumn("_passes", passes).filter("_passes > 0").select(
-        *keep, F.explode(F.sequence(F.lit(0), F.col("_passes") - 1)).alias(epoch))
+        "row", F.explode(F.sequence(F.lit(0), F.col("_passes") - 1)).alias(epoch))
     running = F.sum(size).over(Window.partitionBy(*names).orderBy(draw).rowsBetween(Window.unboundedPreceding, 0))
     late = (drawn.filter(slice_of == F.col("last_slice")).withColumn("_running", running - F.col(size))
-            .filter(F.col("before") + F.col("_running") < F.col("part")).select(*keep, F.col("full").alias(epoch)))
-    return whole.unionByName(late), epoch
+            .filter(F.col("before") + F.col("_running") < F.col("part")).select("row", F.col("full").alias(epoch)))
+    return whole.unionByName(late).select("row.*", epoch), epoch
 
 
 def text_form(text: Column) -> Column:

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.llm.common import table
+from storeline.llm.common import free_name, table
 
 SLOTS = 65_537
 
@@ -49,9 +49,10 @@ def lookup(spark: SparkSession, shards: list[str], slots: int = SLOTS) -> DataFr
 
 
 def place(rows: DataFrame, key: Column, shards: list[str], slots: int = SLOTS) -> DataFrame:
-    """slot and shard beside the columns of ``rows``, which must not have such columns."""
-    slot = F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")
-    return rows.withColumn("slot", slot).join(F.broadcast(lookup(rows.sparkSession, shards, slots)), "slot")
+    """slot and shard beside the columns of ``rows``; underscores follow the names that ``rows`` has already."""
+    slot, shard = free_name(rows, "slot"), free_name(rows, "shard")
+    owners = lookup(rows.sparkSession, shards, slots).withColumnsRenamed({"slot": slot, "shard": shard})
+    return rows.withColumn(slot, F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")).join(F.broadcast(owners), slot)
 
 
 def shard_documents(spark: SparkSession, root: str, shards: int = 256) -> DataFrame:

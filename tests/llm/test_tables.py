@@ -35,6 +35,16 @@ def test_mix_fills_each_leaf_from_epochs(spark):
     assert mixing.mix(rows.limit(0), [F.col("g")], F.lit(5))[0].count() == 0
 
 
+def test_rows_may_have_columns_of_any_name(spark):
+    names = ["part", "full", "before", "last_slice", "g0", "e0", "n0", "size", "key", "row", "draw", "_passes", "_running", "slot", "shard", "a.b"]
+    rows = spark.range(300).select("id", *(F.lit(n).alias(n) for n in names))
+    chosen, epoch = mixing.mix(rows, [F.col("id") % 3], F.lit(2), budget=900, max_epochs=2)
+    assert chosen.drop(epoch).columns == rows.columns and chosen.count() == 450
+    placed = sharding.place(rows, F.col("id"), ["a", "b"])
+    assert placed.count() == 300 and {(r.shard, r.slot) for r in placed.collect()} == {("shard", "slot")}
+    assert {r.shard_ for r in placed.select("shard_").collect()} == {"a", "b"}
+
+
 def test_shards_are_even_and_mostly_stay(spark):
     names = [f"s{i}" for i in range(10)]
     before, after = sharding.fill_table(names, 10007), sharding.fill_table(names[:-1], 10007)
@@ -98,6 +108,15 @@ def test_archives_come_back_whole(spark, tmp_path, version):
         assert (read[i].url, read[i].date) == ("http://example.com/a b", "2020-01-02T03:04:05Z")
 
 
+def test_addresses_with_line_breaks_and_changed_records(spark, tmp_path):
+    records = convert(spark.createDataFrame([("f.arc", archive(1, [b"text"]))], "path string, content binary"))
+    write_warc(records.withColumn("url", F.lit("http://x/\r\nWARC-Type: none")), str(tmp_path / "warc"), keep_last=F.lit(1))
+    assert [r.url for r in read_warc(spark, str(tmp_path / "warc")).collect()] == ["http://x/%0D%0AWARC-Type: none"]
+    write_warc(records.withColumn("block", F.concat("block", F.lit(b"!"))), str(tmp_path / "changed"), keep_last=F.lit(1))
+    with pytest.raises(Exception, match="does not match its digest"):
+        read_warc(spark, str(tmp_path / "changed")).count()
+
+
 def test_a_length_beyond_the_file_is_an_error(spark):
     cut = spark.createDataFrame([("f.arc", archive(1, [b"text"])[:-5])], "path string, content binary")
     with pytest.raises(Exception, match="length at byte"):
