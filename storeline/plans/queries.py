@@ -7,13 +7,15 @@ the store lazily, so only the tables and columns a job reads are scanned.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeline.operators import (accounts, audit, baskets, buyers, catalog, catalog_updates, conversion, demand, identities,
-                                 intake, lifecycle, orders, payouts, reports, search, suggestions, traffic, visits)
+from storeline.operators import (accounts, audit, baskets, buyers, catalog, catalog_updates, conversion, demand, erasure,
+                                 identities, intake, lifecycle, orders, payouts, reports, search, suggestions, traffic, visits)
 from storeline.session import fresh_folder
+from storeline.sources.sinks import write_store
 from storeline.sources.snapshot import parquet_reader, snapshot_tables
 from storeline.sources.tables import Store
 
@@ -111,6 +113,17 @@ def live_store_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_tables(spark, parquet_reader(root), fresh_folder(spark, "snapshot"))
 
 
+def erase_former_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Write orders and logs without people who have no account any more to a fresh folder; return the places changed.
+
+    The secret behind the tokens is new for each run and is not kept.
+    """
+    store, out = Store.open(spark, root), fresh_folder(spark, "erased")
+    places, erased = erasure.erase_former_accounts(store, secrets.token_hex(32))
+    write_store(erased, out, ["shop_orders", "store_requests", "auth_requests"])
+    return places
+
+
 # ---- searches and deliveries
 courier_delivery_times = _on_store(lifecycle.courier_delivery_times)
 zero_result_searches = _on_store(search.zero_result_searches)

@@ -83,3 +83,19 @@ def test_upload_files_keep_blank_lines_and_numbers(spark):
     parsed = catalog.parse_lines(read_upload_files(spark, folder)).orderBy("line_no").collect()
     assert [r.fields for r in parsed] == [len(bf.csv_fields(v)) for v in text[:-1].split("\n")]
     assert parsed[2].name == "Hose, long" and parsed[2].categories == ["Kitchen", "Garden"]
+
+
+def test_upload_files_cut_into_splits_keep_their_line_numbers(spark):
+    folder = tempfile.mkdtemp(prefix="uploads-")
+    texts = {f"{n}.csv": ["" if i % 7 == 0 else f"c{n},line {i} é," + "9" * (i % 50) for i in range(2000 * n + 1)] for n in range(4)}
+    for name, lines in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\r\n".join(lines) + "\r\n" * (name != "2.csv"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        read = read_upload_files(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    found = {(os.path.basename(r.file), r.line_no): r.value for r in read}
+    assert len(read) == len(found) and found == {(name, i): line for name, lines in texts.items() for i, line in enumerate(lines)}
