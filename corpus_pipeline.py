@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storeline.llm import byte_bpe, mixing, ngram_join, quality_classifier, quality_rules
-from storeline.llm.common import saved, table
+from storeline.llm.common import table
+from storeline.session import saved
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeline.session import materialize
+from storeline.session import saved
 
 
 def _stars(links: DataFrame, upwards: bool) -> DataFrame:
@@ -24,13 +24,13 @@ def _stars(links: DataFrame, upwards: bool) -> DataFrame:
 
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (columns a and b, any ordered type); a component is named by its smallest node."""
-    links = materialize(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    links = saved(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     before = None
     while True:
         state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before or not state[0]:
             break
         before = state
-        links = materialize(_stars(_stars(links, upwards=True), upwards=False))
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-        links.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
+        links = saved(_stars(_stars(links, upwards=True), upwards=False), "stars")
+    return saved(links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+                 .unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct(), "components")

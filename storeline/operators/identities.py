@@ -32,7 +32,7 @@ def emails_sharing_wallets(store: Store) -> DataFrame:
     """Every email that shares a wallet with another one, directly or through others, with its group's smallest email and size."""
     named = materialize(named_wallets(store))
     wallets = materialize(named.groupBy("wallet").agg(F.min("email").alias("least")))
-    groups = materialize(components(named.join(wallets, "wallet").select(F.col("email").alias("a"), F.col("least").alias("b"))))
+    groups = components(named.join(wallets, "wallet").select(F.col("email").alias("a"), F.col("least").alias("b")))
     # A wallet belongs to the group of any of its emails, so counting it at the smallest counts it once.
     owned = (wallets.join(groups, F.col("least") == F.col("node")).groupBy("component").agg(F.count(F.lit(1)).alias("wallets")))
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("emails")).join(owned, "component")
