@@ -1,27 +1,14 @@
-"""Helpers that the corpus operators share: stored intermediates, checked broadcasts, free names."""
+"""Helpers that the corpus operators share: checked broadcasts, free names, tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.session import fresh_folder
-
 # Rows of a few numbers each that may be sent to every executor (tens of megabytes).
 BROADCAST_ROWS = 1_000_000
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as Parquet to the shared scratch folder and continue from that copy.
-
-    Later steps read only the columns they need, and a lost executor costs a
-    reread, not a recomputation.
-    """
-    path = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(path, compression="zstd")
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def small_side(stored: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """``stored`` marked for broadcast if it has at most ``limit`` rows, else as it is.
 

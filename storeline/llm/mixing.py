@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storeline.llm.common import free_name, saved, small_side, table
+from storeline.llm.common import free_name, small_side, table
+from storeline.session import saved
 
 SLICES = 4096
 

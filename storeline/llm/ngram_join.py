@@ -37,8 +37,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.llm.common import BROADCAST_ROWS, saved, small_side, table
-from storeline.llm.components import components
+from storeline.functions.components import components
+from storeline.llm.common import BROADCAST_ROWS, small_side, table
+from storeline.session import saved
 
 BITMAP_WORDS = 16
 BITMAP = [f"bits{i}" for i in range(BITMAP_WORDS)]

@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from storeline.llm.common import free_name, saved, small_side, table
+from storeline.llm.common import free_name, small_side, table
 from storeline.llm.text_statistics import counts
+from storeline.session import saved
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 

@@ -27,7 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType
 
-from storeline.llm.common import BROADCAST_ROWS, free_name, saved, small_side, table
+from storeline.llm.common import BROADCAST_ROWS, free_name, small_side, table
+from storeline.session import saved
 
 LENGTH = 50
 ANCHOR = 24  # three times eight, as the hashes are made
