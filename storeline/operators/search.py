@@ -5,9 +5,9 @@ bridge (category).  Answering a whole log of searches cannot loop over it,
 and pairing every term with every product would be a cross join, so
 ``pattern_matches`` finds (term, text) matches with an n-gram index join:
 every match of a pattern contains its longest literal run, hence every
-gram of that run; each term probes the index with its rarest gram (gram
-frequencies form a table bounded by the alphabet, not by the data), and an
-exact ``ilike`` confirms each candidate.  Terms made only of wildcards match
+gram of that run; each term probes the index with its rarest gram (long terms
+with a long one, as the texts that share a short one grow with the catalog),
+and an exact ``ilike`` confirms each candidate.  Terms made only of wildcards match
 by text length, which is an equi-join on length.
 """
 
@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from storeline.functions.json_fields import as_string, field, parse_body
 from storeline.functions.patterns import matches, matches_column
-from storeline.session import materialize
+from storeline.session import materialize, saved
 from storeline.sources.logs import distinct_requests
 from storeline.sources.tables import Store
 
 GRAM = 3
+LONG_GRAM = 6
 
 
 def _linked_names(store: Store) -> DataFrame:
@@ -68,12 +69,11 @@ def _runs(text: F.Column, size: int) -> F.Column:
                        lambda i: F.substring(text, i + 1, F.lit(size)))
 
 
-def _text_grams(texts: DataFrame) -> DataFrame:
-    """(key, gram) for every distinct 1-, 2- and 3-character run of the lower-cased text."""
-    low = texts.select("key", F.lower("text").alias("_t"))
-    grams = low.select("key", F.explode(F.flatten(F.array(*[
-        _runs(F.col("_t"), g) for g in range(1, GRAM + 1)]))).alias("gram"))
-    return grams.filter(F.length("gram") > 0).distinct()
+def _text_runs(text: F.Column) -> F.Column:
+    """Distinct runs of ``text`` by which a term may look for it."""
+    return F.array_distinct(F.flatten(F.array(*[
+        F.when(F.length(text) >= size, _runs(text, size)).otherwise(F.array().cast("array<string>"))
+        for size in (*range(1, GRAM + 1), LONG_GRAM)])))
 
 
 def pattern_matches(terms: DataFrame, texts: DataFrame) -> DataFrame:
@@ -88,15 +88,19 @@ def pattern_matches(terms: DataFrame, texts: DataFrame) -> DataFrame:
     low = low.withColumn("_anchor", F.array_max(F.transform(
         segments, lambda s: F.struct(F.length(s).alias("n"), s.alias("s"))))["s"])
 
-    grams = materialize(_text_grams(texts))
-    freq = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("_n"))
     anchored = low.filter(F.col("_anchor").isNotNull())
-    probes = anchored.select("term", F.explode(
+    probes = saved(anchored.select("term", F.explode(
         F.when(F.length("_anchor") < GRAM, F.array("_anchor"))
-        .otherwise(_runs(F.col("_anchor"), GRAM))).alias("gram"))
+        .when(F.length("_anchor") < LONG_GRAM, _runs(F.col("_anchor"), GRAM))
+        .otherwise(_runs(F.col("_anchor"), LONG_GRAM))).alias("gram")), "probes")
+    # Only the grams that some term asks for are kept.
+    grams = saved(texts.select("key", F.explode(_text_runs(F.lower("text"))).alias("gram"))
+                  .join(probes.select("gram"), "gram", "left_semi"), "grams")
+    freq = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("_n"))
     chosen = (probes.join(freq, "gram", "left")
               .groupBy("term").agg(F.min_by("gram", F.coalesce("_n", F.lit(0))).alias("gram")))
-    candidates = chosen.join(grams, "gram").select("term", "key")
+    # A text has many short grams: as a broadcast table they take far more memory than their files suggest.
+    candidates = grams.hint("merge").join(chosen, "gram").select("term", "key")
     by_gram = (candidates.join(texts, "key")
                .filter(matches_column(F.col("text"), F.col("term")))
                .select("term", *carried))
@@ -137,42 +141,55 @@ def _categorized_products(store: Store) -> DataFrame:
         F.coalesce("linked", F.array().cast("array<bigint>")).alias("linked"))
 
 
+def _shelved(found: DataFrame) -> DataFrame:
+    """Per name and category, how many products found are in it, by the categories that come before it in the product's list.
+
+    A product without categories is under null.
+    """
+    placed = found.select("_name", "linked", F.posexplode_outer("linked").alias("_at", "shelf"))
+    earlier = F.coalesce(F.slice("linked", F.lit(1), F.col("_at")), F.array().cast("array<bigint>"))
+    return placed.groupBy("_name", "shelf", earlier.alias("earlier")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _totals(hits: DataFrame, first: F.Column, *search: str) -> DataFrame:
+    """Products and categories of each search; a product counts in the first of its categories that the search wants."""
+    per_shelf = hits.groupBy(*search, "shelf").agg(F.sum(F.when(first, F.col("n")).otherwise(F.lit(0))).alias("products"))
+    return per_shelf.groupBy(*search).agg(F.sum("products").alias("products"), F.count("shelf").alias("categories"))
+
+
 def batch_search(store: Store) -> DataFrame:
     """For every logged search: how many products and categories it returns.
 
-    Each distinct (name, category) is answered once. A product found by name
-    brings its few category ids along, which meet those that the category
-    pattern matches; a product in several of them counts at the first. Matches
-    are counted per search and category where they are found, never stored.
+    Products found by a name are summed by category first, so a search by name and category meets sums, not products.
+    Category patterns that match the same categories are one pattern (``shelves``), and each distinct search is answered once.
     """
     reqs = materialize(search_requests(store).select(
         "seq", "email", "name", "category", _same_search(F.col("name"), "").alias("_name"), _same_search(F.col("category"), "%").alias("_category")))
-    params = materialize(reqs.select("_name", "_category").distinct().withColumn("pair_id", F.monotonically_increasing_id()))
     products = materialize(_categorized_products(store))
     categories = store.categories.select(F.col("category_id").alias("key"), F.col("name").alias("text"))
 
-    wanted = (pattern_matches(params.filter("_category <> ''").select(F.col("_category").alias("term")).distinct(), categories)
-              .groupBy(F.col("term").alias("_category")).agg(F.sort_array(F.collect_set("key")).alias("wanted")))
-    pairs = materialize(params.join(wanted, "_category", "left").filter("_category = '' or wanted is not null"))
+    patterns = reqs.filter("_category <> ''").select(F.col("_category").alias("term")).distinct()
+    wanted = pattern_matches(patterns, categories).groupBy("term").agg(F.sort_array(F.collect_set("key")).alias("wanted"))
+    wanted = saved(wanted.select(F.col("term").alias("_category"), "wanted", F.min("term").over(Window.partitionBy("wanted")).alias("shelves")), "wanted")
+    sets = wanted.filter("_category = shelves").select("shelves", "wanted")
 
-    terms = pairs.filter("_name <> ''").select(F.col("_name").alias("term")).distinct()
+    terms = reqs.filter("_name <> ''").select(F.col("_name").alias("term")).distinct()
     found = (pattern_matches(terms, products).select(F.col("term").alias("_name"), "linked")
              .unionByName(products.select(F.lit("").alias("_name"), "linked")))
-    # A search meets a product in each category that it wants; one without a category meets it once, under null.
-    anywhere = F.array(F.lit(None).cast("bigint"))
-    met = (found.select("_name", "linked", F.explode(F.concat(anywhere, "linked")).alias("shelf")).alias("f")
-           .join(pairs.select("pair_id", "_name", "wanted", F.explode(F.coalesce("wanted", anywhere)).alias("shelf")).alias("p"),
-                 (F.col("f._name") == F.col("p._name")) & F.col("f.shelf").eqNullSafe(F.col("p.shelf"))))
-    hits = met.select("pair_id", F.when(F.col("wanted").isNull(), F.get("linked", F.lit(0)))
-                      .otherwise(F.get(F.array_intersect("linked", "wanted"), F.lit(0))).alias("first"),
-                      F.explode_outer(F.when(F.col("wanted").isNull(), F.col("linked")).otherwise(F.array("f.shelf"))).alias("hit"))
-    counts = (hits.groupBy("pair_id", "hit").agg(F.count_if(F.col("hit").eqNullSafe(F.col("first"))).alias("products"))
-              .groupBy("pair_id").agg(F.sum("products").alias("products"), F.count("hit").alias("categories")))
-
-    answers = params.join(counts, "pair_id", "left").select("_name", "_category", "products", "categories")
-    return reqs.join(answers, ["_name", "_category"], "left").select(
-        "seq", "email", "name", "category",
-        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("products", "categories")])
+    shelved = saved(_shelved(found), "shelved")
+
+    everywhere = _totals(shelved, F.size("earlier") == 0, "_name").withColumn("shelves", F.lit(""))
+    pairs = reqs.select("_name", "_category").distinct().join(wanted, "_category").select("_name", "shelves").distinct()
+    asked = pairs.join(sets.select("shelves", F.explode("wanted").alias("shelf")), "shelves")
+    met = shelved.hint("merge").join(asked, ["_name", "shelf"]).join(sets, "shelves")
+    first = (F.size("earlier") == 0) | ~F.exists("earlier", lambda shelf: F.array_contains("wanted", shelf))
+    counts = _totals(met, first, "_name", "shelves").unionByName(everywhere)
+
+    answers = (reqs.join(wanted.select("_category", "shelves"), "_category", "left")
+               .withColumn("shelves", F.when(F.col("_category") == "", F.lit("")).otherwise(F.col("shelves")))
+               .join(counts, ["_name", "shelves"], "left"))
+    return answers.select("seq", "email", "name", "category",
+                          *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("products", "categories")])
 
 
 def top_search_terms(store: Store, k: int = 20) -> DataFrame:

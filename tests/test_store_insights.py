@@ -3,13 +3,14 @@
 import datetime as dt
 import json
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
 import pytest
 
 from storeline.functions.json_fields import parse_body
-from storeline.operators import accounts, baskets, buyers, catalog_updates, conversion, lifecycle
+from storeline.operators import accounts, baskets, buyers, catalog_updates, conversion, lifecycle, search
 from storeline.sources.tables import SCHEMAS, Store
 from tests import brute_force as bf
 from tests.compare import multiset_diff
@@ -65,6 +66,15 @@ def test_catalog_updates_with_chains_of_clashing_files(spark):
     assert multiset_diff(catalog_updates.replay_catalog_updates(store).collect(), expected) == ""
 
 
+def test_grams_of_texts_are_not_broadcast(spark):
+    texts = spark.range(200).selectExpr("id as key", "concat('Desk lamp ', id) as text")
+    found = search.pattern_matches(spark.createDataFrame([("lamp 19",), ("K L",), ("p%7",), ("desk lamp 200",)], "term string"), texts)
+    assert Counter(r.term for r in found.collect()) == {"lamp 19": 11, "K L": 200, "p%7": 38}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin(\(\w+=\w+\))? \[gram#\d+\], \[gram#\d+\], Inner", plan)
+    assert not re.search(r"BroadcastHashJoin \[gram#\d+\], \[gram#\d+\], Inner", plan)
+
+
 def test_search_conversion(shop):
     root, store = shop
     names = ("store_requests", "accounts", "user_roles", "roles", "products", "product_categories", "categories")
