@@ -206,7 +206,10 @@ def top_search_terms(store: Store, k: int = 20) -> DataFrame:
 
 
 def zero_result_searches(store: Store) -> DataFrame:
-    """Logged searches that find no product, per (name, category): requests and distinct senders."""
+    """Logged searches that find no product, per (name, category): requests and distinct senders.
+
+    All searches are answered by ``batch_search``, whose tables in memory do not grow with the catalog.
+    """
     answered = batch_search(store).filter(F.col("products") == 0)
     return (answered.groupBy("name", "category")
             .agg(F.count(F.lit(1)).alias("requests"),

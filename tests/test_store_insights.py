@@ -75,6 +75,19 @@ def test_grams_of_texts_are_not_broadcast(spark):
     assert not re.search(r"BroadcastHashJoin \[gram#\d+\], \[gram#\d+\], Inner", plan)
 
 
+def test_zero_result_searches_meet_sums_of_products(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(search, "_shelved", lambda found, sums=search._shelved: kept.append(sums(found)) or kept[0])
+    asked = [("lamp", "desk"), ("LAMP", "des"), ("lamp", "bed"), ("lamp", "d"), ("sofa", ""), ("Sofa", ""), ("", "bath"), ("lamp", "")]
+    requests = [(i, TIME, f"{'Aa'[i % 2]}@x", "search", json.dumps({"name": n, "category": c})) for i, (n, c) in enumerate(asked * 2)]
+    store = made_store(spark, store_requests=requests, categories=[(1, "Desk"), (2, "Bed"), (3, "Bath")],
+                       products=[(i, f"Lamp {i}", bf.decimal.Decimal(1)) for i in range(300)],
+                       product_categories=[(i, c) for i in range(300) for c in (1, 1)])
+    found = {tuple(r) for r in search.zero_result_searches(store).collect()}
+    assert found == {("lamp", "bed", 2, 1), ("sofa", "", 2, 1), ("Sofa", "", 2, 1), ("", "bath", 2, 1)}
+    assert {(r._name, r.shelf, r.n) for r in kept[0].collect()} == {("", 1, 300), ("lamp", 1, 300)}
+
+
 def test_search_conversion(shop):
     root, store = shop
     names = ("store_requests", "accounts", "user_roles", "roles", "products", "product_categories", "categories")
