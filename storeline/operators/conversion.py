@@ -3,26 +3,24 @@
 A search converts if its sender soon orders a product that the search returned. Time is cut into buckets as long as
 the time allowed, so a search meets only orders of its own bucket and the next one.
 
-1. In each sender's bucket, the distinct terms meet the distinct products ordered, and each pair of term and
-   product is matched once for the whole log. A sender with very many products in a bucket has them dealt into parts, each a key of its own.
-2. The orders that match a term and its searches are put in order of time, and each search looks at the next such order.
-
-The rows that move grow with terms and products per sender and bucket, never with pairs of searches and orders.
+In a sender's bucket, each search looks through the products ordered until one matches that was ordered in time, and
+only the search itself is kept. So what moves and is stored grows with searches and orders, never with their pairs.
+A sender with very many orders in a bucket has them dealt into parts, each a key of its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeline.functions.patterns import matches_column
+from storeline.functions.patterns import matches, matches_column
 from storeline.operators.accounts import email_key, role_verdicts
 from storeline.operators.intake import order_requests, order_verdicts, request_items
 from storeline.operators.search import search_requests
-from storeline.session import materialize
+from storeline.session import saved
 from storeline.sources.tables import Store
 
-PART = 200
+PART = 2000
 
 
 def _bucket(at: Column, hours: int) -> Column:
@@ -45,38 +43,40 @@ def timed_purchases(store: Store) -> DataFrame:
     return items.join(orders, "seq").select("sender", "product_id", "at").distinct()
 
 
-def returned_products(pairs: DataFrame, store: Store) -> DataFrame:
-    """Those of the pairs (name, category, product_id) in which the search returns the product."""
+def described_products(store: Store) -> DataFrame:
+    """What a search looks at in a product: its name, also lower-cased, and the names of its categories."""
     shelves = (store.product_categories.join(store.categories.select("category_id", F.col("name").alias("shelf")), "category_id")
                .groupBy("product_id").agg(F.collect_set("shelf").alias("shelves")))
-    products = store.products.select("product_id", F.col("name").alias("title")).join(shelves, "product_id", "left")
-    found = pairs.join(products, "product_id").filter((F.col("name") == "") | matches_column(F.col("title"), F.col("name")))
+    products = store.products.select("product_id", F.col("name").alias("title"), F.lower("name").alias("low_title"))
+    return products.join(shelves, "product_id", "left")
+
+
+def _returned() -> Column:
+    """Whether the search (lower-cased name and category) returns the product."""
+    named = F.when(F.col("wildcards"), matches(F.col("title"), F.col("name"))).otherwise(F.contains("low_title", "name"))
     on_shelf = F.exists("shelves", lambda shelf: matches_column(shelf, F.col("category")))
-    return found.filter((F.col("category") == "") | on_shelf).select("name", "category", "product_id")
+    return ((F.col("name") == "") | named) & ((F.col("category") == "") | on_shelf)
 
 
 def search_conversion(store: Store, hours: int = 24) -> DataFrame:
     """Per search name and category: searches, those followed within ``hours`` by an order for a product found, and their share."""
-    searches = materialize(timed_searches(store).withColumn("bucket", _bucket(F.col("at"), hours)))
-    bought = timed_purchases(store).withColumn("own", _bucket(F.col("at"), hours))
-    bought = materialize(bought.select("sender", "product_id", "at", F.explode(F.array("own", F.col("own") - 1)).alias("bucket")))
-
     place = ["sender", "bucket"]
-    products = bought.select(*place, "product_id").distinct()
-    parts = products.groupBy(*place).agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))
-    dealt = products.join(parts, place).select(*place, "product_id", F.pmod(F.xxhash64("product_id"), "parts").cast("int").alias("part"))
-    terms = (searches.select(*place, "name", "category").distinct().join(parts, place)
-             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts"))
-    met = materialize(terms.join(dealt, [*place, "part"]).drop("part"))
-    returned = returned_products(met.select("name", "category", "product_id").distinct(), store)
-    hits = met.join(returned, ["name", "category", "product_id"]).join(bought, [*place, "product_id"])
-
-    key = [*place, "name", "category"]
-    moments = hits.select(*key, "at", F.col("at").alias("order_at"), F.lit(None).cast("bigint").alias("seq")).distinct()
-    moments = moments.unionByName(searches.select(*key, "at", F.lit(None).cast("bigint").alias("order_at"), "seq"))
-    # Backwards in time, the last order seen before a search is the next one after it; orders of the same moment come after it.
-    backwards = Window.partitionBy(*key).orderBy(F.desc("at"), F.col("order_at").isNotNull()).rowsBetween(Window.unboundedPreceding, -1)
-    following = moments.withColumn("next", F.last("order_at", ignorenulls=True).over(backwards)).filter("seq is not null")
-    converted = F.count_if(F.col("next") - F.col("at") <= hours * 3_600_000_000)
-    counted = following.groupBy("name", "category").agg(F.count(F.lit(1)).alias("searches"), converted.alias("converted"))
-    return counted.withColumn("rate", F.col("converted") / F.col("searches"))
+    searches = saved(timed_searches(store).withColumn("bucket", _bucket(F.col("at"), hours)), "searches")
+    bought = timed_purchases(store).withColumn("own", _bucket(F.col("at"), hours))
+    bought = saved(bought.select("sender", "product_id", F.col("at").alias("order_at"), F.explode(F.array("own", F.col("own") - 1)).alias("bucket"))
+                   .join(searches.select(*place), place, "left_semi"), "bought")
+
+    parts = bought.groupBy(*place).agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))
+    dealt = (bought.join(parts, place).withColumn("part", F.pmod(F.xxhash64("product_id", "order_at"), "parts").cast("int"))
+             .drop("parts").join(described_products(store), "product_id"))
+    looking = (searches.join(parts, place).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+               .withColumn("wildcards", F.col("name").rlike("[%_]")))
+    in_time = (F.col("order_at") > F.col("at")) & (F.col("order_at") - F.col("at") <= hours * 3_600_000_000)
+    same = [F.col(f"s.{c}") == F.col(f"b.{c}") for c in (*place, "part")]
+    hits = looking.alias("s").join(dealt.alias("b"), [*same, in_time, _returned()], "left_semi").select("seq", "at", "name", "category").distinct()
+
+    key = ["name", "category"]
+    counted = searches.groupBy(*key).agg(F.count(F.lit(1)).alias("searches"))
+    converted = F.coalesce("converted", F.lit(0))
+    return (counted.join(hits.groupBy(*key).agg(F.count(F.lit(1)).alias("converted")), key, "left")
+            .select(*key, "searches", converted.alias("converted"), (converted / F.col("searches")).alias("rate")))

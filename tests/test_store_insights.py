@@ -117,6 +117,18 @@ def test_search_conversion_of_a_busy_sender(spark, monkeypatch):
     assert sum(r[3] for r in expected) > 20 and multiset_diff(got, expected) == ""
 
 
+def test_search_conversion_stores_no_pairs(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(conversion, "saved", lambda df, purpose, save=conversion.saved: kept.append(save(df, purpose)) or kept[-1])
+    order = {"requests": [{"id": i, "quantity": 1} for i in range(1, 101)], "address": "0x" + "a" * 40}
+    requests = [(i, TIME, "a@x", "search", json.dumps({"name": f"cup {i}"})) for i in range(1, 101)]
+    requests += [(101, TIME + dt.timedelta(hours=1), "a@x", "order", json.dumps(order))]
+    store = made_store(spark, store_requests=requests, products=[(i, f"Cup {i}", bf.decimal.Decimal(1)) for i in range(1, 101)],
+                       accounts=[(1, "a@x", "", "")], user_roles=[(1, 1)], roles=[(1, "customer")])
+    assert {tuple(r)[2:] for r in conversion.search_conversion(store).collect()} == {(1, 1, 1.0)}
+    assert sum(df.count() for df in kept) <= 100 + 2 * 100
+
+
 def test_pairs_of_a_huge_order(spark):
     rng = random.Random(2)
     orders = {1: set(range(700)), 2: {5}, **{n: set(rng.sample(range(900), rng.randint(1, 9))) for n in range(3, 200)}}
