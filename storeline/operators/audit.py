@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from storeline.sources.tables import Store
 
+#: Order lines that are compared with orders in one task.
+SHARE = 200_000
 VALID_STATUSES = ["CREATED", "PENDING", "COMPLETE"]
 
 
@@ -61,7 +63,16 @@ def _repeats_lower_key(df: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def validate_store(store: Store) -> DataFrame:
-    """One row per broken key, reference or state rule across the stored tables."""
+    """One row per broken key, reference or state rule across the stored tables.
+
+    Rows of ids take little room on their way but much when sorted, so tasks are dealt by the number of order lines, not by size.
+    Only lines and products are left to Spark, which splits a product with very many lines.
+    """
+    tasks = 1 + store.order_lines.count() // SHARE
+
+    def joined(left: DataFrame, right: DataFrame, key: str, how: str = "left_anti") -> DataFrame:
+        return left.repartition(tasks, key).join(right.repartition(tasks, key), key, how)
+
     products = store.products.select("product_id", "name")
     categories = store.categories.select("category_id")
     links = store.product_categories.select("product_id", "category_id")
@@ -75,11 +86,11 @@ def validate_store(store: Store) -> DataFrame:
     parts = [
         _violations(_repeats_lower_key(products, "product_id", "name"),
                     "products", "duplicate name", F.col("product_id")),
-        _violations(links.join(products.select("product_id"), "product_id", "left_anti"),
+        _violations(joined(links, products.select("product_id"), "product_id"),
                     "product_categories", "missing product", _pair("product_id", "category_id")),
         _violations(links.join(categories, "category_id", "left_anti"),
                     "product_categories", "missing category", _pair("product_id", "category_id")),
-        _violations(lines.join(orders.select("order_id"), "order_id", "left_anti"),
+        _violations(joined(lines, orders.select("order_id"), "order_id"),
                     "order_lines", "missing order", _pair("order_id", "line_no")),
         _violations(lines.join(products.select("product_id"), "product_id", "left_anti"),
                     "order_lines", "missing product", _pair("order_id", "line_no")),
@@ -87,16 +98,16 @@ def validate_store(store: Store) -> DataFrame:
                     "order_lines", "bad quantity", _pair("order_id", "line_no")),
         _violations(orders.filter(~F.coalesce(F.col("status").isin(VALID_STATUSES), F.lit(False))),
                     "shop_orders", "bad status", F.col("order_id")),
-        _violations(orders.join(lines.select("order_id"), "order_id", "left_anti"),
+        _violations(joined(orders, lines.select("order_id"), "order_id"),
                     "shop_orders", "no lines", F.col("order_id")),
-        _violations(orders.join(escrow.select("order_id"), "order_id", "left_anti"),
+        _violations(joined(orders, escrow.select("order_id"), "order_id"),
                     "shop_orders", "no escrow", F.col("order_id")),
-        _violations(escrow.join(orders.select("order_id"), "order_id", "left_anti"),
+        _violations(joined(escrow, orders.select("order_id"), "order_id"),
                     "escrow", "missing order", F.col("order_id")),
-        _violations(escrow.join(orders, "order_id")
+        _violations(joined(escrow, orders, "order_id", "inner")
                     .filter((F.col("status") != "CREATED") & ~F.col("paid")),
                     "escrow", "unpaid but picked up", F.col("order_id")),
-        _violations(escrow.join(orders, "order_id")
+        _violations(joined(escrow, orders, "order_id", "inner")
                     .filter(F.col("paid") & (F.col("amount").isNull()
                                              | (F.col("amount") != F.floor("price").cast("bigint")))),
                     "escrow", "amount mismatch", F.col("order_id")),

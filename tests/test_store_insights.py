@@ -10,7 +10,7 @@ from itertools import combinations
 import pytest
 
 from storeline.functions.json_fields import parse_body
-from storeline.operators import accounts, baskets, buyers, catalog_updates, conversion, lifecycle, search
+from storeline.operators import accounts, audit, baskets, buyers, catalog_updates, conversion, lifecycle, search
 from storeline.sources.tables import SCHEMAS, Store
 from tests import brute_force as bf
 from tests.compare import multiset_diff
@@ -117,6 +117,15 @@ def test_search_conversion_of_a_busy_sender(spark, monkeypatch):
     assert sum(r[3] for r in expected) > 20 and multiset_diff(got, expected) == ""
 
 
+def test_tasks_of_the_store_report_follow_the_order_lines(spark, monkeypatch):
+    monkeypatch.setattr(audit, "SHARE", 10)
+    lines = [(i, 0, 1 + i % 2, 1) for i in range(120)]
+    report = audit.validate_store(made_store(spark, order_lines=lines, products=[(1, "Cup", bf.decimal.Decimal(1))]))
+    assert Counter((r.table, r.rule) for r in report.collect()) == {("order_lines", "missing order"): 120, ("order_lines", "missing product"): 60}
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(order_id#\d+L, 13\), REPARTITION_BY_NUM", plan)
+
+
 def test_search_conversion_stores_no_pairs(spark, monkeypatch):
     kept = []
     monkeypatch.setattr(conversion, "saved", lambda df, purpose, save=conversion.saved: kept.append(save(df, purpose)) or kept[-1])
